@@ -1,0 +1,33 @@
+"""From the raw warehouse to default scores in one run."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from creditloom.defaults import AS_OF
+from creditloom.plans.extract.feature_table import write_feature_table
+from creditloom.sources.registry import choose_release
+from creditloom.sources.scratch import output_folder
+from creditloom.sources.store import StoredTable
+
+
+def extract_and_score(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    release: str | None = None,
+) -> DataFrame:
+    """Build the feature table of new loans and score each of its rows.
+
+    Writes ``loan_features`` and then ``loan_scores``. A feature table that is already finished
+    for the same files and date is not built again.
+    """
+    chosen = choose_release(spark, data_dir, release)
+    output_dir = output_folder(spark, output_dir)
+    features = write_feature_table(spark, data_dir, output_dir, as_of, resume=True)
+    scores = chosen.score(features).select(
+        "loan_id", "is_fpd", "email_domain", "bank_name", "pti", "score", "predicted"
+    )
+    table = StoredTable(spark, f"{output_dir}/loan_scores")
+    return table.replace(scores, as_of=str(as_of), release_code=chosen.code)
