@@ -10,8 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_map(entries: Mapping[str, object], value_type: str) -> Column:
-    """A constant map with text keys, typed even when it is empty."""
+def literal_map(entries: Mapping, value_type: str) -> Column:
+    """A constant map, typed even when it is empty. Its keys become text."""
     return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
 
 

@@ -21,41 +21,36 @@ def transformed(parsed: Column, function: Callable[[Column], Column]) -> Column:
 def _parse_sealed(
     text: Column, element_type: str, seal_format: str, read_seal: Callable[[Column], Column]
 ) -> Column:
-    seal = F.xxhash64(text).cast("string")
-    opening, closing = seal_format.split("%s")
+    seal = F.xxhash64(text)
+    opening, closing = seal_format.split("SEAL")
     envelope = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
-    parsed = F.from_json(envelope, f"array<{element_type}>", _STANDARD)
 
     def unsealed(pair: Column) -> Column:
         return F.when((F.size(pair) == 2) & (read_seal(F.get(pair, 1)) == seal), F.get(pair, 0))
 
-    return transformed(parsed, unsealed)
+    return transformed(F.from_json(envelope, f"array<{element_type}>", _STANDARD), unsealed)
 
 
-def _without_seal(record: Column) -> Column:
-    return record.dropFields("_seal")
+def object_type(fields: str) -> str:
+    """The struct type that objects with the DDL ``fields`` are parsed to."""
+    return f"struct<{fields}, _seal bigint>"
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is valid JSON of any shape; false for null."""
-    value = _parse_sealed(text, "string", '"%s"', lambda seal: seal)
+    value = _parse_sealed(text, "string", "SEAL", lambda seal: seal.try_cast("bigint"))
     return value.isNotNull() | F.trim(text, F.lit(" \t\r\n")).eqNullSafe("null")
 
 
 def json_object(text: Column, fields: str) -> Column:
-    """A struct of the DDL ``fields``, or null unless the text is a valid JSON object."""
-    element_type = f"struct<{fields}, _seal string>"
-    parsed = _parse_sealed(text, element_type, '{"_seal":"%s"}', lambda seal: seal["_seal"])
-    return transformed(parsed, _without_seal)
+    """A struct with the DDL ``fields``, or null unless the text is a valid JSON object."""
+    return _parse_sealed(text, object_type(fields), '{"_seal":SEAL}', lambda seal: seal["_seal"])
 
 
 def json_objects(text: Column, fields: str) -> Column:
     """An array of such structs, or null unless the text is a valid array of objects and nulls."""
-    element_type = f"array<struct<{fields}, _seal string>>"
-    parsed = _parse_sealed(
-        text, element_type, '[{"_seal":"%s"}]', lambda seal: F.get(seal, 0)["_seal"]
-    )
-    return F.transform(parsed, _without_seal)
+    array_type = f"array<{object_type(fields)}>"
+    return _parse_sealed(text, array_type, '[{"_seal":SEAL}]', lambda seal: F.get(seal, 0)["_seal"])
 
 
 def json_type(value: Column) -> Column:
@@ -69,4 +64,7 @@ def json_type(value: Column) -> Column:
 
 def scalar_text(value: Column) -> Column:
     """A variant as text, or null if it is a JSON null, array or object."""
-    return F.when(~json_type(value).isin("array", "object"), value.cast("string"))
+    text = value.cast("string")
+    # Looking at the first character spares most values the costlier look at their type.
+    is_nested = F.left(text, F.lit(1)).isin("[", "{") & (json_type(value) != "string")
+    return F.when(~is_nested, text)

@@ -117,6 +117,10 @@ def _expect(value, kind: type):
     return value
 
 
+def _text(value) -> str:
+    return _expect(value, str)
+
+
 def _number(value) -> float:
     if type(value) not in (int, float) or math.isnan(value):
         raise TypeError(f"{value!r} is not a number")
@@ -129,17 +133,17 @@ def _optional_number(value) -> float | None:
 
 def _fill_values(stored: dict, features: Sequence[str]) -> dict:
     return {
-        name: _expect(stored[name], str) if name in TEXT_FEATURES else _optional_number(stored[name])
+        name: _text(stored[name]) if name in TEXT_FEATURES else _optional_number(stored[name])
         for name in features
     }
 
 
 def _frequent_and_modes(stored: dict) -> tuple[dict, dict]:
     frequent = {
-        name: [_expect(value, str) for value in _expect(stored[name]["frequent"], list)]
+        name: [_text(value) for value in _expect(stored[name]["frequent"], list)]
         for name in TEXT_FEATURES
     }
-    return frequent, {name: _expect(stored[name]["mode"], str) for name in TEXT_FEATURES}
+    return frequent, {name: _text(stored[name]["mode"]) for name in TEXT_FEATURES}
 
 
 def _codes(stored: dict) -> dict:

@@ -113,7 +113,8 @@ def _allowed_leaves(leaves: list[Leaf], feature: str) -> tuple[np.ndarray, np.nd
 
     The last step is NaN, which stands for null and which NumPy sorts after every number.
     """
-    low, high, takes_null = map(np.array, zip(*(leaf.spans.get(feature, Span()) for leaf in leaves)))
+    spans = [leaf.spans.get(feature, Span()) for leaf in leaves]
+    low, high, takes_null = map(np.array, zip(*spans))
     starts = np.unique(np.r_[-np.inf, low])[:, None]
     allowed = np.vstack([(low <= starts) & (starts <= high), takes_null])
     return np.append(starts, np.nan), np.packbits(allowed, axis=1)

@@ -1,9 +1,10 @@
-"""Exact quantiles that never gather a group's values in one task."""
+"""Exact quantiles for a few groups, such as features or months, of any size."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.running import with_preceding
+from creditloom.operators.skew import lookup_join
 from creditloom.sources.scratch import materialize
 
 
@@ -29,7 +30,8 @@ def _ranked(counts: DataFrame, group: str, value: str) -> DataFrame:
     """Give each non-null value the number of smaller values and the size of its group."""
     counts = counts.where(F.col(value).isNotNull()).select(group, value, "n")
     ranked = with_preceding(counts, [group], [value], sums={"smaller": "n"})
-    return ranked.join(counts.groupBy(group).agg(F.sum("n").alias("total")), group)
+    totals = counts.groupBy(group).agg(F.sum("n").alias("total"))
+    return lookup_join(ranked, totals, [group], measure=counts)
 
 
 def _value_at(rank: Column, value: str) -> Column:

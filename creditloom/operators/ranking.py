@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.lending import flag
 
-_CELLS_PER_POINT = 1_000
+_CELLS_PER_POINT = 100
 
 
 def roc_auc(
@@ -23,9 +23,8 @@ def roc_auc(
     and the ``sums`` of further expressions over all rows, which come at no extra pass. Without
     groups there is always exactly one row.
 
-    Equal scores are counted together first. Pairs are then settled at three widths: within a
-    thousandth of a score point, within a point, and between points. Each step sees only the
-    totals of the step before, so its windows stay small however many rows a group has.
+    Equal scores are counted together first, so copies weigh on no task. Pairs are then settled in
+    two steps: within each hundredth of a score point, and between the totals of those cells.
     """
     is_scored = F.col(score).isNotNull()
     summed = {
@@ -38,14 +37,13 @@ def roc_auc(
         rows.groupBy(*groups, F.col(score).cast("double").alias("_score"))
         .agg(*(F.sum(value).alias(name) for name, value in summed.items()))
         .withColumn("_cell", F.floor(F.col("_score") * _CELLS_PER_POINT))
-        .withColumn("_point", F.floor(F.col("_cell") / _CELLS_PER_POINT))
         .withColumn("_wins", F.col("n_bad") * n_good / 2)
     )
     add_up = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in [*summed, "_wins"]]
-    for *within, order in (["_point", "_cell", "_score"], ["_point", "_cell"], ["_point"]):
-        lower = Window.partitionBy(*groups, *within).orderBy(order)
+    for *within, order in (["_cell", *groups, "_score"], [*groups, "_cell"]):
+        lower = Window.partitionBy(*within).orderBy(order)
         bad_below = F.sum("n_bad").over(lower) - F.col("n_bad")
         totals = totals.withColumn("_wins", F.col("_wins") + bad_below * n_good)
-        totals = totals.groupBy(*groups, *within).agg(*add_up)
+        totals = totals.groupBy(*within).agg(*add_up)
     auc = F.try_divide("_wins", F.col("n_bad") * n_good)
     return totals.withColumn("roc_auc", auc).drop("_wins")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.operators.skew import find_hot_keys, lane_count, row_spread
+from creditloom.operators.skew import measure_lanes, row_spread
 from creditloom.sources.scratch import materialize
 
 
@@ -27,10 +27,10 @@ def with_preceding(
     sums, maxima = sums or {}, maxima or {}
     if not groups:
         return _by_ranges(rows, groups, order, sums, maxima)
-    hot_keys = find_hot_keys(rows, groups)
-    if not hot_keys:
+    lanes = measure_lanes(rows, groups)
+    if lanes is None:
         return rows.withColumns(_preceding(groups, order, sums, maxima))
-    is_hot = lane_count(hot_keys, groups) > 1
+    is_hot = lanes > 1
     ordinary = rows.where(~is_hot).withColumns(_preceding(groups, order, sums, maxima))
     return ordinary.unionByName(_by_ranges(rows.where(is_hot), groups, order, sums, maxima))
 

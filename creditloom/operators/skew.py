@@ -21,37 +21,37 @@ from creditloom.operators.shaping import for_sketching
 ROWS_PER_LANE_SETTING = "spark.creditloom.rowsPerLane"
 _ROWS_PER_LANE = 100_000
 
-LANE = "_lane"
+_LANE = "_lane"
 _WITNESS_LANE = -1
 _MAX_LANES = 10_000
 _MAX_HOT_KEYS = 1_000
+_SKETCH_COUNTERS = 6_000
+_BYTES_PER_KEY = 4
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each hot key to the number of lanes it needs.
+def measure_lanes(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """An expression for the number of lanes that a row's key needs, or None if no key is hot.
 
     A key, null included, is hot if it overfills a lane and holds more than a thousandth of the
-    rows. One pass with a frequent-items sketch finds those keys without shuffling any rows.
+    rows. One pass with a frequent-items sketch finds those keys without shuffling any rows. The
+    pass is skipped where all rows together are too small to fill a lane.
     """
     rows_per_lane = int(rows.sparkSession.conf.get(ROWS_PER_LANE_SETTING, str(_ROWS_PER_LANE)))
-    hashes = rows.select(F.xxhash64(*keys).alias("hash"))
+    key = F.xxhash64(*keys)
+    hashes = rows.select(key.alias("hash"))
     planned_bytes = hashes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if planned_bytes < 8 * rows_per_lane:
-        return {}
-    heaviest = F.expr(f"approx_top_k(hash, {_MAX_HOT_KEYS}, {6 * _MAX_HOT_KEYS})")
+    if planned_bytes < _BYTES_PER_KEY * rows_per_lane:
+        return None
+    heaviest = F.expr(f"approx_top_k(hash, {_MAX_HOT_KEYS}, {_SKETCH_COUNTERS})")
     total, counts = for_sketching(hashes).agg(F.count("*"), heaviest).first()
-    return {
-        key: min(math.ceil(count / rows_per_lane), _MAX_LANES)
-        for key, count in counts
+    lanes = {
+        hot_key: min(math.ceil(count / rows_per_lane), _MAX_LANES)
+        for hot_key, count in counts
         if count > max(rows_per_lane, total / _MAX_HOT_KEYS)
     }
-
-
-def lane_count(hot_keys: dict[int, int], keys: Sequence[str]) -> Column:
-    """The number of lanes of each row's key: 1 unless it is hot."""
-    key = F.xxhash64(*keys)
-    lanes = literal_map({str(hot): count for hot, count in hot_keys.items()}, "int")
-    return F.when(key.isin(*hot_keys), lanes[key.cast("string")]).otherwise(1)
+    if not lanes:
+        return None
+    return F.when(key.isin(*lanes), literal_map(lanes, "int")[key.cast("string")]).otherwise(1)
 
 
 def row_spread(rows: DataFrame) -> Column:
@@ -64,14 +64,14 @@ def row_spread(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *telling)
 
 
-def scatter(rows: DataFrame, lanes: Column) -> DataFrame:
+def _scatter(rows: DataFrame, lanes: Column) -> DataFrame:
     """Put each row in one of its key's lanes."""
-    return rows.withColumn(LANE, F.pmod(row_spread(rows), lanes).cast("int"))
+    return rows.withColumn(_LANE, F.pmod(row_spread(rows), lanes).cast("int"))
 
 
-def replicate(rows: DataFrame, lanes: Column, first: Column | int = 0) -> DataFrame:
+def _replicate(rows: DataFrame, lanes: Column, first: Column | int = 0) -> DataFrame:
     """Put each row in all of its key's lanes."""
-    return rows.withColumn(LANE, F.explode(F.sequence(F.lit(first), lanes - 1)))
+    return rows.withColumn(_LANE, F.explode(F.sequence(F.lit(first), lanes - 1)))
 
 
 def lookup_join(
@@ -86,11 +86,10 @@ def lookup_join(
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. If ``rows`` is costly to compute, pass
     a cheap frame with about the same keys as ``measure``.
     """
-    hot_keys = find_hot_keys(rows if measure is None else measure, keys)
-    if not hot_keys:
+    lanes = measure_lanes(rows if measure is None else measure, keys)
+    if lanes is None:
         return rows.join(lookup, list(keys), how)
-    lanes = lane_count(hot_keys, keys)
-    return scatter(rows, lanes).join(replicate(lookup, lanes), [*keys, LANE], how).drop(LANE)
+    return _scatter(rows, lanes).join(_replicate(lookup, lanes), [*keys, _LANE], how).drop(_LANE)
 
 
 def fan_out_join(
@@ -112,24 +111,24 @@ def fan_out_join(
     """
     has_key = all_of(F.col(key).isNotNull() for key in keys)
     matches = matches.where(has_key)
-    hot_keys = find_hot_keys(matches if measure is None else measure.where(has_key), keys)
-    if not hot_keys:
+    lanes = measure_lanes(matches if measure is None else measure.where(has_key), keys)
+    if lanes is None:
         return _left_join(rows, matches, keys, condition)
 
-    lanes = lane_count(hot_keys, keys)
     is_hot = lanes > 1
     witnesses = matches.where(is_hot).select(*keys, *condition_reads).distinct()
-    laned_matches = scatter(matches, lanes).unionByName(
-        witnesses.withColumn(LANE, F.lit(_WITNESS_LANE)), allowMissingColumns=True
+    laned_matches = _scatter(matches, lanes).unionByName(
+        witnesses.withColumn(_LANE, F.lit(_WITNESS_LANE)), allowMissingColumns=True
     )
+    # A broadcast join would leave all lanes of a row in the task that holds the row.
     joined = _left_join(
-        replicate(rows, lanes, first=F.when(is_hot, _WITNESS_LANE).otherwise(0)),
-        laned_matches.withColumn("_found", F.lit(True)),
-        [*keys, LANE],
+        _replicate(rows, lanes, first=F.when(is_hot, _WITNESS_LANE).otherwise(0)),
+        laned_matches.withColumn("_found", F.lit(True)).hint("merge"),
+        [*keys, _LANE],
         condition,
     )
-    is_wanted = ~is_hot | (F.col("_found").isNull() == (F.col(LANE) == _WITNESS_LANE))
-    return joined.where(is_wanted).drop(LANE, "_found")
+    is_wanted = ~is_hot | (F.col("_found").isNull() == (F.col(_LANE) == _WITNESS_LANE))
+    return joined.where(is_wanted).drop(_LANE, "_found")
 
 
 def _left_join(

@@ -18,7 +18,7 @@ from creditloom.plans.extract.payments import first_payment_facts, with_payment_
 from creditloom.sources.warehouse import Tables, read_tables
 
 # The columns that refer to a table's key, and that table with its key.
-_ID_REFERENCES = {
+_FOREIGN_KEYS = {
     "loans.applicant_id": "applicants.applicant_id",
     "leads.applicant_id": "applicants.applicant_id",
     "bureau_responses.entity_id": "applicants.applicant_id",
@@ -29,14 +29,14 @@ _ID_REFERENCES = {
 }
 
 # The columns that hold a registry code, and the kind of that code.
-_CODE_REFERENCES = {
+_CODE_KINDS = {
     "applicants.status_id": "status",
     "borrowers.pay_frequency_type_id": "pay_frequency",
     "borrower_details.state_id": "state",
     "borrower_details.resident_type_id": "resident_type",
 }
 
-_DETAIL_REFERENCE = "borrower_links.detail_id"
+_DETAIL_KEY = "borrower_links.detail_id"
 
 _FAN_OUT_KEYS = (
     "delinquency_snapshots.customer_id",
@@ -66,26 +66,26 @@ def _target(name: str, kind: Column | None = None) -> Column:
 def warehouse_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null and dangling keys of each id join in the extract.
 
-    All references are counted per key and checked in a single join, in which a hot key is one row.
+    All columns are counted per key and checked in a single join, in which a hot key is one row.
     """
-    audited = [*_ID_REFERENCES, *_CODE_REFERENCES, _DETAIL_REFERENCE]
+    audited = [*_FOREIGN_KEYS, *_CODE_KINDS, _DETAIL_KEY]
     tables = read_tables(spark, data_dir, "registry", *{name.split(".")[0] for name in audited})
     addresses = tables["borrower_details"].where(F.col("kind") == "address")
     coded = {**tables, "borrower_details": addresses}
-    references = stack(
-        *(_keys(tables, name, _target(key)) for name, key in _ID_REFERENCES.items()),
-        *(_keys(coded, name, _target("code", F.lit(kind))) for name, kind in _CODE_REFERENCES.items()),
-        _keys(tables, _DETAIL_REFERENCE, _target("detail", F.col("kind"))),
+    referring = stack(
+        *(_keys(tables, name, _target(key)) for name, key in _FOREIGN_KEYS.items()),
+        *(_keys(coded, name, _target("code", F.lit(kind))) for name, kind in _CODE_KINDS.items()),
+        _keys(tables, _DETAIL_KEY, _target("detail", F.col("kind"))),
     )
     known = stack(
-        *(_keys(tables, key, _target(key)) for key in sorted(set(_ID_REFERENCES.values()))),
+        *(_keys(tables, key, _target(key)) for key in sorted(set(_FOREIGN_KEYS.values()))),
         _keys(tables, "registry.code", _target("code", F.col("kind"))),
         _keys(tables, "borrower_details.detail_id", _target("detail", F.col("kind"))),
     ).select("target", "key", F.lit(True).alias("is_known"))
     checked = (
-        references.groupBy("key_column", "target", "key")
+        referring.groupBy("key_column", "target", "key")
         .count()
-        .join(known, ["target", "key"], "left")
+        .join(known, ["key", "target"], "left")
     )
 
     def rows_where(condition: Column) -> Column:

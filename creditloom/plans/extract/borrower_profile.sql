@@ -2,7 +2,8 @@ WITH newest AS (
     SELECT *
     FROM borrower_links LEFT JOIN borrower_details USING (kind, detail_id)
     WHERE is_enabled = 1
-    QUALIFY row_number() OVER (PARTITION BY customer_id, kind ORDER BY detail_id DESC NULLS LAST) = 1
+    WINDOW newest_first AS (PARTITION BY customer_id, kind ORDER BY detail_id DESC NULLS LAST)
+    QUALIFY row_number() OVER newest_first = 1
 )
 SELECT
     borrowers.customer_id,

@@ -36,7 +36,7 @@ def with_details(links: DataFrame, tables: Tables, kinds: list[str]) -> DataFram
     return lookup_join(
         links,
         tables["borrower_details"].where(is_wanted),
-        ["kind", "detail_id"],
+        ["detail_id", "kind"],
         measure=tables["borrower_links"].where(is_wanted),
     )
 
@@ -69,12 +69,14 @@ def profiles(tables: Tables, newest_email: bool = False) -> DataFrame:
         .groupBy("customer_id", "kind")
         .agg(F.max("detail_id").alias("detail_id"))
     )
-    of_their_kind = [
-        F.expr(f"max({name}) FILTER (WHERE kind = '{kind}') AS {name}")
+    records = [
+        F.expr(f"first(struct({', '.join(names)})) FILTER (WHERE kind = '{kind}') AS {kind}")
         for kind, names in columns.items()
-        for name in names
     ]
-    details = with_details(newest, tables, list(columns)).groupBy("customer_id").agg(*of_their_kind)
+    # A customer has one row per kind, so there is nothing to gain from aggregating map-side.
+    details = with_details(newest, tables, list(columns)).repartition("customer_id")
+    details = details.groupBy("customer_id").agg(*records)
+    details = details.select("customer_id", *(f"{kind}.*" for kind in columns))
     rows = pay_and_birth(tables).join(details, "customer_id", "left")
     registry = tables["registry"]
     rows = with_code_name(rows, registry, "state", "state_id", "state_code")

@@ -64,6 +64,7 @@ def training_window_export(
         for months in batched(pending, months_per_commit):
             funded = in_window.where(month_of("funding_date").isin(*months))
             rows = feature_rows({**tables, "loans": funded}, as_of, inquiries)
-            rows = rows.drop(*PERSONAL_COLUMNS).withColumn("funding_month", month_of("funding_date"))
+            rows = rows.drop(*PERSONAL_COLUMNS)
+            rows = rows.withColumn("funding_month", month_of("funding_date"))
             table.replace_partitions(rows, "funding_month", {m: stamps[m] for m in months})
     return export_manifest(table.read().where(F.col("funding_month").isin(*stamps)))

@@ -11,27 +11,26 @@ from creditloom.operators.running import with_preceding
 from creditloom.operators.shaping import stack
 from creditloom.operators.skew import lookup_join
 from creditloom.plans.extract.bureau import applicant_ssn_keys, bureau_inquiries
-from creditloom.plans.extract.leads import is_in_lead_window
+from creditloom.plans.extract.leads import LEAD_SCORES, is_in_lead_window
 from creditloom.plans.extract.loans import new_loans_with
 from creditloom.session import run_concurrently
 from creditloom.sources.scratch import materialize
 from creditloom.sources.warehouse import read_tables
 
-LEAD_SCORES = ("bank_behavior_score", "credit_risk_score")
-
 # At the same instant events come before loans, so they count as known.
 _TIMELINE_ORDER = ("at", "is_loan")
 
 
 def _timeline(loans: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    fundings = loans.select("loan_id", key, F.col("funding_date").alias("at"))
     return stack(
-        loans.withColumns({"at": F.col("funding_date"), "is_loan": F.lit(True)}),
+        fundings.withColumn("is_loan", F.lit(True)),
         events.dropna(subset=[key, "at"]).withColumn("is_loan", F.lit(False)),
     )
 
 
-def with_lead_at_funding(loans: DataFrame, leads: DataFrame) -> DataFrame:
-    """Add ``lead_date`` and both scores of the latest lead in the window that precedes funding.
+def leads_at_funding(loans: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per loan: ``lead_date`` and both scores of the latest lead in the window up to funding.
 
     Among leads of the same instant the one with the highest scores is taken.
     """
@@ -43,7 +42,8 @@ def with_lead_at_funding(loans: DataFrame, leads: DataFrame) -> DataFrame:
     timeline = _timeline(loans, events, "applicant_id")
     known = with_preceding(timeline, ["applicant_id"], _TIMELINE_ORDER, maxima={"latest": "lead"})
     lead = F.when(is_in_lead_window(F.col("latest.lead_date").cast("date")), F.col("latest"))
-    return known.where("is_loan").withColumn("lead", lead).select(*loans.columns, "lead.*")
+    fundings = known.where("is_loan").withColumnRenamed("at", "funding_date")
+    return fundings.withColumn("lead", lead).select("loan_id", "lead.*")
 
 
 def inquiries_at_funding(loans: DataFrame, inquiries: DataFrame) -> DataFrame:
@@ -79,7 +79,5 @@ def bureau_facts_at_funding(spark: SparkSession, data_dir: str) -> DataFrame:
         materialize,
         [loans.select("loan_id", "applicant_id", "ssn_key", "funding_date"), inquiries.distinct()],
     )
-    leads = with_lead_at_funding(loans.drop("ssn_key"), tables["leads"])
-    return leads.select("loan_id", "lead_date", *LEAD_SCORES).join(
-        inquiries_at_funding(loans.drop("applicant_id"), inquiries), "loan_id"
-    )
+    leads = leads_at_funding(loans, tables["leads"])
+    return leads.join(inquiries_at_funding(loans, inquiries), "loan_id")

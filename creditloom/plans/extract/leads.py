@@ -7,6 +7,8 @@ from creditloom.functions.dates import day_of
 from creditloom.operators.skew import fan_out_join, lookup_join
 from creditloom.sources.warehouse import read_tables
 
+LEAD_SCORES = ("bank_behavior_score", "credit_risk_score")
+
 # A lead belongs to a loan from so many calendar days before funding to so many after.
 DAYS_BEFORE = 15
 DAYS_AFTER = 5
@@ -68,6 +70,5 @@ def with_lead_count(loans: DataFrame, leads: DataFrame, all_loans: DataFrame) ->
 def loan_leads_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan with its applicant's leads from 15 days before to 5 days after funding."""
     tables = read_tables(spark, data_dir, "loans", "leads")
-    return with_leads(tables["loans"], tables["leads"]).select(
-        "loan_id", "funding_date", "lead_date", "bank_behavior_score", "credit_risk_score"
-    )
+    matched = with_leads(tables["loans"], tables["leads"])
+    return matched.select("loan_id", "funding_date", "lead_date", *LEAD_SCORES)

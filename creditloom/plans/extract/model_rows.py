@@ -11,7 +11,8 @@ from creditloom.operators.skew import lookup_join
 from creditloom.plans.extract.borrowers import BORROWER_TABLES, profiles
 from creditloom.plans.extract.bureau import with_risk_score
 from creditloom.plans.extract.feature_table import with_borrower_features
-from creditloom.plans.extract.known_at_funding import LEAD_SCORES, with_lead_at_funding
+from creditloom.plans.extract.known_at_funding import leads_at_funding
+from creditloom.plans.extract.leads import LEAD_SCORES
 from creditloom.plans.extract.loans import distinct_new_loans, new_loans_with
 from creditloom.plans.extract.payments import first_payment_facts, with_payment_facts
 from creditloom.sources.warehouse import Tables, read_tables
@@ -51,8 +52,7 @@ def model_rows_with_bureau_scores(tables: Tables) -> DataFrame:
     """The model rows with the latest risk score and the two lead scores known at funding."""
     applicants = tables["applicants"].select("applicant_id")
     loans = new_loans_with(tables, with_risk_score(applicants, tables["bureau_responses"]))
-    fundings = tables["loans"].where(is_new_loan()).select("loan_id", "applicant_id", "funding_date")
-    lead_scores = with_lead_at_funding(fundings, tables["leads"]).select("loan_id", *LEAD_SCORES)
+    lead_scores = leads_at_funding(tables["loans"].where(is_new_loan()), tables["leads"])
     return model_rows(tables, loans.join(lead_scores, "loan_id", "left"))
 
 

@@ -10,7 +10,7 @@ from creditloom.functions.dates import day_of
 from creditloom.operators.shaping import stack
 from creditloom.operators.skew import lookup_join
 from creditloom.plans.extract.feature_table import EXTRACT_TABLES, feature_rows, parse_inquiries
-from creditloom.sources.scratch import materialize, output_folder
+from creditloom.sources.scratch import briefly_materialized, materialize, output_folder
 from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import input_stamp, read_tables
 
@@ -46,11 +46,12 @@ def merge_run(table: StoredTable, run: DataFrame, as_of: date, **facts) -> None:
         news = {"change_kind": F.lit("inserted"), "changed_as_of": F.lit(as_of)}
         table.replace(run.withColumns(news), **facts)
         return
-    run = materialize(run)
-    changes = materialize(loan_changes(table.read(), run))
-    changed = lookup_join(run, changes, ["loan_id"], "inner")
-    removed = changes.where(F.col("change_kind") == "removed")
-    table.upsert(changed.withColumn("changed_as_of", F.lit(as_of)), ["loan_id"], removed, **facts)
+    with briefly_materialized(run) as rows:
+        changes = materialize(loan_changes(table.read(), rows))
+        changed = lookup_join(rows, changes, ["loan_id"], "inner")
+        changed = changed.withColumn("changed_as_of", F.lit(as_of))
+        removed = changes.where(F.col("change_kind") == "removed")
+        table.upsert(changed, ["loan_id"], removed, **facts)
 
 
 def loan_feature_refresh(

@@ -5,7 +5,8 @@ SELECT
     count(score) FILTER (is_fpd = 1) AS n_defaults,
     count(score) / nullif(count(is_fpd), 0) AS coverage,
     roc_auc
-FROM unnest(['risk_score', 'bank_behavior_score', 'credit_risk_score', 'model_score']) AS names(part)
+FROM unnest(['risk_score', 'bank_behavior_score', 'credit_risk_score', 'model_score'])
+    AS names(part)
 LEFT JOIN competing_scores USING (part)
 LEFT JOIN auc_of_competing_scores USING (part)
 GROUP BY ALL

@@ -11,7 +11,7 @@ from creditloom.functions.literals import literal_map
 from creditloom.model.release import score_band
 from creditloom.operators.quantiles import medians
 from creditloom.plans.monitoring.feature_profiles import FeatureBins
-from creditloom.plans.scoring.request_bodies import decode_requests
+from creditloom.plans.scoring.request_bodies import ACCEPTED, decode_requests
 from creditloom.plans.scoring.requests import logged_requests
 from creditloom.sources.registry import choose_release
 from creditloom.sources.scratch import materialize
@@ -55,9 +55,9 @@ def request_feature_drift(
     )
     requests = logged_requests(read_table(spark, data_dir, "service_inquiries"))
     requests = requests.where(F.col("date_requested").isNotNull()).dropDuplicates(["inquiry_id"])
-    records = decode_requests(requests).select(
-        month_of("date_requested").alias("request_month"), F.inline("records")
-    )
+    accepted = decode_requests(requests).where(F.col("verdict") == ACCEPTED)
+    request_month = month_of("date_requested").alias("request_month")
+    records = accepted.select(request_month, F.inline_outer("records"))
     served = (
         bins.assign(records, "request_month")
         .groupBy("request_month", "feature", "bin")

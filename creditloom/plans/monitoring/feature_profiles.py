@@ -27,7 +27,8 @@ class FeatureBins:
     """Bins for all features: deciles of some baseline rows, and a release's categories."""
 
     def __init__(self, baseline: DataFrame, preparation: Preparation):
-        self._edges = dict(decile_edges(numeric_value_counts(baseline), "feature", "value").collect())
+        counts = numeric_value_counts(baseline)
+        self._edges = dict(decile_edges(counts, "feature", "value").collect())
         self._preparation = preparation
 
     def assign(self, rows: DataFrame, *kept: str) -> DataFrame:
@@ -67,7 +68,7 @@ def feature_information_value(
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate medians and tails of the numeric features in one pass, within 0.1 percent in rank."""
+    """Estimate medians and tails of the numeric features, within 0.1 percent in rank."""
     fractions = [percent / 100 for percent in PERCENTS]
     summaries = [
         F.struct(

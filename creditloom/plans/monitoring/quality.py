@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.dates import day_of
 from creditloom.functions.lending import flag
+from creditloom.functions.literals import literal_rows
 from creditloom.model.features import FEATURES, TEXT_FEATURES, is_labelled
 from creditloom.model.metrics import classification_report
 from creditloom.model.preparation import clean_text
@@ -46,7 +48,7 @@ def score_cutoff_table(spark: SparkSession, data_dir: str, release: str | None =
     at_or_above, everywhere = Window.orderBy(F.desc("cutoff")), Window.partitionBy()
     approved = {name: F.sum(name).over(at_or_above) for name in ("rows", "bad", "good")}
     total = {name: F.sum(name).over(everywhere) for name in approved}
-    declined_share = {name: F.try_divide(total[name] - approved[name], total[name]) for name in total}
+    declined = {name: total[name] - approved[name] for name in approved}
     default_rate = F.try_divide(approved["bad"], approved["bad"] + approved["good"])
     return (
         cutoffs.join(counts, "cutoff", "left")
@@ -56,8 +58,8 @@ def score_cutoff_table(spark: SparkSession, data_dir: str, release: str | None =
             approved["rows"].alias("n_approved"),
             F.try_divide(approved["rows"], total["rows"]).alias("approval_rate"),
             default_rate.alias("approved_default_rate"),
-            declined_share["bad"].alias("true_positive_rate"),
-            declined_share["good"].alias("false_positive_rate"),
+            F.try_divide(declined["bad"], total["bad"]).alias("true_positive_rate"),
+            F.try_divide(declined["good"], total["good"]).alias("false_positive_rate"),
         )
     )
 
@@ -94,11 +96,11 @@ def score_deciles(spark: SparkSession, data_dir: str, release: str | None = None
 def segment_model_quality(
     spark: SparkSession, data_dir: str, release: str | None = None
 ) -> DataFrame:
-    """Ranking and calibration within each bank, domain, pay frequency, state, affiliate and month."""
+    """Ranking and calibration by bank, domain, pay frequency, state, affiliate and month."""
     chosen = choose_release(spark, data_dir, release)
     labelled = read_table(spark, data_dir, "model_inputs").where(is_labelled())
     preparation = chosen.preparation
-    month = F.coalesce(F.date_format(F.col("received_at").cast("date"), "yyyy-MM"), F.lit("unknown"))
+    month = F.coalesce(F.date_format(day_of("received_at"), "yyyy-MM"), F.lit("unknown"))
     segments = F.struct(
         *(preparation.category(name).alias(name) for name in TEXT_FEATURES), month.alias("month")
     )
@@ -147,17 +149,14 @@ def feature_outage_impact(
         "n_flipped": flag(predicts_default(before) != predicts_default(after)),
         "change": F.abs(F.col("score") - score_of(before)),
     }
-    is_outage = F.col("feature") != "none"
     # The window runs over the twelve result rows only.
-    full_auc = F.max(F.when(~is_outage, F.col("roc_auc"))).over(Window.partitionBy())
-    return (
-        roc_auc(outages.withColumn("score", score_of(after)), ["feature"], sums=sums)
-        .select(
-            "feature",
-            "n_flipped",
-            (F.col("change") / F.col("n_rows")).alias("mean_abs_change"),
-            "roc_auc",
-            full_auc.alias("full_roc_auc"),
-        )
-        .where(is_outage)
+    full_auc = F.expr("max(if(feature = 'none', roc_auc, NULL)) OVER ()")
+    impact = roc_auc(outages.withColumn("score", score_of(after)), ["feature"], sums=sums).select(
+        "feature",
+        "n_flipped",
+        (F.col("change") / F.col("n_rows")).alias("mean_abs_change"),
+        "roc_auc",
+        full_auc.alias("full_roc_auc"),
     )
+    features = literal_rows(spark, zip(FEATURES), "feature string")
+    return features.join(impact, "feature", "left").fillna({"n_flipped": 0})

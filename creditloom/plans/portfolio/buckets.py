@@ -1,8 +1,4 @@
-"""Each loan's delinquency bucket over time.
-
-Snapshots are first reduced to one row per loan and day, so the windows per loan that follow hold
-no more rows than the calendar has days.
-"""
+"""Each loan's delinquency bucket over time. All windows share one shuffle by loan."""
 
 from datetime import date
 from itertools import pairwise
@@ -13,6 +9,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.dates import day_of
 from creditloom.functions.lending import flag
 from creditloom.operators.shaping import stack
+from creditloom.operators.skew import measure_lanes
 from creditloom.sources.scratch import materialize, output_folder
 from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import read_table
@@ -21,20 +18,27 @@ _DAYS_PER_ROLL = 7
 
 
 def daily_buckets(snapshots: DataFrame) -> DataFrame:
-    """``(loan_id, day, bucket_name)`` from the day's last snapshot; ties go to the greatest name."""
-    last = F.max(F.struct("snapshot_at", "bucket_name"))
-    return (
-        snapshots.dropna(subset=["loan_id", "snapshot_at", "bucket_name"])
-        .groupBy("loan_id", day_of("snapshot_at").alias("day"))
-        .agg(last["bucket_name"].alias("bucket_name"))
-    )
+    """``(loan_id, day, bucket_name)`` of the day's last snapshot; ties go to the last name."""
+    rows = snapshots.select("loan_id", "snapshot_at", "bucket_name").dropna()
+    rows = rows.withColumn("day", day_of("snapshot_at"))
+    # Most loans have one row a day, so only the hot ones are worth a shuffle that shrinks them.
+    if (lanes := measure_lanes(rows, ["loan_id"])) is not None:
+        is_hot = lanes > 1
+        last = F.max(F.struct("snapshot_at", "bucket_name")).alias("last")
+        shrunk = rows.where(is_hot).groupBy("loan_id", "day").agg(last)
+        rows = stack(rows.where(~is_hot), shrunk.select("loan_id", "day", "last.*"))
+    in_order = Window.partitionBy("loan_id").orderBy("day", "snapshot_at", "bucket_name")
+    rows = rows.withColumn("ends_day", ~F.lead("day").over(in_order).eqNullSafe(F.col("day")))
+    return rows.where("ends_day").select("loan_id", "day", "bucket_name")
 
 
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How loans move between delinquency buckets from one day to the same day a week later."""
     days = daily_buckets(read_table(spark, data_dir, "delinquency_snapshots"))
-    by_day = Window.partitionBy("loan_id").orderBy(F.unix_date("day"))
-    week_later = F.first("bucket_name").over(by_day.rangeBetween(_DAYS_PER_ROLL, _DAYS_PER_ROLL))
+    week_later = F.expr(
+        "first(bucket_name) OVER (PARTITION BY loan_id ORDER BY day"
+        f" RANGE BETWEEN {_DAYS_PER_ROLL} FOLLOWING AND {_DAYS_PER_ROLL} FOLLOWING)"
+    )
     moves = materialize(
         days.select(
             F.col("day").alias("from_day"),

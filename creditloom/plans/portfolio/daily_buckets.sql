@@ -2,4 +2,5 @@
 SELECT loan_id, snapshot_at::DATE AS day, bucket_name
 FROM delinquency_snapshots
 WHERE loan_id IS NOT NULL AND snapshot_at IS NOT NULL AND bucket_name IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY loan_id, day ORDER BY snapshot_at DESC, bucket_name DESC) = 1
+WINDOW last_first AS (PARTITION BY loan_id, day ORDER BY snapshot_at DESC, bucket_name DESC)
+QUALIFY row_number() OVER last_first = 1

@@ -35,7 +35,9 @@ def inquiry_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inquiries = materialize(_personal_inquiries(spark, data_dir).distinct())
     made_at, one = F.col("date_requested"), F.lit(1)
-    entries = inquiries.select("ssn_key", made_at.alias("at"), one.alias("enters"), made_at.alias("made_at"))
+    entries = inquiries.select(
+        "ssn_key", made_at.alias("at"), one.alias("enters"), made_at.alias("made_at")
+    )
     expiries = [
         inquiries.select("ssn_key", (made_at + lookback).alias("at"), one.alias(f"leaves_{name}"))
         for name, lookback in LOOKBACKS.items()

@@ -96,7 +96,8 @@ def borrower_late_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     house account with its many loans weighs no more on any task than another customer.
     """
     snapshots = read_table(spark, data_dir, "delinquency_snapshots")
-    snapshots = snapshots.withColumn("day", day_of("snapshot_at")).dropna(subset=["customer_id", "day"])
+    snapshots = snapshots.withColumn("day", day_of("snapshot_at"))
+    snapshots = snapshots.dropna(subset=["customer_id", "day"])
     is_late = F.col("due_date_days_late") > 0
     days = snapshots.groupBy("customer_id", "day").agg(
         F.zeroifnull(F.max("due_date_days_late")).alias("due_date_days_late")

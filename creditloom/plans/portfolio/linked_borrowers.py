@@ -10,8 +10,8 @@ from creditloom.plans.extract.borrowers import with_details
 from creditloom.sources.scratch import materialize
 from creditloom.sources.warehouse import Tables, read_tables
 
-# An identifier is its sort and its value, and for a bank account also the routing number.
-_IDENTIFIER = ["sort", "value", "routing"]
+# An identifier is its value and its sort, and for a bank account also the routing number.
+_IDENTIFIER = ["value", "sort", "routing"]
 
 
 def borrower_identifiers(tables: Tables) -> DataFrame:
@@ -34,12 +34,13 @@ def borrower_identifiers(tables: Tables) -> DataFrame:
         F.nullif(F.translate("social", "- ", ""), F.lit("")).alias("value"),
         F.lit("").alias("routing"),
     )
+    holders = [tables[name].select("customer_id") for name in ("borrower_links", "loans")]
     return lookup_join(
         stack(from_details, from_loans).dropna(),
         tables["borrowers"].select("customer_id"),
         ["customer_id"],
         how="left_semi",
-        measure=stack(*(tables[name].select("customer_id") for name in ("borrower_links", "loans"))),
+        measure=stack(*holders),
     )
 
 

@@ -38,8 +38,8 @@ def default_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def vintage_return_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per funding month and period: the share of new loans that has had a returned payment."""
     tables = read_tables(spark, data_dir, "loans", "applicants", "loan_payments")
-    loans = distinct_new_loans(tables).select("loan_id", month_of("funding_date").alias("funding_month"))
-    loans = loans.dropna()
+    funding_month = month_of("funding_date").alias("funding_month")
+    loans = distinct_new_loans(tables).select("loan_id", funding_month).dropna()
     payments = tables["loan_payments"].where(F.col("period_number") >= 1)
     first_returns = (
         payments.where(F.col("return_code").isNotNull())

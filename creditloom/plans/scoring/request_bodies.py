@@ -13,6 +13,7 @@ from creditloom.functions.strict_json import (
     json_object,
     json_objects,
     json_type,
+    object_type,
     transformed,
 )
 from creditloom.functions.text import all_of
@@ -52,9 +53,9 @@ def _zip_columns(columns: Column) -> Column:
         )
     )
     absent = F.expr("array(cast(null as variant))")
-    zipped = F.arrays_zip(*(F.coalesce(values, absent) for values in arrays.values()))
+    zipped = F.arrays_zip(*(F.coalesce(values, absent) for values in arrays.values()), F.array())
     is_regular = F.array_min(lengths).eqNullSafe(F.nullifzero(F.array_max(lengths)))
-    return F.when(columns.isNotNull() & is_regular, zipped.cast(f"array<struct<{_FIELDS}>>"))
+    return F.when(columns.isNotNull() & is_regular, zipped.cast(f"array<{object_type(_FIELDS)}>"))
 
 
 def _verdict(body: Column, records: Column) -> Column:

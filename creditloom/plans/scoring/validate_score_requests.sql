@@ -13,7 +13,8 @@ WITH lengths AS (
     WHERE json_type(cell) <> 'NULL' AND NOT CASE
         WHEN is_text THEN json_type(cell) = 'VARCHAR'
         WHEN json_type(cell) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN true
-        ELSE key = 'PTI' AND regexp_full_match(cell ->> '$', '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        ELSE key = 'PTI'
+            AND regexp_full_match(cell ->> '$', '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
     END
 )
 SELECT

@@ -12,7 +12,7 @@ from creditloom.model.features import FEATURES, is_labelled
 from creditloom.model.metrics import beside_stored
 from creditloom.plans.extract.model_rows import MODEL_ROW_TABLES, model_rows
 from creditloom.sources.registry import Releases, save_release, stored_releases
-from creditloom.sources.scratch import materialize, output_folder
+from creditloom.sources.scratch import briefly_materialized, materialize, output_folder
 from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import input_stamp, read_table, read_tables
 
@@ -90,9 +90,10 @@ def train_from_warehouse(
     held_out = StoredTable(spark, f"{output_dir}/qa_set")
     if training.facts.get("stamp") != stamp or held_out.facts.get("stamp") != stamp:
         funded = day_of("funding_date")
-        rows = materialize(model_rows(tables).select("loan_id", "funding_date", "is_fpd", *FEATURES))
-        held_out.replace(rows.where(funded.between(start, end)), stamp=stamp)
-        training.replace(rows.where(is_labelled() & (funded < start)), stamp=stamp)
+        loans = model_rows(tables).select("loan_id", "funding_date", "is_fpd", *FEATURES)
+        with briefly_materialized(loans) as rows:
+            held_out.replace(rows.where(funded.between(start, end)), stamp=stamp)
+            training.replace(rows.where(is_labelled() & (funded < start)), stamp=stamp)
     stored = Releases(tables["registry"])
     return train_and_check(training.read(), held_out.read(), "loan_id", stored, output_dir, seed)
 

@@ -21,8 +21,9 @@ def with_calibrated_rate(points: DataFrame) -> DataFrame:
             "label": F.col("n_defaults") / F.col("n_rows"),
         }
     )
-    learner = IsotonicRegression(isotonic=False, weightCol="n_rows", predictionCol="calibrated_rate")
-    return learner.fit(observed).transform(observed).drop("features", "label")
+    learner = IsotonicRegression(isotonic=False, weightCol="n_rows")
+    fitted = learner.setPredictionCol("calibrated_rate").fit(observed)
+    return fitted.transform(observed).drop("features", "label")
 
 
 def score_recalibration(

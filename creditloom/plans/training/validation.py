@@ -25,7 +25,7 @@ from creditloom.sources.scratch import output_folder
 from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import input_stamp, read_table
 
-_INPUT_TABLES = ("model_inputs", "registry")
+_INPUTS = ("model_inputs", "registry")
 
 
 def fold_of(n_folds: int) -> Column:
@@ -81,7 +81,7 @@ def tune_boosted_trees(
     applications = read_table(spark, data_dir, "model_inputs")
     stored = choose_release(spark, data_dir)
     output_dir = output_folder(spark, output_dir)
-    stamp = input_stamp(spark, data_dir, _INPUT_TABLES, split_date, tree_counts, learning_rate, seed)
+    stamp = input_stamp(spark, data_dir, _INPUTS, split_date, tree_counts, learning_rate, seed)
     training = labelled_before(applications, split_date)
     validation = applications.where(is_labelled() & (day_of("received_at") >= split_date))
 
@@ -92,7 +92,8 @@ def tune_boosted_trees(
             return artifact_rows(spark, depth, trained.to_payloads())
 
         folder = f"{output_dir}/candidates/depth_{depth}"
-        longest = Releases(StoredTable(spark, f"{folder}/release").build_once(stamp, train)).latest()
+        artifacts = StoredTable(spark, f"{folder}/release").build_once(stamp, train)
+        longest = Releases(artifacts).latest()
         scores = StoredTable(spark, f"{folder}/scores").build_once(
             stamp, lambda: _scores_by_tree_count(validation, longest, tree_counts, stored)
         )
@@ -148,10 +149,11 @@ def monthly_backtest(
     them. A month whose past lacks one of the outcomes gets no fresh scores.
     """
     labelled = read_table(spark, data_dir, "model_inputs").where(is_labelled())
-    labelled = labelled.withColumn("test_month", month_of("received_at")).dropna(subset="test_month")
+    labelled = labelled.where(F.col("received_at").isNotNull())
+    labelled = labelled.withColumn("test_month", month_of("received_at"))
     stored = choose_release(spark, data_dir)
     output_dir = output_folder(spark, output_dir)
-    stamp = input_stamp(spark, data_dir, _INPUT_TABLES, seed)
+    stamp = input_stamp(spark, data_dir, _INPUTS, seed)
     rows_by_month = dict(labelled.groupBy("test_month").count().collect())
 
     def score_month(month: date) -> DataFrame:

@@ -6,6 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Unattended jobs need no web page, nor the Python call site of every column expression.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied unless the cluster or the command line already sets them.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,7 +23,7 @@ _MAX_THREADS = 8
 def start_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session. Without ``master``, Spark's own configuration decides where it runs."""
     builder = SparkSession.builder.appName("creditloom")
-    builder = builder.config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = builder.config(map=_START_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     configured = spark.sparkContext.getConf()
     for name, value in _SQL_DEFAULTS.items():

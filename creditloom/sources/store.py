@@ -14,6 +14,7 @@ from creditloom.sources import files
 _WRITE = "write_id"
 _REMOVED = "_removed"
 _UPSERTS_BETWEEN_COMPACTIONS = 16
+_APPENDS_BETWEEN_MERGES = 256
 
 
 class StoredTable:
@@ -67,7 +68,12 @@ class StoredTable:
         return self.replace(build(), stamp=stamp)
 
     def append(self, rows: DataFrame, **facts) -> None:
-        self._commit(rows.schema, [*self._state["folders"], self._write(rows)], facts)
+        """Add rows. Now and then the recent writes are merged, so a long stream leaves few."""
+        folders, recent = self._state["folders"], -_APPENDS_BETWEEN_MERGES
+        if self.exists and self._state["number"] % _APPENDS_BETWEEN_MERGES == 0:
+            merged = self._write(self._scan(self.folders[recent:]).select(rows.columns))
+            folders = [*folders[:recent], merged]
+        self._commit(rows.schema, [*folders, self._write(rows)], facts)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None, **facts

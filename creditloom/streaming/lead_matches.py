@@ -1,41 +1,58 @@
-"""Matching loans and leads while both arrive, whichever comes first."""
+"""Matching loans and leads while both arrive, whichever comes first.
+
+No pair may be lost to a late side, so nothing that has arrived can be forgotten. A stream-stream
+join would keep it all in the state store. Here it is kept as Parquet instead, and each micro-batch
+is joined with only the stored period that it can match.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.operators.skew import LANE, find_hot_keys, lane_count, replicate, scatter
+from creditloom.operators.shaping import stack
+from creditloom.operators.skew import lookup_join
 from creditloom.plans.extract.leads import (
+    LEAD_SCORES,
     MATCH_KEYS,
     days_before_funding,
     is_in_lead_window,
     leads_by_funding_block,
     with_funding_block,
 )
-from creditloom.sources import files
-from creditloom.sources.schemas import SCHEMAS, ddl
+from creditloom.sources.schemas import SCHEMAS
+from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import read_tables
-from creditloom.streaming.micro_batches import read_inbox, start
+from creditloom.streaming.micro_batches import Batch, read_inbox, start_batches
 from creditloom.streaming.replay import replay
 
 _LOAN_COLUMNS = ("loan_id", "applicant_id", "funding_date")
-MATCH_SCHEMA = (
-    "loan_id bigint, lead_date timestamp_ntz, days_before int,"
-    " bank_behavior_score int, credit_risk_score int"
-)
 
 
-def _hot_applicants(spark: SparkSession, lead_dir: str, checkpoint_dir: str) -> dict[int, int]:
-    """The applicants who dominate the leads that are there at the first start.
+def _matches(loan_arrivals: DataFrame, lead_arrivals: DataFrame) -> DataFrame:
+    is_loan = F.col("loan_id").isNotNull()
+    loans = loan_arrivals.where(is_loan).select(*MATCH_KEYS, "loan_id", "funding_date")
+    leads = lead_arrivals.where(~is_loan).drop("loan_id", "funding_date")
+    return (
+        lookup_join(leads, loans, MATCH_KEYS, "inner")
+        .where(is_in_lead_window())
+        .select("loan_id", "lead_date", days_before_funding().alias("days_before"), *LEAD_SCORES)
+    )
+
 
-    The join's state is laid out by their lanes, so they are kept with the checkpoint.
-    """
-    path = f"{checkpoint_dir}/hot_applicants.json"
-    if not files.exists(spark, path):
-        leads = spark.read.schema(ddl("leads")).parquet(lead_dir, recursiveFileLookup=True)
-        files.create_json(spark, path, list(find_hot_keys(leads, ["applicant_id"]).items()))
-    return dict(files.read_json(spark, path))
+def _store(batch: Batch) -> None:
+    """Each pair is written by the batch that brings its later side."""
+    fresh, arrivals = batch.rows, batch.table("arrivals")
+    if arrivals.exists:
+        first, last = fresh.agg(F.min("funding_block"), F.max("funding_block")).first()
+        earlier = arrivals.read().where(F.col("funding_block").between(first, last))
+        matches = stack(_matches(stack(earlier, fresh), fresh), _matches(fresh, earlier))
+    else:
+        matches = _matches(fresh, fresh)
+    # In this order, a repeated batch that still owes its matches is not among the arrivals yet.
+    batch.append("lead_matches", matches)
+    batch.append("arrivals", fresh)
 
 
 def start_lead_matching(
@@ -46,27 +63,14 @@ def start_lead_matching(
     checkpoint_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Match each loan with the leads in its window. Appends to the Parquet folder ``lead_matches``.
+    """Match each arriving loan with the leads in its window, and each arriving lead with its loans.
 
-    There is no watermark, because no pair may be lost to a late side.
+    Appends to ``lead_matches``, and remembers both sides in ``arrivals``.
     """
-    lanes = lane_count(_hot_applicants(spark, lead_dir, checkpoint_dir), ["applicant_id"])
     loans = with_funding_block(read_inbox(spark, loan_dir, "loans", _LOAN_COLUMNS))
     leads = leads_by_funding_block(read_inbox(spark, lead_dir, "leads", SCHEMAS["leads"]))
-    matches = (
-        replicate(loans, lanes)
-        .join(scatter(leads, lanes), [*MATCH_KEYS, LANE])
-        .where(is_in_lead_window())
-        .select(
-            "loan_id",
-            "lead_date",
-            days_before_funding().alias("days_before"),
-            "bank_behavior_score",
-            "credit_risk_score",
-        )
-    )
-    writer = matches.writeStream.format("parquet").option("path", f"{output_dir}/lead_matches")
-    return start(spark, writer, f"{checkpoint_dir}/query", interval)
+    arrivals = stack(loans, leads).dropna(subset=MATCH_KEYS)
+    return start_batches(arrivals, _store, output_dir, checkpoint_dir, interval)
 
 
 def stream_loan_lead_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +81,4 @@ def stream_loan_lead_match(spark: SparkSession, data_dir: str) -> DataFrame:
         loan_dir=tables["loans"].select(*_LOAN_COLUMNS),
         lead_dir=tables["leads"],
     )
-    return spark.read.schema(MATCH_SCHEMA).parquet(f"{output_dir}/lead_matches")
+    return StoredTable(spark, f"{output_dir}/lead_matches").read()

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.sources.schemas import ddl
 from creditloom.sources.scratch import briefly_materialized
@@ -55,18 +55,6 @@ class Batch:
             table.upsert(rows, key, **self.facts)
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, interval: str | None
-) -> StreamingQuery:
-    """Start a stream that looks for files every ``interval``, such as '1 minute'.
-
-    Without an interval it works off the files that are there and then stops.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_store_defaults(spark):
-        return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
-
-
 def start_batches(
     stream: DataFrame,
     store: Callable[[Batch], None],
@@ -74,7 +62,11 @@ def start_batches(
     checkpoint_dir: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Start a stream that hands the new and changed rows of each micro-batch to ``store``."""
+    """Start a stream that hands the new and changed rows of each micro-batch to ``store``.
+
+    It looks for files every ``interval``, such as '1 minute'. Without an interval it works off the
+    files that are there and then stops.
+    """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         # Computed exactly once, so the state advances even if no table needs the batch.
@@ -82,7 +74,9 @@ def start_batches(
             store(Batch(stored, batch_id, output_dir))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return start(stream.sparkSession, writer, checkpoint_dir, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with _state_store_defaults(stream.sparkSession):
+        return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
 
 @contextmanager

@@ -9,9 +9,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.sources.schemas import MONEY, SCHEMAS
+from creditloom.sources.store import StoredTable
 from creditloom.sql_twins import twin_sql
 
 _ARROW_TYPES = {
@@ -28,6 +29,10 @@ _FROM_TEXT = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoforma
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
@@ -60,6 +65,10 @@ def write_warehouse(folder: Path, like: str | None = None, **tables: list[dict])
     return str(folder)
 
 
+def stored(spark: SparkSession, folder: Path, name: str) -> StoredTable:
+    return StoredTable(spark, str(folder / name))
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
