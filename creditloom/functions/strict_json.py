@@ -6,6 +6,7 @@ seal comes back in second place only if the text was one complete value.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,22 +14,14 @@ from pyspark.sql import functions as F
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def transformed(parsed: Column, function: Callable[[Column], Column]) -> Column:
-    """Apply a function to a parsed value without parsing again wherever the function uses it."""
-    return F.transform(F.array(parsed), function)[0]
-
-
 def _parse_sealed(
     text: Column, element_type: str, seal_format: str, read_seal: Callable[[Column], Column]
 ) -> Column:
     seal = F.xxhash64(text)
     opening, closing = seal_format.split("SEAL")
     envelope = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
-
-    def unsealed(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & (read_seal(F.get(pair, 1)) == seal), F.get(pair, 0))
-
-    return transformed(F.from_json(envelope, f"array<{element_type}>", _STANDARD), unsealed)
+    pair = F.from_json(envelope, f"array<{element_type}>", _STANDARD)
+    return F.when((F.size(pair) == 2) & (read_seal(F.get(pair, 1)) == seal), F.get(pair, 0))
 
 
 def object_type(fields: str) -> str:
@@ -62,9 +55,16 @@ def json_type(value: Column) -> Column:
     return by_type_name[F.substring(F.schema_of_variant(value), 1, 4)]
 
 
-def scalar_text(value: Column) -> Column:
-    """A variant as text, or null if it is a JSON null, array or object."""
-    text = value.cast("string")
-    # Looking at the first character spares most values the costlier look at their type.
-    is_nested = F.left(text, F.lit(1)).isin("[", "{") & (json_type(value) != "string")
-    return F.when(~is_nested, text)
+def json_scalar(text: Column, *path: str) -> Column:
+    """The text of the scalar under a path of keys; null for anything else and for invalid JSON."""
+
+    def value_as(value_type: str) -> Column:
+        fields = f"{path[-1]} {value_type}"
+        for key in reversed(path[:-1]):
+            fields = f"{key} struct<{fields}>"
+        return reduce(Column.getField, path, json_object(text, fields))
+
+    # Read as text, an array or object looks like a string. Only such values are parsed again.
+    value = value_as("string")
+    may_be_nested = value.startswith("[") | value.startswith("{")
+    return F.when(~may_be_nested, value).when(json_type(value_as("variant")) == "string", value)

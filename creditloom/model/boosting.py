@@ -16,7 +16,7 @@ from creditloom.model.release import Release
 from creditloom.model.trees import BoostedTrees
 from creditloom.sources.scratch import enable_checkpoints
 
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 2_000_000
 _LARGEST_VALUE = 1e300
 _NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<bound>\S+)\)|Predict: (?P<value>\S+)")

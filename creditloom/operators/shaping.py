@@ -14,7 +14,7 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     The optimizer copies a projected expression into every filter that uses it. It cannot look
     through a generator, so the value is exploded from a one-element array.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ measurement affects only where rows are processed, never the result.
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,12 @@ from creditloom.functions.literals import literal_map
 from creditloom.functions.text import all_of
 from creditloom.operators.shaping import for_sketching
 
-# The session setting for how many rows of one key a lane should hold, and its default.
-ROWS_PER_LANE_SETTING = "spark.creditloom.rowsPerLane"
-_ROWS_PER_LANE = 100_000
+# The session setting for how many rows make a key hot, and its default.
+HOT_KEY_ROWS_SETTING = "spark.creditloom.hotKeyRows"
+_HOT_KEY_ROWS = 100_000
+
+# Lanes fall on tasks by hash, which evens out better when they are small.
+_LANES_PER_HOT_KEY_ROWS = 4
 
 _LANE = "_lane"
 _WITNESS_LANE = -1
@@ -32,22 +36,22 @@ _BYTES_PER_KEY = 4
 def measure_lanes(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of lanes that a row's key needs, or None if no key is hot.
 
-    A key, null included, is hot if it overfills a lane and holds more than a thousandth of the
-    rows. One pass with a frequent-items sketch finds those keys without shuffling any rows. The
-    pass is skipped where all rows together are too small to fill a lane.
+    A key, null included, is hot if it has more rows than the setting allows and more than a
+    thousandth of all. One pass with a frequent-items sketch finds those keys without shuffling any
+    rows. The pass is skipped where the whole input is too small to hold one.
     """
-    rows_per_lane = int(rows.sparkSession.conf.get(ROWS_PER_LANE_SETTING, str(_ROWS_PER_LANE)))
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
     key = F.xxhash64(*keys)
     hashes = rows.select(key.alias("hash"))
     planned_bytes = hashes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if planned_bytes < _BYTES_PER_KEY * rows_per_lane:
+    if planned_bytes < _BYTES_PER_KEY * hot_rows:
         return None
     heaviest = F.expr(f"approx_top_k(hash, {_MAX_HOT_KEYS}, {_SKETCH_COUNTERS})")
     total, counts = for_sketching(hashes).agg(F.count("*"), heaviest).first()
     lanes = {
-        hot_key: min(math.ceil(count / rows_per_lane), _MAX_LANES)
+        hot_key: min(math.ceil(_LANES_PER_HOT_KEY_ROWS * count / hot_rows), _MAX_LANES)
         for hot_key, count in counts
-        if count > max(rows_per_lane, total / _MAX_HOT_KEYS)
+        if count > max(hot_rows, total / _MAX_HOT_KEYS)
     }
     if not lanes:
         return None
@@ -131,6 +135,29 @@ def fan_out_join(
     return joined.where(is_wanted).drop(_LANE, "_found")
 
 
+def product_join(rows: DataFrame, key: str, parts: Sequence[DataFrame]) -> DataFrame:
+    """Inner-join rows with a unique key to several parts that each may have many rows per key.
+
+    All joins share one partitioning, so the multiplied rows are never shuffled. A hot key is
+    scattered in the part where it is largest, and repeated everywhere else. The parts are
+    measured, and should be cheap to read.
+    """
+    measured = [measure_lanes(part, [key]) for part in parts]
+    if all(lanes is None for lanes in measured):
+        return reduce(lambda joined, part: joined.join(part, key), parts, rows)
+
+    lanes_by_part = F.array(*(F.lit(1) if lanes is None else lanes for lanes in measured))
+    lanes = F.array_max(lanes_by_part)
+    joined = _replicate(rows, lanes)
+    for position, part in enumerate(parts, start=1):
+        is_largest = F.array_position(lanes_by_part, lanes) == position
+        one_lane = F.pmod(F.xxhash64(row_spread(part), *part.columns), lanes).cast("int")
+        its_lanes = F.when(is_largest, F.array(one_lane)).otherwise(F.sequence(F.lit(0), lanes - 1))
+        laned = part.withColumn(_LANE, F.explode(its_lanes))
+        joined = joined.join(laned.hint("merge"), [key, _LANE])
+    return joined.drop(_LANE)
+
+
 def _left_join(
     rows: DataFrame, matches: DataFrame, keys: Sequence[str], condition: Column | None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.lending import social_number
-from creditloom.functions.strict_json import is_json, json_object, scalar_text
+from creditloom.functions.strict_json import is_json, json_scalar
 from creditloom.functions.text import folded
 from creditloom.operators.shaping import evaluate_once
 from creditloom.operators.skew import fan_out_join, lookup_join
@@ -14,6 +14,9 @@ from creditloom.sources.warehouse import read_tables
 MAIN_STORE = "0001"
 BUREAU_SERVICE = 30
 
+# A token that the bureau leaves unfilled in its replies.
+_ADDRESS_PLACEHOLDER = r"(?i)\{ADDRESS\}"
+
 
 def latest_responses(responses: DataFrame) -> DataFrame:
     """Per ``entity_id``: the main store's newest response, and how many there are.
@@ -44,19 +47,15 @@ def bureau_inquiries(log: DataFrame) -> DataFrame:
     ``is_invalid`` marks requests that are absent or not valid JSON.
     """
     body = F.col("xml_in")
-    parsed = evaluate_once(
-        log.where(F.col("service_id") == BUREAU_SERVICE),
-        "request",
-        json_object(body, "DynamicRequestObject struct<ssn variant>"),
-    )
+    ssn_key = folded(json_scalar(body, "DynamicRequestObject", "ssn"))
+    parsed = evaluate_once(log.where(F.col("service_id") == BUREAU_SERVICE), "ssn_key", ssn_key)
+    reply = F.regexp_replace("service_response_detail", _ADDRESS_PLACEHOLDER, "")
     return parsed.select(
         "inquiry_id",
         "date_requested",
-        folded(scalar_text(F.col("request.DynamicRequestObject.ssn"))).alias("ssn_key"),
-        F.regexp_replace("service_response_detail", r"(?i)\{ADDRESS\}", "").alias(
-            "service_response_detail"
-        ),
-        (F.col("request").isNull() & ~is_json(body)).alias("is_invalid"),
+        "ssn_key",
+        reply.alias("service_response_detail"),
+        F.when(F.col("ssn_key").isNull(), ~is_json(body)).otherwise(False).alias("is_invalid"),
     )
 
 
@@ -65,6 +64,15 @@ def applicant_ssn_keys(applicants: DataFrame) -> DataFrame:
     return applicants.withColumn("ssn_key", folded(social_number())).drop("social", "status_id")
 
 
+def with_inquiries(loans: DataFrame, applicants: DataFrame, inquiries: DataFrame) -> DataFrame:
+    """One row per inquiry on the applicant's social number, or a single one without any.
+
+    The join reads the ``bureau_inquiries`` more than once, so they should be stored first.
+    """
+    keyed = lookup_join(loans, applicant_ssn_keys(applicants), ["applicant_id"])
+    return fan_out_join(keyed, inquiries, ["ssn_key"])
+
+
 def latest_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's latest bureau risk score for the main store."""
     tables = read_tables(spark, data_dir, "applicants", "bureau_responses")
@@ -74,8 +82,7 @@ def latest_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_bureau_inquiries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan with the bureau inquiries that were logged for its applicant's social number."""
     tables = read_tables(spark, data_dir, "loans", "applicants", "service_inquiries")
-    loans = lookup_join(tables["loans"], applicant_ssn_keys(tables["applicants"]), ["applicant_id"])
     inquiries = materialize(bureau_inquiries(tables["service_inquiries"]).drop("is_invalid"))
-    return fan_out_join(loans, inquiries, ["ssn_key"]).select(
+    return with_inquiries(tables["loans"], tables["applicants"], inquiries).select(
         "loan_id", "inquiry_id", "date_requested", "service_response_detail"
     )

@@ -11,6 +11,15 @@ from creditloom.functions.lending import flag
 from creditloom.operators.skew import fan_out_join, lookup_join
 from creditloom.sources.warehouse import Tables, read_tables
 
+SNAPSHOT_COLUMNS = (
+    "db_date",
+    "current_period",
+    "days_since_due_date",
+    "is_late",
+    "db_last_balance",
+    "db_loan_status",
+)
+
 
 def _prior_day(snapshots: DataFrame, as_of: date) -> DataFrame:
     return snapshots.where(day_of("snapshot_at") == as_of - timedelta(days=1))
@@ -50,12 +59,5 @@ def loan_prior_day_delinquency(
 ) -> DataFrame:
     """Each loan with its customer's snapshots of the day before ``as_of``, and a lateness flag."""
     tables = read_tables(spark, data_dir, "loans", "delinquency_snapshots")
-    return with_prior_day_snapshots(tables["loans"], tables["delinquency_snapshots"], as_of).select(
-        "loan_id",
-        "db_date",
-        "current_period",
-        "days_since_due_date",
-        "is_late",
-        "db_last_balance",
-        "db_loan_status",
-    )
+    matched = with_prior_day_snapshots(tables["loans"], tables["delinquency_snapshots"], as_of)
+    return matched.select("loan_id", *SNAPSHOT_COLUMNS)

@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 from creditloom.defaults import AS_OF, QA_END, QA_START
 from creditloom.functions.dates import day_of, days_between, month_of
 from creditloom.functions.lending import money_total
-from creditloom.plans.extract.feature_table import (
-    EXTRACT_TABLES,
-    PERSONAL_COLUMNS,
-    feature_rows,
-    parse_inquiries,
-)
+from creditloom.plans.extract.feature_table import EXTRACT_TABLES, PERSONAL_COLUMNS, Extract
 from creditloom.sources.scratch import output_folder
 from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import input_stamp, read_tables
@@ -50,7 +45,7 @@ def training_window_export(
 
     Writes ``training_export`` with one folder per funding month. Months outside the window stay
     untouched, and so do those already exported from the same input, unless ``rewrite`` is set.
-    Each commit costs a pass over the warehouse, and a stop loses only the commit under way.
+    Each commit repeats the last join, and a stop loses only the commit under way.
     """
     tables = read_tables(spark, data_dir, *EXTRACT_TABLES)
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/training_export")
@@ -59,12 +54,10 @@ def training_window_export(
     stamps = {month: f"{stamp} {max(month, start)} {max(days)}" for month, days in by_month}
 
     if pending := list(stamps) if rewrite else table.stale_partitions(stamps):
-        inquiries = parse_inquiries(tables)
         in_window = tables["loans"].where(day_of("funding_date").between(start, end))
+        rows = Extract({**tables, "loans": in_window}).rows(as_of).drop(*PERSONAL_COLUMNS)
+        rows = rows.withColumn("funding_month", month_of("funding_date"))
         for months in batched(pending, months_per_commit):
-            funded = in_window.where(month_of("funding_date").isin(*months))
-            rows = feature_rows({**tables, "loans": funded}, as_of, inquiries)
-            rows = rows.drop(*PERSONAL_COLUMNS)
-            rows = rows.withColumn("funding_month", month_of("funding_date"))
-            table.replace_partitions(rows, "funding_month", {m: stamps[m] for m in months})
+            part = rows.where(F.col("funding_month").isin(*months))
+            table.replace_partitions(part, "funding_month", {m: stamps[m] for m in months})
     return export_manifest(table.read().where(F.col("funding_month").isin(*stamps)))

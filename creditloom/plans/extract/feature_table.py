@@ -11,17 +11,18 @@ from creditloom.functions.lending import (
     account_age_months,
     age_at_funding,
     income_class,
+    is_new_loan,
     months_on_job,
     payment_to_income,
 )
-from creditloom.functions.text import folded
-from creditloom.operators.skew import fan_out_join
+from creditloom.operators.skew import product_join
 from creditloom.plans.extract.borrowers import BORROWER_TABLES, profiles, with_borrower, with_emails
-from creditloom.plans.extract.bureau import bureau_inquiries, with_risk_score
-from creditloom.plans.extract.delinquency import with_prior_day_snapshots
-from creditloom.plans.extract.leads import with_leads
+from creditloom.plans.extract.bureau import bureau_inquiries, with_inquiries, with_risk_score
+from creditloom.plans.extract.delinquency import SNAPSHOT_COLUMNS, with_prior_day_snapshots
+from creditloom.plans.extract.leads import LEAD_SCORES, with_leads
 from creditloom.plans.extract.loans import applicant_facts, new_loans_with, with_migration_types
 from creditloom.plans.extract.payments import with_first_payments
+from creditloom.session import run_concurrently
 from creditloom.sources.scratch import materialize, output_folder
 from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import Tables, input_stamp, read_tables
@@ -96,11 +97,6 @@ EXTRACT_COLUMNS = (
 PERSONAL_COLUMNS = ("ssn", "dob", "email_address", "service_response_detail")
 
 
-def parse_inquiries(tables: Tables) -> DataFrame:
-    """The bureau inquiries, parsed once and stored for the passes that the join makes."""
-    return materialize(bureau_inquiries(tables["service_inquiries"]).drop("date_requested"))
-
-
 def with_borrower_features(loans: DataFrame) -> DataFrame:
     """Derive the features that depend only on the loan and its borrower's profile."""
     return loans.withColumns(
@@ -113,24 +109,57 @@ def with_borrower_features(loans: DataFrame) -> DataFrame:
     )
 
 
-def feature_rows(tables: Tables, as_of: date, inquiries: DataFrame) -> DataFrame:
-    """The extract's rows. ``inquiries`` comes from ``parse_inquiries``.
+class Extract:
+    """The extract of a warehouse, for any as-of date.
 
-    Lookups that keep one row per loan come first. The joins that multiply rows follow, with the
-    long inquiry texts last, so that shuffles carry as little as possible.
+    The sources that multiply a loan's rows are each matched against just the loans' keys, and
+    stored. They meet the wide per-loan columns in one last join, so multiplied rows are never
+    shuffled. Only the snapshots depend on the as-of date; all else is matched on construction.
     """
-    applicants = with_risk_score(applicant_facts(tables), tables["bureau_responses"])
-    loans = with_borrower(new_loans_with(tables, applicants), profiles(tables), tables)
-    rows = with_first_payments(with_borrower_features(loans), tables["loan_payments"])
-    rows = with_emails(rows, tables)
-    rows = with_leads(rows, tables["leads"])
-    rows = with_prior_day_snapshots(rows, tables["delinquency_snapshots"], as_of)
-    rows = fan_out_join(rows.withColumn("ssn_key", folded("ssn")), inquiries, ["ssn_key"])
-    return (
-        with_migration_types(rows)
-        .withColumns({"db_current_period": F.col("current_period"), "pti": payment_to_income()})
-        .select(*EXTRACT_COLUMNS)
-    )
+
+    def __init__(self, tables: Tables):
+        self._tables = tables
+        self._loans = tables["loans"].where(is_new_loan())
+        self.invalid_inquiries = 0
+        sources = [self._first_payments, self._emails, self._leads, self._inquiries]
+        spark = self._loans.sparkSession
+        self._matches = run_concurrently(spark, lambda source: materialize(source()), sources)
+
+    def rows(self, as_of: date) -> DataFrame:
+        matches = [*self._matches, materialize(self._snapshots(as_of))]
+        return (
+            with_migration_types(product_join(self._one_row_per_loan(), "loan_id", matches))
+            .withColumns({"db_current_period": F.col("current_period"), "pti": payment_to_income()})
+            .select(*EXTRACT_COLUMNS)
+        )
+
+    def _one_row_per_loan(self) -> DataFrame:
+        tables = self._tables
+        applicants = with_risk_score(applicant_facts(tables), tables["bureau_responses"])
+        loans = with_borrower(new_loans_with(tables, applicants), profiles(tables), tables)
+        return with_borrower_features(loans)
+
+    def _first_payments(self) -> DataFrame:
+        return with_first_payments(self._loans.select("loan_id"), self._tables["loan_payments"])
+
+    def _emails(self) -> DataFrame:
+        loans = with_borrower(self._loans, self._tables["borrowers"], self._tables)
+        return with_emails(loans, self._tables).select("loan_id", "email_address", "email_domain")
+
+    def _leads(self) -> DataFrame:
+        matched = with_leads(self._loans, self._tables["leads"])
+        return matched.select("loan_id", "lead_date", *LEAD_SCORES)
+
+    def _inquiries(self) -> DataFrame:
+        inquiries = materialize(bureau_inquiries(self._tables["service_inquiries"]))
+        self.invalid_inquiries = inquiries.where("is_invalid").count()
+        matched = with_inquiries(self._loans, self._tables["applicants"], inquiries)
+        return matched.select("loan_id", "inquiry_id", "service_response_detail")
+
+    def _snapshots(self, as_of: date) -> DataFrame:
+        snapshots = self._tables["delinquency_snapshots"]
+        matched = with_prior_day_snapshots(self._loans, snapshots, as_of)
+        return matched.select("loan_id", *SNAPSHOT_COLUMNS)
 
 
 def write_feature_table(
@@ -145,10 +174,10 @@ def write_feature_table(
     table = StoredTable(spark, f"{output_dir}/loan_features")
     if resume and table.facts.get("stamp") == stamp:
         return table.read()
-    inquiries = parse_inquiries(tables)
-    n_invalid = inquiries.where("is_invalid").count()
+    extract = Extract(tables)
+    n_invalid = extract.invalid_inquiries
     _log.info("%d bureau inquiries have no valid JSON and match no loan", n_invalid)
-    rows = feature_rows(tables, as_of, inquiries)
+    rows = extract.rows(as_of)
     return table.replace(rows, stamp=stamp, as_of=str(as_of), invalid_inquiries=n_invalid)
 
 

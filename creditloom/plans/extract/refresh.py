@@ -9,7 +9,7 @@ from creditloom.defaults import AS_OF
 from creditloom.functions.dates import day_of
 from creditloom.operators.shaping import stack
 from creditloom.operators.skew import lookup_join
-from creditloom.plans.extract.feature_table import EXTRACT_TABLES, feature_rows, parse_inquiries
+from creditloom.plans.extract.feature_table import EXTRACT_TABLES, Extract
 from creditloom.sources.scratch import briefly_materialized, materialize, output_folder
 from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import input_stamp, read_tables
@@ -67,14 +67,17 @@ def loan_feature_refresh(
     """
     tables = read_tables(spark, data_dir, *EXTRACT_TABLES)
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/current_loan_features")
-    inquiries = parse_inquiries(tables)
-    for as_of in sorted(run_dates):
-        stamp = input_stamp(spark, data_dir, tables, as_of)
-        if table.facts.get("as_of", "") > str(as_of) or table.facts.get("stamp") == stamp:
-            continue
-        funded = tables["loans"].where(day_of("funding_date") < as_of)
-        run = feature_rows({**tables, "loans": funded}, as_of, inquiries)
-        merge_run(table, run, as_of, stamp=stamp)
+    stamps = {as_of: input_stamp(spark, data_dir, tables, as_of) for as_of in sorted(run_dates)}
+    due = [
+        as_of
+        for as_of, stamp in stamps.items()
+        if str(as_of) >= table.facts.get("as_of", "") and stamp != table.facts.get("stamp")
+    ]
+    if due:
+        extract = Extract(tables)
+        for as_of in due:
+            run = extract.rows(as_of).where(day_of("funding_date") < as_of)
+            merge_run(table, run, as_of, stamp=stamps[as_of])
 
     is_news = F.col("changed_as_of") == date.fromisoformat(table.facts["as_of"])
     change_kind = F.when(is_news, F.col("change_kind")).otherwise("unchanged")

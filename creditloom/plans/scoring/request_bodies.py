@@ -14,7 +14,6 @@ from creditloom.functions.strict_json import (
     json_objects,
     json_type,
     object_type,
-    transformed,
 )
 from creditloom.functions.text import all_of
 from creditloom.model.features import REQUEST_KEYS, TEXT_FEATURES, feature_type
@@ -33,29 +32,38 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     or 'ok'. Records are structs of the eleven raw features, in body order.
     """
     body = F.col("xml_in")
-    by_records = json_objects(body, _FIELDS)
-    by_columns = transformed(json_object(body, _FIELDS), _zip_columns)
-    parsed = evaluate_once(
-        requests, "raw", F.when(body.rlike(r"\A\s*\["), by_records).otherwise(by_columns)
+    is_array = body.rlike(r"\A\s*\[")
+    parsed = requests.withColumns(
+        {
+            "by_records": json_objects(F.when(is_array, body), _FIELDS),
+            "by_columns": json_object(F.when(~is_array, body), _FIELDS),
+        }
     )
+    parsed = parsed.withColumn("arrays", _feature_arrays(F.col("by_columns")))
+    parsed = evaluate_once(parsed, "raw", F.coalesce("by_records", _zipped(F.col("arrays"))))
     judged = evaluate_once(parsed, "verdict", _verdict(body, F.col("raw")))
     records = F.when(F.col("verdict") == ACCEPTED, F.transform("raw", _typed_record))
-    return judged.withColumn("records", records).drop("raw")
+    return judged.select(*requests.columns, "verdict", records.alias("records"))
 
 
-def _zip_columns(columns: Column) -> Column:
-    """The records of an object of arrays, or null unless its features are equally long arrays."""
-    arrays = {key: columns[key].try_cast("array<variant>") for key in REQUEST_KEYS.values()}
-    lengths = F.array(
-        *(
-            F.when(columns[key].isNotNull(), F.zeroifnull(F.array_size(values)))
-            for key, values in arrays.items()
-        )
+def _feature_arrays(columns: Column) -> Column:
+    """Each feature's values in an object: null if its key is absent, empty if it is no array."""
+    values = F.array(*(columns[key] for key in REQUEST_KEYS.values()))
+    return F.transform(
+        F.when(columns.isNotNull(), values),
+        lambda value: F.when(value.isNotNull(), F.nvl(value.try_cast("array<variant>"), F.array())),
     )
-    absent = F.expr("array(cast(null as variant))")
-    zipped = F.arrays_zip(*(F.coalesce(values, absent) for values in arrays.values()), F.array())
+
+
+def _zipped(arrays: Column) -> Column:
+    """The records of ``_feature_arrays``, or null unless they are equally long and not empty."""
+    lengths = F.transform(arrays, F.array_size)
     is_regular = F.array_min(lengths).eqNullSafe(F.nullifzero(F.array_max(lengths)))
-    return F.when(columns.isNotNull() & is_regular, zipped.cast(f"array<{object_type(_FIELDS)}>"))
+    absent = F.expr("array(cast(null as variant))")
+    features = [F.coalesce(arrays[position], absent) for position in range(len(REQUEST_KEYS))]
+    no_seals = F.array()
+    records = F.arrays_zip(*features, no_seals).cast(f"array<{object_type(_FIELDS)}>")
+    return F.when(arrays.isNotNull() & is_regular, records)
 
 
 def _verdict(body: Column, records: Column) -> Column:

@@ -6,10 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Unattended jobs need no web page, nor the Python call site of every column expression.
 _START_SETTINGS = {
+    # Unattended jobs need no web page, nor the Python call site of every column expression.
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One extract or micro-batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Applied unless the cluster or the command line already sets them.

@@ -82,9 +82,13 @@ def start_batches(
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be taken back after."""
-    unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults, context = dict(_STATE_STORE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition is a database of its own, and one machine is slow to commit Spark's 200.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -1,6 +1,6 @@
 import pytest
 
-from creditloom.operators.skew import ROWS_PER_LANE_SETTING
+from creditloom.operators.skew import HOT_KEY_ROWS_SETTING
 from creditloom.session import start_session
 from creditloom.sources.registry import choose_release
 from creditloom.sources.store import StoredTable
@@ -37,7 +37,7 @@ def release(spark):
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Nothing is broadcast, and a handful of rows makes a key hot."""
-    settings = {ROWS_PER_LANE_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {HOT_KEY_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

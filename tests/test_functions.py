@@ -9,7 +9,7 @@ from creditloom.functions import lending
 from creditloom.functions.banks import canonical_bank
 from creditloom.functions.dates import days_between
 from creditloom.functions.literals import literal_rows
-from creditloom.functions.strict_json import is_json, json_object, scalar_text
+from creditloom.functions.strict_json import is_json, json_scalar
 
 
 @pytest.fixture
@@ -144,7 +144,7 @@ def test_scalar_in_json_object(check):
         ('{"ssn": "1", "cut', None),
         ('{"ssn": "1"} and more', None),
     ]
-    check(scalar_text(json_object(F.col("text"), "ssn variant")["ssn"]), "text string", cases)
+    check(json_scalar(F.col("text"), "ssn"), "text string", cases)
 
 
 def test_a_period_must_not_end_before_it_starts():

@@ -14,7 +14,7 @@ from creditloom.operators.components import connected_components
 from creditloom.operators.quantiles import decile_edges, medians, value_counts
 from creditloom.operators.ranking import roc_auc
 from creditloom.operators.running import with_preceding
-from creditloom.operators.skew import fan_out_join, lookup_join, measure_lanes
+from creditloom.operators.skew import fan_out_join, lookup_join, measure_lanes, product_join
 from creditloom.operators.spelling import with_slip_patterns
 from tests.support import assert_same_rows, pairwise_auc
 
@@ -53,9 +53,18 @@ def test_fan_out_join_pads_once_when_the_condition_rejects_every_lane(either_way
     assert_same_rows(fan_out_join(few, many, ["key"], is_above, ["value"]), expected)
 
 
+def test_product_join_equals_plain_joins(spark, either_way, many):
+    keys = literal_rows(spark, [(1, "a"), (2, "b"), (3, "c"), (4, "d")], "key bigint, name string")
+    # Key 1 is hot in both parts, and key 2 only in this one.
+    rows = [(1, n) for n in range(9)] + [(2, n % 7) for n in range(30)] + [(3, 0), (4, 0)]
+    other = literal_rows(spark, rows, "key bigint, other int")
+    expected = keys.join(many, "key").join(other, "key")
+    assert_same_rows(product_join(keys, "key", [many, other]), expected)
+
+
 def test_only_hot_keys_get_lanes(as_on_a_cluster, many, few):
     lanes = many.select("key", measure_lanes(many, ["key"])).distinct()
-    assert dict(lanes.collect()) == {1: 15, None: 3, 2: 1, 4: 1}
+    assert dict(lanes.collect()) == {1: 60, None: 9, 2: 1, 4: 1}
     assert measure_lanes(few, ["key"]) is None
 
 
