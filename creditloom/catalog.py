@@ -1,6 +1,6 @@
 """Every job and stream that the command line offers."""
 
-from creditloom.plans.audits import bank_names, join_keys, model_inputs
+from creditloom.plans.audits import bank_names, inquiry_log, join_keys, model_inputs
 from creditloom.plans.extract import (
     borrowers,
     bureau,
@@ -56,6 +56,7 @@ BATCH_JOBS = (
     applications.prepare_features,
     applications.rare_to_mode,
     extracted_loans.extract_and_score,
+    extracted_loans.loan_score_spread,
     requests.score_requests,
     requests.validate_score_requests,
     explanations.decline_reasons,
@@ -101,6 +102,7 @@ BATCH_JOBS = (
     join_keys.warehouse_orphan_audit,
     join_keys.extract_fanout_audit,
     join_keys.approx_hot_join_keys,
+    inquiry_log.inquiry_match_audit,
     model_inputs.ambiguous_profiles,
     model_inputs.default_label_reconciliation,
     bank_names.bank_name_spellings,

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -10,6 +10,14 @@ def day_of(timestamp: str) -> Column:
     return F.col(timestamp).cast("date")
 
 
+def snapshot_day(snapshots: DataFrame) -> Column:
+    """The day of ``snapshot_at``, from the ``snapshot_date`` folders if the table has them.
+
+    Spark skips no Parquet data by a zoneless timestamp, but it does skip such folders.
+    """
+    return day_of("snapshot_date" if "snapshot_date" in snapshots.columns else "snapshot_at")
+
+
 def month_of(timestamp: str) -> Column:
     """The first day of the timestamp's month."""
     return F.trunc(day_of(timestamp), "month")

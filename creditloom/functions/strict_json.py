@@ -11,8 +11,22 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from creditloom.functions.literals import literal_map
+
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The JSON type behind each Spark type that a parsed variant can have.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def _parse_sealed(
     text: Column, element_type: str, seal_format: str, read_seal: Callable[[Column], Column]
@@ -36,23 +50,23 @@ def is_json(text: Column) -> Column:
 
 
 def json_object(text: Column, fields: str) -> Column:
-    """A struct with the DDL ``fields``, or null unless the text is a valid JSON object."""
+    """A struct with the DDL ``fields``, or null unless the text is one JSON object.
+
+    Spark reads a field whose own value is broken as absent. Only ``is_json`` tells the two apart.
+    """
     return _parse_sealed(text, object_type(fields), '{"_seal":SEAL}', lambda seal: seal["_seal"])
 
 
 def json_objects(text: Column, fields: str) -> Column:
-    """An array of such structs, or null unless the text is a valid array of objects and nulls."""
+    """An array of such structs, or null unless the text is one array of objects and nulls."""
     array_type = f"array<{object_type(fields)}>"
     return _parse_sealed(text, array_type, '[{"_seal":SEAL}]', lambda seal: F.get(seal, 0)["_seal"])
 
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: 'null', 'boolean', 'number', 'string', 'array' or 'object'."""
-    by_type_name = F.expr(
-        "map('STRI', 'string', 'BIGI', 'number', 'DECI', 'number', 'DOUB', 'number',"
-        " 'VOID', 'null', 'BOOL', 'boolean', 'ARRA', 'array', 'OBJE', 'object')"
-    )
-    return by_type_name[F.substring(F.schema_of_variant(value), 1, 4)]
+    by_initials = {name[:4]: kind for name, kind in _JSON_TYPES.items()}
+    return literal_map(by_initials, "string")[F.substring(F.schema_of_variant(value), 1, 4)]
 
 
 def json_scalar(text: Column, *path: str) -> Column:

@@ -1,6 +1,7 @@
 """From raw features to the numbers that the trees read."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +53,13 @@ class Preparation:
             return literal_map(self.codes[feature], "double")[self.category(feature)]
         return self.filled(feature)
 
+    @cached_property
+    def prepared_columns(self) -> dict[str, Column]:
+        return {name: self.prepared(name) for name in self.features}
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace the raw features by their prepared values."""
-        return clean_text(rows).withColumns({name: self.prepared(name) for name in self.features})
+        return clean_text(rows).withColumns(self.prepared_columns)
 
     def prepared_when_missing(self, feature: str) -> float | None:
         """The number that the model reads when the feature does not arrive."""

@@ -73,7 +73,8 @@ def _slips(usages: DataFrame) -> DataFrame:
     )
     patterns = with_slip_patterns(names, "letters")
     # A name looks for neighbours with its own usual routing number or, lacking one, among all.
-    own_scope, any_scope = F.xxhash64("routing_num"), F.xxhash64(F.lit(None))
+    any_scope = F.lit("any bank")
+    own_scope = F.coalesce("routing_num", any_scope)
     most_frequent = F.max(F.struct("n", "name_id")).alias("best")
     leaders = (
         patterns.withColumn("scope", F.explode(F.array(own_scope, any_scope)))

@@ -2,6 +2,7 @@
 SELECT
     inquiry_id,
     date_requested,
+    try_cast(xml_in AS JSON) IS NULL AS is_invalid,
     regexp_replace(service_response_detail, '\{ADDRESS\}', '', 'gi') AS service_response_detail,
     if(json_type(ssn) IN ('OBJECT', 'ARRAY'), NULL, upper(rtrim(ssn ->> '$', ' '))) AS ssn_key
 FROM (

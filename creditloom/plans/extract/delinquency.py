@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.defaults import AS_OF
-from creditloom.functions.dates import day_of
+from creditloom.functions.dates import snapshot_day
 from creditloom.functions.lending import flag
 from creditloom.operators.skew import fan_out_join, lookup_join
 from creditloom.sources.warehouse import Tables, read_tables
@@ -22,7 +22,7 @@ SNAPSHOT_COLUMNS = (
 
 
 def _prior_day(snapshots: DataFrame, as_of: date) -> DataFrame:
-    return snapshots.where(day_of("snapshot_at") == as_of - timedelta(days=1))
+    return snapshots.where(snapshot_day(snapshots) == as_of - timedelta(days=1))
 
 
 def with_prior_day_snapshots(loans: DataFrame, snapshots: DataFrame, as_of: date) -> DataFrame:

@@ -15,15 +15,19 @@ from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import input_stamp, read_tables
 
 
+def with_row_hash(rows: DataFrame) -> DataFrame:
+    """Add ``row_hash``. The hash skips nulls, so it is also told which columns are null."""
+    parts = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
+    return rows.withColumn("row_hash", F.expr(f"xxhash64({parts})"))
+
+
 def loan_changes(stored: DataFrame, run: DataFrame) -> DataFrame:
     """``(loan_id, change_kind)`` for the loans that a run has 'inserted', 'updated' or 'removed'.
 
-    A loan's rows are compared by the sum of their hashes, which ignores order, counts repeats,
-    and is added up before the shuffle, so the wide rows never move.
+    A loan's rows are compared by the sum of their ``row_hash``, which ignores order, counts
+    repeats, and is added up before the shuffle. The wide columns are not even read.
     """
-    # The hash skips nulls, so it is also told which columns are null.
-    parts = ", ".join(f"{name}, {name} IS NULL" for name in run.columns)
-    row_hash = F.expr(f"cast(xxhash64({parts}) as decimal(20,0))")
+    row_hash = F.col("row_hash").cast("decimal(20,0)")
     sides = stack(
         stored.select("loan_id", row_hash.alias("old")),
         run.select("loan_id", row_hash.alias("new")),
@@ -42,6 +46,7 @@ def merge_run(table: StoredTable, run: DataFrame, as_of: date, **facts) -> None:
     changed, so that consumers can pick up just the news.
     """
     facts["as_of"] = str(as_of)
+    run = with_row_hash(run)
     if not table.exists:
         news = {"change_kind": F.lit("inserted"), "changed_as_of": F.lit(as_of)}
         table.replace(run.withColumns(news), **facts)

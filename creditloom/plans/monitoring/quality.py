@@ -12,6 +12,7 @@ from creditloom.model.preparation import clean_text
 from creditloom.model.release import TOP_SCORE, chance_of_default, predicts_default, score_of
 from creditloom.operators.ranking import roc_auc
 from creditloom.operators.running import with_preceding
+from creditloom.operators.shaping import stack
 from creditloom.sources.registry import choose_release
 from creditloom.sources.scratch import materialize, output_folder
 from creditloom.sources.store import StoredTable
@@ -37,30 +38,31 @@ def score_cutoff_table(spark: SparkSession, data_dir: str, release: str | None =
     """Approvals, default rate and ROC point at every tenth score, to choose where to decline."""
     chosen = choose_release(spark, data_dir, release)
     scored = chosen.score(read_table(spark, data_dir, "model_inputs"))
-    highest_passed = (F.floor("score") - F.floor("score") % _CUTOFF_STEP).alias("cutoff")
-    counts = scored.groupBy(highest_passed).agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("is_fpd") == 1).alias("bad"),
-        F.count_if(F.col("is_fpd") == 0).alias("good"),
+    points = F.floor("score")
+    highest_passed = scored.withColumn("cutoff", points - points % _CUTOFF_STEP)
+    every_cutoff = spark.range(0, TOP_SCORE + 1, _CUTOFF_STEP, numPartitions=1).toDF("cutoff")
+    counts = (
+        stack(highest_passed, every_cutoff)
+        .groupBy("cutoff")
+        .agg(
+            F.count("score").alias("rows"),
+            F.count_if(F.col("is_fpd") == 1).alias("bad"),
+            F.count_if(F.col("is_fpd") == 0).alias("good"),
+        )
     )
-    cutoffs = spark.range(0, TOP_SCORE + 1, _CUTOFF_STEP, numPartitions=1).toDF("cutoff")
     # Both windows run over the 101 cutoffs only.
     at_or_above, everywhere = Window.orderBy(F.desc("cutoff")), Window.partitionBy()
     approved = {name: F.sum(name).over(at_or_above) for name in ("rows", "bad", "good")}
     total = {name: F.sum(name).over(everywhere) for name in approved}
     declined = {name: total[name] - approved[name] for name in approved}
     default_rate = F.try_divide(approved["bad"], approved["bad"] + approved["good"])
-    return (
-        cutoffs.join(counts, "cutoff", "left")
-        .fillna(0)
-        .select(
-            F.col("cutoff").cast("int"),
-            approved["rows"].alias("n_approved"),
-            F.try_divide(approved["rows"], total["rows"]).alias("approval_rate"),
-            default_rate.alias("approved_default_rate"),
-            F.try_divide(declined["bad"], total["bad"]).alias("true_positive_rate"),
-            F.try_divide(declined["good"], total["good"]).alias("false_positive_rate"),
-        )
+    return counts.select(
+        F.col("cutoff").cast("int"),
+        approved["rows"].alias("n_approved"),
+        F.try_divide(approved["rows"], total["rows"]).alias("approval_rate"),
+        default_rate.alias("approved_default_rate"),
+        F.try_divide(declined["bad"], total["bad"]).alias("true_positive_rate"),
+        F.try_divide(declined["good"], total["good"]).alias("false_positive_rate"),
     )
 
 
@@ -105,7 +107,7 @@ def segment_model_quality(
         *(preparation.category(name).alias(name) for name in TEXT_FEATURES), month.alias("month")
     )
     prepared = clean_text(labelled).withColumns(
-        {"segments": segments, **{name: preparation.prepared(name) for name in FEATURES}}
+        {"segments": segments, **preparation.prepared_columns}
     )
     results = ["is_fpd", "prob_default", "score", "predicted"]
     by_segment = (

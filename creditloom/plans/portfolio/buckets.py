@@ -1,4 +1,4 @@
-"""Each loan's delinquency bucket over time. All windows share one shuffle by loan."""
+"""Each loan's delinquency bucket over time."""
 
 from datetime import date
 from itertools import pairwise
@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.dates import day_of
+from creditloom.functions.dates import day_of, snapshot_day
 from creditloom.functions.lending import flag
 from creditloom.operators.shaping import stack
 from creditloom.operators.skew import measure_lanes
@@ -68,10 +68,10 @@ def merge_bucket_history(table: StoredTable, snapshots: DataFrame) -> None:
         open_runs = table.read().where(F.col("valid_to").isNull())
         spans = stack(spans, open_runs.withColumn("stored_until", F.col("last_day")))
         merged_until = F.max("stored_until").over(loan)
-        # A new day counts if it is past the open run, and the open run if there is such a day.
+        # A day is needed if it is past the open run, and the open run if there is such a day.
         reach = F.nvl2("stored_until", F.max("last_day").over(loan), "last_day")
-        spans = spans.withColumn("counts", merged_until.isNull() | (reach > merged_until))
-        spans = spans.where("counts")
+        spans = spans.withColumn("is_needed", merged_until.isNull() | (reach > merged_until))
+        spans = spans.where("is_needed")
 
     in_order = loan.orderBy("valid_from")
     starts_run = flag(F.col("bucket_name") != F.lag("bucket_name").over(in_order))
@@ -103,7 +103,8 @@ def delinquency_history_merge(
     """
     snapshots = read_table(spark, data_dir, "delinquency_snapshots")
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/bucket_history")
+    day = snapshot_day(snapshots)
     for first, stop in pairwise([None, *sorted(load_starts), None]):
-        load = snapshots.where(day_of("snapshot_at") >= first) if first else snapshots
-        merge_bucket_history(table, load.where(day_of("snapshot_at") < stop) if stop else load)
+        load = snapshots.where(day >= first) if first else snapshots
+        merge_bucket_history(table, load.where(day < stop) if stop else load)
     return table.read().drop("last_day")

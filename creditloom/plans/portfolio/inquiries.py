@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.dates import month_of
 from creditloom.operators.running import with_preceding
-from creditloom.operators.shaping import stack
+from creditloom.operators.shaping import for_sketching, stack
 from creditloom.plans.extract.bureau import bureau_inquiries
 from creditloom.sources.scratch import materialize, output_folder
 from creditloom.sources.store import StoredTable
@@ -69,7 +69,7 @@ def approx_distinct_inquirers(
     only the log of the new months.
     """
     sketches = (
-        _personal_inquiries(spark, data_dir)
+        for_sketching(_personal_inquiries(spark, data_dir))
         .groupBy(month_of("date_requested").alias("request_month"))
         .agg(
             F.count("*").alias("n_rows"),

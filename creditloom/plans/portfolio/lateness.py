@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.defaults import AS_OF
-from creditloom.functions.dates import day_of, days_between
+from creditloom.functions.dates import day_of, days_between, snapshot_day
 from creditloom.functions.lending import flag, money_total
 from creditloom.functions.literals import literal_rows
 from creditloom.operators.shaping import stack
@@ -30,10 +30,10 @@ def daily_lateness_flags(tables: Tables, dates: list[date]) -> DataFrame:
     if len(dates) > _MAX_DATES_PER_PASS:
         raise ValueError(f"one pass covers at most {_MAX_DATES_PER_PASS} dates")
     days_before = [as_of - timedelta(days=1) for as_of in dates]
-    day = day_of("snapshot_at")
+    snapshots = tables["delinquency_snapshots"]
+    day = snapshot_day(snapshots)
     masks = (
-        tables["delinquency_snapshots"]
-        .where(day.between(min(days_before), max(days_before)) & day.isin(days_before))
+        snapshots.where(day.isin(days_before))
         .withColumn("position", (F.array_position(F.lit(days_before), day) - 1).cast("int"))
         .groupBy("customer_id")
         .agg(

@@ -22,8 +22,10 @@ def decline_reasons(spark: SparkSession, data_dir: str, release: str | None = No
     declined = chosen.score_prepared(chosen.preparation.apply(applications)).where("predicted = 1")
     baseline = {name: chosen.preparation.prepared_when_missing(name) for name in FEATURES}
     shares = declined.select("input_id", shapley_values(chosen.model, baseline).alias("shares"))
+    # A plain explode would make Spark compute the shares twice, once to see that there are any.
+    shares = shares.select("input_id", F.posexplode_outer("shares").alias("position", "share"))
     share = F.col("share")
-    return shares.select("input_id", F.posexplode("shares").alias("position", "share")).select(
+    return shares.select(
         "input_id",
         F.lit(list(FEATURES))[F.col("position")].alias("feature"),
         F.when(F.abs(share) > _ROUNDING_NOISE, share).otherwise(0.0).alias("contribution"),

@@ -3,12 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditloom.defaults import AS_OF
-from creditloom.plans.extract.feature_table import write_feature_table
+from creditloom.plans.extract.feature_table import EXTRACT_TABLES, Extract, write_feature_table
 from creditloom.sources.registry import choose_release
 from creditloom.sources.scratch import output_folder
 from creditloom.sources.store import StoredTable
+from creditloom.sources.warehouse import read_tables
 
 
 def extract_and_score(
@@ -31,3 +33,25 @@ def extract_and_score(
     )
     table = StoredTable(spark, f"{output_dir}/loan_scores")
     return table.replace(scores, as_of=str(as_of), release_code=chosen.code)
+
+
+def loan_score_spread(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, release: str | None = None
+) -> DataFrame:
+    """The range of scores over each loan's extract rows, and whether they disagree on default.
+
+    A loan with several e-mail addresses or first payments has several scores, so its decision can
+    depend on which row a consumer happens to read.
+    """
+    chosen = choose_release(spark, data_dir, release)
+    rows = Extract(read_tables(spark, data_dir, *EXTRACT_TABLES)).rows(as_of)
+    return (
+        chosen.score(rows)
+        .groupBy("loan_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("score").alias("min_score"),
+            F.max("score").alias("max_score"),
+            (F.min("predicted") != F.max("predicted")).alias("is_disputed"),
+        )
+    )

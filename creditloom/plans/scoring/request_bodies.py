@@ -67,14 +67,18 @@ def _zipped(arrays: Column) -> Column:
 
 
 def _verdict(body: Column, records: Column) -> Column:
-    has_records = (F.array_size(records) > 0) & F.forall(records, Column.isNotNull)
-    has_all_keys = all_of(F.exists(records[key], Column.isNotNull) for key in REQUEST_KEYS.values())
-    of_records = (
-        F.when(~has_all_keys, "missing_feature")
+    keys = REQUEST_KEYS.values()
+    has_records = (F.zeroifnull(F.array_size(records)) > 0) & F.forall(records, Column.isNotNull)
+    has_all_keys = all_of(F.exists(records[key], Column.isNotNull) for key in keys)
+    # A body in which every value was read is valid JSON, so most bodies need no second parse.
+    is_complete = has_records & F.forall(records, lambda r: all_of(r[k].isNotNull() for k in keys))
+    return (
+        F.when(~is_complete & ~is_json(body), "bad_json")
+        .when(~has_records, "bad_shape")
+        .when(~is_complete & ~has_all_keys, "missing_feature")
         .when(~F.forall(records, _has_right_types), "bad_value")
         .otherwise(ACCEPTED)
     )
-    return F.when(has_records, of_records).when(is_json(body), "bad_shape").otherwise("bad_json")
 
 
 def _has_right_types(record: Column) -> Column:

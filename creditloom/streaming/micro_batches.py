@@ -22,7 +22,8 @@ _STATE_STORE_DEFAULTS = {
 def read_inbox(spark: SparkSession, folder: str, table: str, columns: Iterable[str]) -> DataFrame:
     """Stream the Parquet files that arrive anywhere below a folder, with their declared types."""
     reader = spark.readStream.schema(ddl(table, columns))
-    return reader.option("recursiveFileLookup", "true").parquet(folder)
+    # By default Spark ignores a file whose modification time is a week behind the newest.
+    return reader.options(recursiveFileLookup="true", maxFileAge="36500d").parquet(folder)
 
 
 class Batch:

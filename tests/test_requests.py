@@ -1,7 +1,10 @@
 """Scoring requests. All bodies, the deliberately broken ones too, are made up for the tests."""
 
 import json
+import random
 
+from creditloom.functions.literals import literal_rows
+from creditloom.functions.strict_json import json_scalar
 from creditloom.plans.scoring.requests import score_requests, validate_score_requests
 from tests.odd_rows import RECORD, scoring_request
 from tests.support import assert_same_rows, stored, write_warehouse
@@ -15,6 +18,21 @@ def without(record: dict, key: str) -> dict:
     return {name: value for name, value in record.items() if name != key}
 
 
+def damaged(text: str, chance: random.Random) -> str:
+    """The text with one or two characters added, dropped or replaced."""
+    for _ in range(chance.choice([1, 2])):
+        at = chance.randrange(len(text) + 1)
+        text = text[:at] + chance.choice(["", *'{}[],:"\\\t 0x']) + text[at + chance.randrange(2) :]
+    return text
+
+
+def parsed_or_none(text: str):
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
 BODIES = {
     ("ok", 1): [
         [RECORD],
@@ -75,6 +93,25 @@ def test_every_body_gets_the_first_verdict_that_applies(spark, tmp_path):
         assert (row.verdict, row.n_records) == outcome, body
 
 
+def test_damaged_bodies_are_bad_json_exactly_if_python_rejects_them(spark, tmp_path):
+    chance = random.Random(6)
+    extended = RECORD | {"Extra": {"list": [1, "x", None]}}
+    intact = [json.dumps([extended, RECORD]), json.dumps(by_columns(RECORD, RECORD))]
+    bodies = [damaged(chance.choice(intact), chance) for _ in range(20_000)]
+    log = [scoring_request(number, body) for number, body in enumerate(bodies)]
+    verdicts = validate_score_requests(spark, write_warehouse(tmp_path, service_inquiries=log))
+    for number, verdict, _ in verdicts.collect():
+        assert (verdict == "bad_json") == (parsed_or_none(bodies[number]) is None), bodies[number]
+
+
+def test_a_damaged_inquiry_gives_the_number_that_python_finds(spark):
+    chance = random.Random(7)
+    intact = json.dumps({"a": [1], "person": {"b": "x", "ssn": "900112222", "c": {}}, "d": "y"})
+    bodies = literal_rows(spark, [[damaged(intact, chance)] for _ in range(20_000)], "body string")
+    for body, ssn in bodies.select("body", json_scalar(bodies.body, "person", "ssn")).collect():
+        assert ssn == (parsed_or_none(body) or {}).get("person", {}).get("ssn"), body
+
+
 def test_replies_keep_record_order_and_a_rerun_doubles_nothing(spark, tmp_path):
     records = [RECORD | {"PTI": n / 40, "AgeOfCustomer": 60 - 3 * n} for n in range(12)]
     log = [

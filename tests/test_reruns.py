@@ -7,7 +7,7 @@ import pytest
 from creditloom.functions.literals import literal_rows
 from creditloom.plans.extract.export import training_window_export
 from creditloom.plans.extract.feature_table import PERSONAL_COLUMNS, loan_feature_extract
-from creditloom.plans.extract.refresh import loan_changes, loan_feature_refresh
+from creditloom.plans.extract.refresh import loan_changes, loan_feature_refresh, with_row_hash
 from creditloom.plans.portfolio.buckets import delinquency_history_merge
 from creditloom.plans.portfolio.lateness import delinquency_backfill
 from creditloom.plans.scoring.applications import score_table_upsert
@@ -55,7 +55,7 @@ def test_loans_are_compared_with_repeats_and_nulls(spark):
     schema = "loan_id bigint, a int, b int"
     old = [(1, 1, None), (1, 2, 2), (2, 5, None), (3, 1, 1), (4, 0, 0)]
     new = [(1, 2, 2), (1, 1, None), (2, None, 5), (3, 1, 1), (3, 1, 1), (5, 0, 0)]
-    changes = loan_changes(literal_rows(spark, old, schema), literal_rows(spark, new, schema))
+    changes = loan_changes(*(with_row_hash(literal_rows(spark, run, schema)) for run in (old, new)))
     assert dict(changes.collect()) == {2: "updated", 3: "updated", 4: "removed", 5: "inserted"}
 
 

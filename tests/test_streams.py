@@ -3,8 +3,10 @@
 The requests, the broken one too, are made up for the tests.
 """
 
+import os
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -29,8 +31,10 @@ class Site:
         (self._folder / table).mkdir(exist_ok=True)
         return str(self._folder / table)
 
-    def deliver(self, table: str, *rows: dict) -> None:
-        write_table(self._folder / table / f"{next(self._numbers)}.parquet", table, list(rows))
+    def deliver(self, table: str, *rows: dict) -> Path:
+        file = self._folder / table / f"{next(self._numbers)}.parquet"
+        write_table(file, table, list(rows))
+        return file
 
     def run(self, start, checkpoint: str = "checkpoint") -> None:
         start(str(self._folder / "out"), str(self._folder / checkpoint)).awaitTermination()
@@ -117,6 +121,19 @@ def test_loans_of_unknown_applicants_are_set_aside(spark, site, tmp_path, releas
     assert_same_rows(site.read("loans_without_applicant", "loan_id"), [(2,), (3,)])
 
 
+def test_an_old_response_in_an_old_file_is_counted_but_does_not_win(spark, site, tmp_path):
+    def response(number: int, score: int | None) -> dict:
+        return {"response_id": number, "entity_id": 1, "store_id": "0001 ", "risk_score": score}
+
+    start = partial(start_latest_risk_scores, spark, site.inbox("bureau_responses"))
+    site.deliver("bureau_responses", response(2, None))
+    site.run(start)
+    os.utime(site.deliver("bureau_responses", response(1, 700)), (1e9, 1e9))
+    site.run(start)
+    assert_same_rows(site.read("latest_risk_scores", "*"), [(1, 2, None, 2)])
+    assert any((tmp_path / "checkpoint").rglob("*.changelog")), "the state should be in RocksDB"
+
+
 def test_a_new_checkpoint_may_not_continue_an_old_output(spark, site):
     start = partial(start_latest_risk_scores, spark, site.inbox("bureau_responses"))
     site.deliver("bureau_responses", {"response_id": 1, "entity_id": 1, "store_id": "0001"})
