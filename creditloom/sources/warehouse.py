@@ -25,6 +25,9 @@ def _location(data_dir: str, name: str) -> str:
 def check_schema(name: str, table: DataFrame) -> None:
     """Raise ``SchemaError`` naming every declared column that is absent or of another type."""
     found = dict(table.dtypes)
+    if table.sparkSession.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled") == "false":
+        # Such a session reports every timestamp as zoned, however it is stored.
+        found |= {column: "timestamp_ntz" for column, kind in table.dtypes if kind == "timestamp"}
     faults = [
         f"column {column} is {found[column]}, expected {declared}"
         if column in found

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -33,26 +34,23 @@ class Batch:
     received in the same commit as that batch's rows, so the repeat adds nothing twice.
     """
 
-    def __init__(self, rows: DataFrame, batch_id: int, output_dir: str):
+    def __init__(self, rows: DataFrame, batch_id: int, table: Callable[[str], StoredTable]):
         self.rows = rows
-        self._output_dir = output_dir
+        self.table = table
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.facts = {"query_id": query_id, "batch_id": batch_id}
 
-    def table(self, name: str) -> StoredTable:
-        return StoredTable(self.rows.sparkSession, f"{self._output_dir}/{name}")
-
-    def is_due(self, table: StoredTable) -> bool:
+    def _is_due(self, table: StoredTable) -> bool:
         if table.exists and table.facts.get("query_id") != self.facts["query_id"]:
             raise RuntimeError(f"{table.path} was not written from this stream's checkpoint")
         return table.facts.get("batch_id", -1) < self.facts["batch_id"]
 
     def append(self, name: str, rows: DataFrame) -> None:
-        if self.is_due(table := self.table(name)):
+        if self._is_due(table := self.table(name)):
             table.append(rows, **self.facts)
 
     def upsert(self, name: str, rows: DataFrame, key: list[str]) -> None:
-        if self.is_due(table := self.table(name)):
+        if self._is_due(table := self.table(name)):
             table.upsert(rows, key, **self.facts)
 
 
@@ -69,10 +67,14 @@ def start_batches(
     files that are there and then stops.
     """
 
+    @cache
+    def output_table(name: str) -> StoredTable:
+        return StoredTable(stream.sparkSession, f"{output_dir}/{name}")
+
     def handle(rows: DataFrame, batch_id: int) -> None:
         # Computed exactly once, so the state advances even if no table needs the batch.
         with briefly_materialized(rows) as stored:
-            store(Batch(stored, batch_id, output_dir))
+            store(Batch(stored, batch_id, output_table))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

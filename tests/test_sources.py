@@ -42,6 +42,16 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "borrowers")
 
 
+def test_timestamps_stay_zoneless_in_a_session_that_infers_zones(spark):
+    setting = "spark.sql.parquet.inferTimestampNTZ.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        leads = read_table(spark, sample_dir("sf0.001"), "leads").collect()
+    finally:
+        spark.conf.unset(setting)
+    assert [row.asDict() for row in leads] == sample_rows("sf0.001", "leads")
+
+
 def test_the_stamp_follows_files_and_arguments(spark, tmp_path):
     data_dir = write_warehouse(tmp_path)
     stamp = input_stamp(spark, data_dir, ["leads"], 1)

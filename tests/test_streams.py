@@ -32,9 +32,9 @@ class Site:
         return str(self._folder / table)
 
     def deliver(self, table: str, *rows: dict) -> Path:
-        file = self._folder / table / f"{next(self._numbers)}.parquet"
-        write_table(file, table, list(rows))
-        return file
+        draft = self._folder / "draft.parquet"
+        write_table(draft, table, list(rows))
+        return draft.rename(Path(self.inbox(table), f"{next(self._numbers)}.parquet"))
 
     def run(self, start, checkpoint: str = "checkpoint") -> None:
         start(str(self._folder / "out"), str(self._folder / checkpoint)).awaitTermination()
@@ -134,6 +134,20 @@ def test_an_old_response_in_an_old_file_is_counted_but_does_not_win(spark, site,
     assert any((tmp_path / "checkpoint").rglob("*.changelog")), "the state should be in RocksDB"
 
 
+def test_with_an_interval_a_stream_keeps_taking_files(spark, site, tmp_path):
+    folders = site.inbox("bureau_responses"), str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    query = start_latest_risk_scores(spark, *folders, interval="100 milliseconds")
+    try:
+        for number in (1, 2):
+            response = {"response_id": number, "entity_id": 1, "store_id": "0001"}
+            site.deliver("bureau_responses", response)
+            while sum(progress.numInputRows for progress in query.recentProgress) < number:
+                query.processAllAvailable()
+            assert_same_rows(site.read("latest_risk_scores", "n_responses"), [(number,)])
+    finally:
+        query.stop()
+
+
 def test_a_new_checkpoint_may_not_continue_an_old_output(spark, site):
     start = partial(start_latest_risk_scores, spark, site.inbox("bureau_responses"))
     site.deliver("bureau_responses", {"response_id": 1, "entity_id": 1, "store_id": "0001"})
