@@ -22,6 +22,7 @@ from creditloom.plans.training import (
     default_model,
     recalibration,
     scorecard,
+    tuning,
     validation,
     zero_payment,
 )
@@ -68,7 +69,7 @@ BATCH_JOBS = (
     default_model.train_from_warehouse,
     default_model.reject_inference,
     validation.cross_validate_model,
-    validation.tune_boosted_trees,
+    tuning.tune_boosted_trees,
     validation.monthly_backtest,
     zero_payment.train_zero_payment_model,
     scorecard.logistic_baseline,

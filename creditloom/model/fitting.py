@@ -1,5 +1,6 @@
 """Learning the preparation: fill values, frequent categories and category codes."""
 
+import operator
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from creditloom.model.features import FEATURES, TEXT_FEATURES, known_value
 from creditloom.model.preparation import RARE, Preparation, clean_text
 from creditloom.operators.quantiles import medians, value_counts
+from creditloom.session import run_concurrently
 
 MISSING = "MISSING"
 
@@ -93,6 +95,9 @@ def fit_preparation(
     rows: DataFrame, outcome: Column, total_rows: int, features: Sequence[str] = FEATURES
 ) -> Preparation:
     """Learn the whole preparation from ``rows``, of which there are ``total_rows``."""
-    fill_values = fit_fill_values(numeric_value_counts(rows, features), features)
-    categories = fit_categories(group_rare_counts(category_counts(rows, outcome), total_rows))
+    fits = [
+        lambda: fit_fill_values(numeric_value_counts(rows, features), features),
+        lambda: fit_categories(group_rare_counts(category_counts(rows, outcome), total_rows)),
+    ]
+    fill_values, categories = run_concurrently(rows.sparkSession, operator.call, fits)
     return Preparation(fill_values, *categories)

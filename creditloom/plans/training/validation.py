@@ -1,32 +1,27 @@
-"""Judging a way of training before trusting it: across folds, settings and months.
+"""Judging a way of training before trusting it: across folds and across months.
 
 Boosting runs one short Spark job per tree level, so the independent models of each job are
 trained side by side to keep the executors busy.
 """
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.defaults import QA_START
-from creditloom.functions.dates import day_of, month_of
-from creditloom.functions.literals import literal_rows
+from creditloom.functions.dates import month_of
 from creditloom.model.boosting import OneClassError, TreeSettings, train_release
 from creditloom.model.features import FEATURES, is_labelled, known_value
 from creditloom.model.metrics import auc_beside_stored
-from creditloom.model.release import Release
 from creditloom.operators.shaping import stack
 from creditloom.plans.training.default_model import labelled_before
 from creditloom.session import run_concurrently
-from creditloom.sources.registry import Releases, artifact_rows, choose_release, save_release
+from creditloom.sources.registry import choose_release
 from creditloom.sources.scratch import output_folder
 from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import input_stamp, read_table
 
-_INPUTS = ("model_inputs", "registry")
-
 
 def fold_of(n_folds: int) -> Column:
     """A fold from the features alone, so that repeated applications cannot leak across folds."""
@@ -62,80 +57,6 @@ def cross_validate_model(
     return scores.drop("stored_score")
 
 
-def tune_boosted_trees(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    split_date: date = QA_START,
-    depths: tuple[int, ...] = (2, 3, 5),
-    tree_counts: tuple[int, ...] = (50, 100),
-    learning_rate: float = 0.1,
-    seed: int = TreeSettings.seed,
-) -> DataFrame:
-    """Choose tree depth and number of trees on the applications from ``split_date`` on.
-
-    A smaller ensemble is the beginning of a larger one, so each depth is trained only once.
-    Writes each depth's release and validation scores under ``candidates``, where a later run with
-    the same input finds them, and saves the best candidate to ``releases``.
-    """
-    applications = read_table(spark, data_dir, "model_inputs")
-    stored = choose_release(spark, data_dir)
-    output_dir = output_folder(spark, output_dir)
-    stamp = input_stamp(spark, data_dir, _INPUTS, split_date, tree_counts, learning_rate, seed)
-    training = labelled_before(applications, split_date)
-    validation = applications.where(is_labelled() & (day_of("received_at") >= split_date))
-
-    def try_depth(depth: int) -> tuple[Release, DataFrame]:
-        def train() -> DataFrame:
-            settings = TreeSettings(max(tree_counts), depth, learning_rate, seed=seed)
-            trained = train_release(training, "input_id", settings=settings)
-            return artifact_rows(spark, depth, trained.to_payloads())
-
-        folder = f"{output_dir}/candidates/depth_{depth}"
-        artifacts = StoredTable(spark, f"{folder}/release").build_once(stamp, train)
-        longest = Releases(artifacts).latest()
-        scores = StoredTable(spark, f"{folder}/scores").build_once(
-            stamp, lambda: _scores_by_tree_count(validation, longest, tree_counts, stored)
-        )
-        return longest, scores.withColumn("max_depth", F.lit(depth))
-
-    releases, scores = zip(*run_concurrently(spark, try_depth, depths))
-    results = auc_beside_stored(stack(*scores), ["max_depth", "n_trees"]).collect()
-    found = {(row.max_depth, row.n_trees): row for row in results}
-    candidates = [(depth, n_trees) for depth in depths for n_trees in tree_counts]
-
-    def figures(candidate: tuple[int, int]) -> tuple:
-        row = found.get(candidate)
-        return (row.n_labelled, row.roc_auc, row.stored_roc_auc) if row else (0, None, None)
-
-    best = min(candidates, key=lambda c: (-(figures(c)[1] or 0), c[1], c[0]))
-    winner = _first_trees(releases[depths.index(best[0])], best[1])
-    save_release(spark, f"{output_dir}/releases", winner, after=stored.code)
-    n_train = training.count()
-    return literal_rows(
-        spark,
-        [(*candidate, n_train, *figures(candidate), candidate == best) for candidate in candidates],
-        "max_depth int, n_trees int, n_train bigint, n_validation bigint, roc_auc double,"
-        " stored_roc_auc double, is_best boolean",
-    )
-
-
-def _first_trees(release: Release, n_trees: int) -> Release:
-    return replace(release, model=release.model.first(n_trees))
-
-
-def _scores_by_tree_count(
-    validation: DataFrame, longest: Release, tree_counts: tuple[int, ...], stored: Release
-) -> DataFrame:
-    scored = stored.score(validation, prefix="stored_")
-    entries = []
-    for n_trees in tree_counts:
-        scored = _first_trees(longest, n_trees).score(scored, prefix=f"trees_{n_trees}_")
-        entries += [F.lit(n_trees), F.col(f"trees_{n_trees}_score")]
-    by_count = F.explode(F.create_map(*entries)).alias("n_trees", "score")
-    return scored.select("input_id", "is_fpd", "stored_score", by_count)
-
-
 def monthly_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -153,7 +74,7 @@ def monthly_backtest(
     labelled = labelled.withColumn("test_month", month_of("received_at"))
     stored = choose_release(spark, data_dir)
     output_dir = output_folder(spark, output_dir)
-    stamp = input_stamp(spark, data_dir, _INPUTS, seed)
+    stamp = input_stamp(spark, data_dir, ["model_inputs", "registry"], seed)
     rows_by_month = dict(labelled.groupBy("test_month").count().collect())
 
     def score_month(month: date) -> DataFrame:

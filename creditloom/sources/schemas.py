@@ -1,4 +1,7 @@
-"""The columns and types that the warehouse tables must have."""
+"""The columns and types that the warehouse tables must have.
+
+Apart from a table's own key, the jobs expect any column to be null and any id to be unknown.
+"""
 
 from collections.abc import Iterable
 
@@ -6,6 +9,7 @@ MONEY = "decimal(19,4)"
 MONEY_TOTAL = "decimal(29,4)"
 
 SCHEMAS = {
+    # One row per loan. The labels: is_fpd, the first payment defaulted; is_zpd, nothing was paid.
     "loans": {
         "loan_id": "bigint",
         "customer_id": "bigint",
@@ -23,23 +27,27 @@ SCHEMAS = {
         "payments_amount": MONEY,
         "loan_status": "string",
     },
+    # One row per application, with one element of migration_types per migration record.
     "applicants": {
         "applicant_id": "bigint",
         "status_id": "bigint",
         "social": "string",
         "migration_types": "array<string>",
     },
+    # One row per customer.
     "borrowers": {
         "customer_id": "bigint",
         "pay_frequency_type_id": "bigint",
         "dob": "date",
     },
+    # Customers' links to details of kind 'email', 'employer', 'address' or 'bank'.
     "borrower_links": {
         "customer_id": "bigint",
         "kind": "string",
         "detail_id": "bigint",
         "is_enabled": "int",
     },
+    # One row per kind and detail_id; a higher id is newer. Each kind uses its own columns.
     "borrower_details": {
         "detail_id": "bigint",
         "kind": "string",
@@ -59,18 +67,21 @@ SCHEMAS = {
         "acc_len_month": "int",
         "bank_name": "string",
     },
+    # Bought leads with two bureau scores; higher is safer.
     "leads": {
         "applicant_id": "bigint",
         "lead_date": "timestamp_ntz",
         "bank_behavior_score": "int",
         "credit_risk_score": "int",
     },
+    # Scheduled and retried debits. return_code is null unless the bank returned the debit.
     "loan_payments": {
         "loan_id": "bigint",
         "period_number": "int",
         "return_code": "string",
         "schedule_payment": MONEY,
     },
+    # Each open loan's state per day, with further rows where a day was run again.
     "delinquency_snapshots": {
         "customer_id": "bigint",
         "snapshot_at": "timestamp_ntz",
@@ -88,6 +99,7 @@ SCHEMAS = {
         "total_paid": MONEY,
         "funding_date": "timestamp_ntz",
     },
+    # One row per answer of the risk bureau about applicant entity_id; a higher id is newer.
     "bureau_responses": {
         "response_id": "bigint",
         "entity_id": "bigint",
@@ -95,6 +107,7 @@ SCHEMAS = {
         "risk_score": "int",
         "response": "string",
     },
+    # The log of service calls, in which a row may repeat. xml_in holds JSON.
     "service_inquiries": {
         "inquiry_id": "bigint",
         "service_id": "int",
@@ -102,6 +115,7 @@ SCHEMAS = {
         "xml_in": "string",
         "service_response_detail": "string",
     },
+    # One row per application handed over for training or scoring. pti is payment to income.
     "model_inputs": {
         "input_id": "bigint",
         "received_at": "timestamp_ntz",
@@ -118,6 +132,7 @@ SCHEMAS = {
         "pti": "double",
         "is_fpd": "int",
     },
+    # One row per kind and code: the name of a code, or a JSON artifact of a release.
     "registry": {
         "kind": "string",
         "code": "bigint",

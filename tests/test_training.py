@@ -16,11 +16,8 @@ from creditloom.plans.training.default_model import (
     train_from_warehouse,
 )
 from creditloom.plans.training.scorecard import logistic_baseline
-from creditloom.plans.training.validation import (
-    cross_validate_model,
-    monthly_backtest,
-    tune_boosted_trees,
-)
+from creditloom.plans.training.tuning import Candidate, tune_boosted_trees
+from creditloom.plans.training.validation import cross_validate_model, monthly_backtest
 from creditloom.plans.training.zero_payment import train_zero_payment_model
 from creditloom.sources.registry import Releases, artifact_rows, choose_release
 from tests.support import (
@@ -170,6 +167,12 @@ def test_tuning_keeps_finished_candidates_and_saves_the_best(
     assert auc(filter(is_later, rescored)) == pytest.approx(best.roc_auc)
 
 
+def test_a_tie_in_tuning_goes_to_fewer_trees_then_less_depth():
+    results = [(2, 100, 0.7), (5, 50, 0.7), (3, 50, 0.7), (2, 50, 0.6)]
+    candidates = [Candidate(depth, trees, 9, 9, roc_auc) for depth, trees, roc_auc in results]
+    assert max(candidates, key=Candidate.merit)[:2] == (3, 50)
+
+
 def test_backtest_learns_from_the_past_only_and_resumes(spark, tmp_path, stop_before_commit):
     """High payments default in September and low ones in October; August has no defaults."""
     rules = {8: lambda n: 0, 9: lambda n: int(n >= 20), 10: lambda n: int(n < 20)}
