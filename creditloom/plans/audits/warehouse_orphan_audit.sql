@@ -41,9 +41,15 @@ WITH addresses AS (
 )
 SELECT
     key_column,
-    count(*) AS n_rows,
-    count(*) - count(key) AS n_null,
+    count(checked.key_column) AS n_rows,
+    n_rows - count(key) AS n_null,
     count(key) FILTER (NOT is_known) AS n_orphans,
     count(DISTINCT key) FILTER (NOT is_known) AS n_orphan_keys
-FROM checked
+FROM unnest([
+    'loans.applicant_id', 'leads.applicant_id', 'bureau_responses.entity_id', 'loans.customer_id',
+    'borrower_links.customer_id', 'delinquency_snapshots.customer_id', 'loan_payments.loan_id',
+    'borrower_links.detail_id', 'applicants.status_id', 'borrowers.pay_frequency_type_id',
+    'borrower_details.state_id', 'borrower_details.resident_type_id'
+]) AS audited(key_column)
+LEFT JOIN checked USING (key_column)
 GROUP BY key_column

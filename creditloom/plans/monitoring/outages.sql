@@ -1,4 +1,5 @@
 -- Every application once per feature, with that feature missing.
+-- uses: model_features
 SELECT
     row_number() OVER () AS row_key,
     input_id,
@@ -6,10 +7,4 @@ SELECT
     part,
     if(part = alias(COLUMNS(* EXCLUDE (input_id, received_at, is_fpd, part))), NULL,
         COLUMNS(* EXCLUDE (input_id, received_at, is_fpd, part))) AS "\0"
-FROM (
-    SELECT *, unnest([
-        'age_of_customer', 'bank_name', 'salary', 'email_domain', 'months_on_job', 'pay_frequency',
-        'funded_amount', 'acc_len', 'state_code', 'affiliate', 'pti'
-    ]) AS part
-    FROM model_inputs
-)
+FROM (SELECT *, unnest((SELECT list(feature) FROM model_features)) AS part FROM model_inputs)

@@ -1,9 +1,8 @@
--- uses: values_of_applications
+-- uses: model_features, values_of_applications
 SELECT
     feature,
-    count(*) FILTER (text IS NULL AND number IS NULL) AS n_missing,
+    count(row_key) FILTER (text IS NULL AND number IS NULL) AS n_missing,
     median(number) AS num_value,
-    if(feature IN ('bank_name', 'email_domain', 'pay_frequency', 'state_code', 'affiliate'),
-        'MISSING', NULL) AS str_value
-FROM values_of_applications
-GROUP BY feature
+    if(is_text, 'MISSING', NULL) AS str_value
+FROM model_features LEFT JOIN values_of_applications USING (feature)
+GROUP BY feature, is_text

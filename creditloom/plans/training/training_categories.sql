@@ -1,5 +1,5 @@
 -- Each application's five categories before any grouping.
--- uses: cleaned_of_values_of_applications
+-- uses: model_features, cleaned_of_values_of_applications
 SELECT row_key AS input_id, feature, coalesce(cleaned, 'MISSING') AS category
-FROM cleaned_of_values_of_applications
-WHERE feature IN ('bank_name', 'email_domain', 'pay_frequency', 'state_code', 'affiliate')
+FROM cleaned_of_values_of_applications JOIN model_features USING (feature)
+WHERE is_text

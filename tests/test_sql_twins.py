@@ -42,6 +42,9 @@ def test_with_hot_keys_spread(spark, odd_warehouse, as_on_a_cluster, name):
         "score_deciles",
         "score_recalibration",
         "release_coverage",
+        "fit_missing_values",
+        "feature_outage_impact",
+        "warehouse_orphan_audit",
         "bureau_score_power",
         "default_rate_by_channel",
         "delinquency_backfill",
