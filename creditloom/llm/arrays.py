@@ -28,6 +28,8 @@ def rebatched(
                 pending, room = [], n_bytes
     if pending:
         yield pa.concat_batches(pending)
+    # The worker lives on for other tasks, and Arrow would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:

@@ -11,9 +11,10 @@ has for one bucket travel as one compressed row.
 """
 
 import base64
+import hashlib
 import heapq
 from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -49,7 +50,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _WORD_SEPARATOR = b"\xff"
 # A position takes one byte. This value says that the word's number follows in a second list.
 _RARE = 255
-_ITEMS_PER_STEP = 1 << 19
+_BLOCK_BYTES = 16 << 20
+_ITEMS_PER_STEP = 1 << 16
 
 _BLOCK = pa.schema(
     {
@@ -104,13 +106,21 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 16 << 20) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
     """``(doc_id, ids)`` for every row, also one that is repeated or has a null id.
 
     An empty text has no ids, and the spelling of a special token is ordinary text. A block holds
     about ``block_bytes`` of text, and there are as many buckets as blocks, so that this bounds a
     task's memory in every step.
     """
+    blocks = _answered_blocks(docs, ranks, block_bytes)
+    return blocks.mapInArrow(_assemble, "doc_id bigint, ids array<int>")
+
+
+def _answered_blocks(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int) -> DataFrame:
+    """Each block with the ids of its words."""
     spark = docs.sparkSession
     n_buckets = tables.parts_for(spark, tables.text_size(docs), block_bytes)
 
@@ -124,11 +134,6 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 16 <<
             answers = [_answer(request, merged, ranks) for request in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(answers, _ANSWER)
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.to_struct_array():
-                yield from _assemble_block(block.as_py())
-
     # Stored, so that a block keeps its number and content when a lost task is run again.
     blocks = tables.write_packed(
         docs.select(tables.doc_id(), tables.valid_text())
@@ -143,8 +148,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 16 <<
         .groupBy("block")
         .agg(F.collect_list(F.struct("bucket", "lengths", "ids")).alias("answers"))
     )
-    answered = blocks.drop("requests").join(answers.hint("merge"), "block", "left")
-    return answered.mapInArrow(assemble, "doc_id bigint, ids array<int>")
+    return blocks.drop("requests").join(answers.hint("merge"), "block", "left")
 
 
 def _split_block(batch: pa.RecordBatch, n_buckets: int) -> dict:
@@ -192,6 +196,12 @@ def _answer(request: dict, merged: dict[bytes, bytes], ranks: Mapping[bytes, int
     }
 
 
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch.to_struct_array():
+            yield from _assemble_block(block.as_py())
+
+
 def _assemble_block(block: dict) -> Iterator[pa.RecordBatch]:
     answers = sorted(block["answers"] or [], key=lambda answer: answer["bucket"])
     ids, lengths = (_unpack_all([one[name] for one in answers]) for name in ("ids", "lengths"))
@@ -225,6 +235,16 @@ def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
     The table of token bytes is no larger than the vocabulary, so every task gets it and joins the
     ids to it in place. That keeps them in order without a shuffle.
     """
+    spell = _speller(ranks)
+
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        return spell(lists)
+
+    return decoded((F.col(ids) if isinstance(ids, str) else ids).cast("array<int>"))
+
+
+def _speller(ranks: Mapping[bytes, int]) -> Callable[[pa.ListArray], pa.BinaryArray]:
     by_id = {rank: token for token, rank in ranks.items()}
     # The last row is null, and stands for every id outside the table.
     token_bytes = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
@@ -238,8 +258,7 @@ def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
         spelled = binary_array(data, token_offsets[offsets]).cast(pa.binary())
         return pc.if_else(is_known, spelled, None)
 
-    @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
+    def spell_in_steps(lists: pa.ListArray) -> pa.BinaryArray:
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         steps = [
             spell(lists[start:stop], offsets[start : stop + 1] - offsets[start])
@@ -247,17 +266,26 @@ def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
         ]
         return pa.chunked_array(steps, pa.binary()).combine_chunks()
 
-    return decoded((F.col(ids) if isinstance(ids, str) else ids).cast("array<int>"))
+    return spell_in_steps
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``(doc_id, n_tokens, ids, decoded_sha256)`` under the multilingual vocabulary."""
+    """``(doc_id, n_tokens, ids, decoded_sha256)`` under the multilingual vocabulary.
+
+    The same as ``encode`` and then ``decode``, but in one Python worker per task instead of two.
+    """
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    return encode(docs, ranks).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        F.sha2(decode("ids", ranks), 256).alias("decoded_sha256"),
+    spell = _speller(ranks)
+
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _assemble(batches):
+            digests = [hashlib.sha256(text).hexdigest() for text in spell(batch["ids"]).to_pylist()]
+            yield batch.append_column("decoded_sha256", pa.array(digests, pa.string()))
+
+    return (
+        _answered_blocks(docs, ranks, _BLOCK_BYTES)
+        .mapInArrow(round_trip, "doc_id bigint, ids array<int>, decoded_sha256 string")
+        .select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "decoded_sha256")
     )
 
 

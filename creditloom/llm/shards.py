@@ -220,7 +220,7 @@ def _scan(spark: SparkSession, root: str, schema: StructType, paths: list[str])
 def _append_files(listed: list[ShardFile], rows: DataFrame, root: str) -> list[ShardFile]:
     """Write rows to a new folder, and list its files after those that each shard already has."""
     folder = f"write={uuid.uuid4().hex}-files"
-    with tables.releasing_shuffles(rows.sparkSession):
+    with tables.frugally(rows.sparkSession):
         rows.sortWithinPartitions(*_ROW_ORDER).write.parquet(f"{root}/{folder}", partitionBy="shard")
     written = _scan(rows.sparkSession, root, rows.schema, [f"{root}/{folder}"])
     totals = written.groupBy("shard", "name").agg(F.count("*"), F.sum("size"))

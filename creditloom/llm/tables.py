@@ -13,7 +13,12 @@ from creditloom.sources.scratch import materialize
 BROADCAST_ROWS_SETTING = "spark.creditloom.broadcastRows"
 _BROADCAST_ROWS = 500_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Free a query's shuffle files when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the executor and its Python worker hold several copies of a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # For rows of a megabyte or more that are compressed already.
 _PACKED_PARQUET = {
@@ -81,24 +86,26 @@ def parts_for(spark: SparkSession, n_bytes: int, part_bytes: int) -> int:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each query's shuffle files when it ends, not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Spare the executors' disks and memory in the queries that run inside the ``with`` block."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    for name, value in _FRUGAL_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store rows in the shared scratch folder, and free the shuffles that produced them."""
-    with releasing_shuffles(rows.sparkSession):
+    with frugally(rows.sparkSession):
         return materialize(rows)
 
 
 def write_packed(rows: DataFrame, path: str) -> DataFrame:
     """Write large binary rows in row groups that stay small, and read them back."""
-    with releasing_shuffles(rows.sparkSession):
+    with frugally(rows.sparkSession):
         rows.write.options(**_PACKED_PARQUET).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -64,7 +64,7 @@ class TokenLedger:
             nothing = literal_rows(self.spark, [], _NO_DOCUMENTS)
             deleted = (nothing if deletes is None else deletes).select(tables.doc_id())
             counted = _count(nothing if upserts is None else upserts, list(dict.fromkeys(encoders)))
-            with briefly_materialized(counted) as additions:
+            with tables.frugally(self.spark), briefly_materialized(counted) as additions:
                 entries = stack(additions, *self._retractions(additions, deleted))
                 numbered = entries.withColumn("batch", F.lit(len(self.batches) + 1))
                 self._journal.append(numbered, batches=[*self.batches, batch_id])
