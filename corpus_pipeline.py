@@ -13,7 +13,7 @@ from creditloom.llm.decontamination import drop_contaminated
 from creditloom.llm.exact_copies import drop_exact_copies
 from creditloom.llm.near_copies import drop_near_copies
 from creditloom.llm.quality import drop_low_quality, fit_quality_model, training_labels
-from creditloom.llm.tables import read_corpus, releasing_shuffles
+from creditloom.llm.tables import read_corpus, frugally
 from creditloom.session import start_session
 from creditloom.sources.scratch import output_folder
 from creditloom.sources.store import StoredTable
@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result = StoredTable(spark, f"{folder}/{name}")
         if result.facts.get("stamp") != stamp:
             kept = stage(spark, docs, sf_dir)
-            with releasing_shuffles(spark):
+            with frugally(spark):
                 result.replace(kept, stamp=stamp)
         docs = result.read()
     return docs
