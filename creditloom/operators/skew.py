@@ -8,15 +8,17 @@ measurement affects only where rows are processed, never the result.
 """
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache, reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.literals import literal_map
 from creditloom.functions.text import all_of
-from creditloom.operators.shaping import for_sketching
+from creditloom.operators.shaping import for_sketching, stack
 
 # The session setting for how many rows make a key hot, and its default.
 HOT_KEY_ROWS_SETTING = "spark.creditloom.hotKeyRows"
@@ -28,34 +30,102 @@ _LANES_PER_HOT_KEY_ROWS = 4
 _LANE = "_lane"
 _WITNESS_LANE = -1
 _MAX_LANES = 10_000
-_MAX_HOT_KEYS = 1_000
-_SKETCH_COUNTERS = 6_000
+_MIN_HOT_KEYS, _MAX_HOT_KEYS = 1_000, 100_000
+_COUNTERS_PER_HOT_KEY = 6
 _BYTES_PER_KEY = 4
+_REMEMBERED_MEASUREMENTS = 64
+
+# The session setting for how many narrow rows may be broadcast, and its default.
+BROADCAST_ROWS_SETTING = "spark.creditloom.broadcastRows"
+_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if they are few; otherwise their join shuffles as usual.
+
+    They are counted unless ``n_rows`` gives an upper bound.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
+    return F.broadcast(rows) if (rows.count() if n_rows is None else n_rows) <= limit else rows
+
+
+@dataclass
+class _Measurement:
+    lock: Lock = field(default_factory=Lock)
+    lanes: dict[int, int] | None = None
+
+
+@lru_cache(_REMEMBERED_MEASUREMENTS)
+def _measurement_of(plan_hash: int, n_bytes: int, hot_rows: int, n_keys: int) -> _Measurement:
+    """One slot per plan and settings, shared by all joins and threads that ask for it."""
+    return _Measurement()
 
 
 def measure_lanes(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of lanes that a row's key needs, or None if no key is hot.
 
-    A key, null included, is hot if it has more rows than the setting allows and more than a
-    thousandth of all. One pass with a frequent-items sketch finds those keys without shuffling any
-    rows. The pass is skipped where the whole input is too small to hold one.
+    A key, null included, is hot if it has more rows than the setting allows, and more than a
+    thousandth of all or than a shuffle partition's share. One pass with a frequent-items sketch
+    finds those keys without shuffling any rows. The pass is skipped where the same keys have just
+    been measured, or where the whole input is too small to hold a hot one.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
-    key = F.xxhash64(*keys)
-    hashes = rows.select(key.alias("hash"))
-    planned_bytes = hashes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if planned_bytes < _BYTES_PER_KEY * hot_rows:
-        return None
-    heaviest = F.expr(f"approx_top_k(hash, {_MAX_HOT_KEYS}, {_SKETCH_COUNTERS})")
-    total, counts = for_sketching(hashes).agg(F.count("*"), heaviest).first()
-    lanes = {
-        hot_key: min(math.ceil(_LANES_PER_HOT_KEY_ROWS * count / hot_rows), _MAX_LANES)
-        for hot_key, count in counts
-        if count > max(hot_rows, total / _MAX_HOT_KEYS)
-    }
-    if not lanes:
+    hot_rows, n_keys = _hot_rows(rows), _most_hot_keys(rows)
+    hashes = _key_hashes(rows, keys)
+    if (n_bytes := _planned_bytes(hashes)) < _BYTES_PER_KEY * hot_rows:
         return None
-    return F.when(key.isin(*lanes), literal_map(lanes, "int")[key.cast("string")]).otherwise(1)
+    measurement = _measurement_of(hashes.semanticHash(), n_bytes, hot_rows, n_keys)
+    with measurement.lock:
+        if measurement.lanes is None:
+            heaviest = F.expr(f"approx_top_k(hash, {n_keys}, {_COUNTERS_PER_HOT_KEY * n_keys})")
+            total, counts = for_sketching(hashes).agg(F.count("*"), heaviest).first()
+            limit = max(hot_rows, total / n_keys)
+            measurement.lanes = {key: _lanes_for(n, hot_rows) for key, n in counts if n > limit}
+    return _by_key(keys, measurement.lanes) if measurement.lanes else None
+
+
+def _largest_products(parts: Sequence[DataFrame], keys: Sequence[str]) -> dict[int, list[int]]:
+    """For the key hashes that give a join of the parts the most rows, their rows in each part."""
+    numbered = (_key_hashes(one, keys).withColumn("part", F.lit(n)) for n, one in enumerate(parts))
+    counts = [f"greatest(count_if(part = {n}), 1)" for n in range(len(parts))]
+    sizes = (
+        stack(*numbered)
+        .groupBy("hash")
+        .agg(F.expr(f"array({', '.join(counts)})"), F.expr(f"1D * {' * '.join(counts)} AS product"))
+        .where(F.col("product") > _hot_rows(parts[0]))
+        .orderBy(F.desc("product"))
+        .limit(_most_hot_keys(parts[0]))
+    )
+    return {key: counts for key, counts, _ in sizes.collect()}
+
+
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _most_hot_keys(rows: DataFrame) -> int:
+    return min(max(_MIN_HOT_KEYS, _shuffle_partitions(rows)), _MAX_HOT_KEYS)
+
+
+def _key_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(F.xxhash64(*keys).alias("hash"))
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _lanes_for(n_rows: int, hot_rows: int) -> int:
+    return min(math.ceil(_LANES_PER_HOT_KEY_ROWS * n_rows / hot_rows), _MAX_LANES)
+
+
+def _by_key(keys: Sequence[str], numbers: Mapping[int, int]) -> Column:
+    """The number listed for the hash of a row's key, or else 1."""
+    key = F.xxhash64(*keys)
+    return F.when(key.isin(*numbers), literal_map(numbers, "int")[key.cast("string")]).otherwise(1)
 
 
 def row_spread(rows: DataFrame) -> Column:
@@ -78,6 +148,11 @@ def _replicate(rows: DataFrame, lanes: Column, first: Column | int = 0) -> DataF
     return rows.withColumn(_LANE, F.explode(F.sequence(F.lit(first), lanes - 1)))
 
 
+def _pinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fix a join's number of tasks. Adaptive execution would merge lanes that bring few bytes."""
+    return rows.repartition(_shuffle_partitions(rows), *keys, _LANE)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -107,7 +182,8 @@ def fan_out_join(
     """Left-join rows to all their matches, of which one key may have very many.
 
     ``condition`` narrows the matches, and ``condition_reads`` names the columns of ``matches``
-    that it uses. ``measure`` is a cheaper frame with about the same keys as ``matches``.
+    that it uses. ``measure`` is a cheaper frame with about the same keys as ``matches``. A key's
+    lanes follow its rows times its matches, unless the matches are few in all.
 
     No single lane of a hot key can tell whether a row has no match at all. So the row also visits
     a witness lane, which holds one stand-in per distinct value that the condition reads. It gives
@@ -115,18 +191,29 @@ def fan_out_join(
     """
     has_key = all_of(F.col(key).isNotNull() for key in keys)
     matches = matches.where(has_key)
-    lanes = measure_lanes(matches if measure is None else measure.where(has_key), keys)
-    if lanes is None:
+    sides = [rows.where(has_key), matches if measure is None else measure.where(has_key)]
+    hot_rows = _hot_rows(rows)
+    is_small = _planned_bytes(_key_hashes(sides[1], keys)) < _BYTES_PER_KEY * hot_rows
+    hot = {
+        key: min(_lanes_for(n_rows * n_matches, hot_rows), n_matches)
+        for key, (n_rows, n_matches) in ({} if is_small else _largest_products(sides, keys)).items()
+        if n_matches > 1
+    }
+    if not hot:
         return _left_join(rows, matches, keys, condition)
 
+    lanes = _by_key(keys, hot)
     is_hot = lanes > 1
     witnesses = matches.where(is_hot).select(*keys, *condition_reads).distinct()
     laned_matches = _scatter(matches, lanes).unionByName(
         witnesses.withColumn(_LANE, F.lit(_WITNESS_LANE)), allowMissingColumns=True
     )
+    laned_rows = _replicate(rows, lanes, first=F.when(is_hot, _WITNESS_LANE).otherwise(0))
+    any_lane = F.pmod(row_spread(rows), F.lit(_MAX_LANES)).cast("int")
+    laned_rows = laned_rows.withColumn(_LANE, F.when(has_key, F.col(_LANE)).otherwise(any_lane))
     # A broadcast join would leave all lanes of a row in the task that holds the row.
     joined = _left_join(
-        _replicate(rows, lanes, first=F.when(is_hot, _WITNESS_LANE).otherwise(0)),
+        _pinned(laned_rows, keys),
         laned_matches.withColumn("_found", F.lit(True)).hint("merge"),
         [*keys, _LANE],
         condition,
@@ -138,22 +225,25 @@ def fan_out_join(
 def product_join(rows: DataFrame, key: str, parts: Sequence[DataFrame]) -> DataFrame:
     """Inner-join rows with a unique key to several parts that each may have many rows per key.
 
-    All joins share one partitioning, so the multiplied rows are never shuffled. A hot key is
-    scattered in the part where it is largest, and repeated everywhere else. The parts are
-    measured, and should be cheap to read.
+    All joins share one partitioning, so the multiplied rows are never shuffled. A key is hot by
+    the product of its rows in the parts. It is scattered in the part where it is largest, and
+    repeated everywhere else. The parts must be stored tables: they are read twice, and their rows
+    are dealt out by position.
     """
-    measured = [measure_lanes(part, [key]) for part in parts]
-    if all(lanes is None for lanes in measured):
+    hot, hot_rows = _largest_products(parts, [key]), _hot_rows(rows)
+    if not hot:
         return reduce(lambda joined, part: joined.join(part, key), parts, rows)
 
-    lanes_by_part = F.array(*(F.lit(1) if lanes is None else lanes for lanes in measured))
-    lanes = F.array_max(lanes_by_part)
-    joined = _replicate(rows, lanes)
-    for position, part in enumerate(parts, start=1):
-        is_largest = F.array_position(lanes_by_part, lanes) == position
-        one_lane = F.pmod(F.xxhash64(row_spread(part), *part.columns), lanes).cast("int")
-        its_lanes = F.when(is_largest, F.array(one_lane)).otherwise(F.sequence(F.lit(0), lanes - 1))
-        laned = part.withColumn(_LANE, F.explode(its_lanes))
+    lanes = _by_key(
+        [key], {k: min(_lanes_for(math.prod(ns), hot_rows), max(ns)) for k, ns in hot.items()}
+    )
+    largest = _by_key([key], {k: ns.index(max(ns)) for k, ns in hot.items()})
+    joined = _pinned(_replicate(rows, lanes), [key])
+    for number, part in enumerate(parts):
+        one_lane = F.array(F.pmod(_LANE, lanes).cast("int"))
+        its_lanes = F.when(largest == number, one_lane).otherwise(F.sequence(F.lit(0), lanes - 1))
+        laned = part.withColumn(_LANE, F.xxhash64(F.monotonically_increasing_id()))
+        laned = laned.withColumn(_LANE, F.explode(its_lanes))
         joined = joined.join(laned.hint("merge"), [key, _LANE])
     return joined.drop(_LANE)
 

@@ -10,11 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.functions.literals import literal_rows
+from creditloom.operators import skew
 from creditloom.operators.components import connected_components
 from creditloom.operators.quantiles import decile_edges, medians, value_counts
 from creditloom.operators.ranking import roc_auc
 from creditloom.operators.running import with_preceding
-from creditloom.operators.skew import fan_out_join, lookup_join, measure_lanes, product_join
+from creditloom.operators.skew import (
+    HOT_KEY_ROWS_SETTING,
+    fan_out_join,
+    lookup_join,
+    measure_lanes,
+    product_join,
+)
 from creditloom.operators.spelling import with_slip_patterns
 from tests.support import assert_same_rows, pairwise_auc
 
@@ -77,6 +84,31 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, few):
     assert max(sizes) < 1_200_000
 
 
+def rows_per_task(rows) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_large_product_of_small_parts_is_made_by_many_tasks(spark):
+    part = spark.range(1500).select(F.sign(F.col("id") + 1).cast("bigint").alias("key"))
+    sizes = rows_per_task(product_join(spark.range(3).toDF("key"), "key", [part, part]))
+    assert sum(sizes) == 1500 * 1500 and max(sizes) < 600_000
+
+
+def test_fan_out_lanes_follow_rows_times_matches(spark, as_on_a_cluster):
+    spark.conf.set(HOT_KEY_ROWS_SETTING, "1000")
+    side = spark.range(5000).select(F.greatest(F.col("id") - 299, F.lit(0)).alias("key"), "id")
+    sizes = rows_per_task(fan_out_join(side, side.toDF("key", "match"), ["key"]))
+    assert sum(sizes) == 300 * 300 + 4700 and max(sizes) < 25_000
+
+
+def test_the_same_keys_are_measured_once(spark, as_on_a_cluster, monkeypatch):
+    passes = []
+    monkeypatch.setattr(skew, "for_sketching", lambda rows: passes.append(rows) or rows)
+    for _ in range(2):
+        assert measure_lanes(spark.range(77).selectExpr("id % 3 AS key"), ["key"]) is not None
+    assert len(passes) == 1
+
+
 @pytest.mark.parametrize("groups", [["key"], []])
 def test_running_totals(spark, either_way, groups):
     chance = random.Random(3)
