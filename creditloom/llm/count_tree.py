@@ -41,7 +41,7 @@ class CountTree:
         threshold: Fraction,
         is_wanted: Callable[[np.ndarray, np.ndarray], np.ndarray],
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(query, point, bound)`` for the wanted pairs in one tile that may reach the threshold."""
+        """``(query, point, bound)`` for wanted pairs in one tile that may reach the threshold."""
         tiles, sizes = _places(counts, tiles).T
         queries = np.arange(len(counts) if len(self._points) else 0)
         boxes = np.zeros_like(queries)

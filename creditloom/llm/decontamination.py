@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm import tables
+from creditloom.operators.skew import broadcast_if_small
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -92,8 +93,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float)
     texts = docs.select(tables.document_key().alias("document"), "text")
     candidates = tables.settle(_candidates(texts, items, partitions, widths))
 
-    suspects = tables.broadcast_if_small(candidates.select("document"))
-    item_shingles = tables.broadcast_if_small(
+    suspects = broadcast_if_small(candidates.select("document"))
+    item_shingles = broadcast_if_small(
         items.select(F.explode("shingles").alias("shingle")).distinct(),
         sum(partition.n_shingles for partition in partitions),
     )
@@ -159,14 +160,14 @@ def _candidates(
         ceiling = F.greatest(ceiling, F.when(fits, partition.highest_hash))
     n_hashes = sum(partition.n_hashes for partition in partitions)
     index = items.select("item", "hits_needed", F.explode("sketch").alias("shingle"))
-    indexed = tables.broadcast_if_small(index.select("shingle").distinct(), n_hashes)
+    indexed = broadcast_if_small(index.select("shingle").distinct(), n_hashes)
     return (
         _shingles(texts, widths, F.xxhash64)
         .where(F.col("shingle") <= ceiling)
         .join(indexed, "shingle", "left_semi")
         .select("document", "shingle")
         .distinct()
-        .join(tables.broadcast_if_small(index, n_hashes), "shingle")
+        .join(broadcast_if_small(index, n_hashes), "shingle")
         .groupBy("document", "item", "hits_needed")
         .agg(F.count("*").alias("hits"))
         .where(F.col("hits") >= F.col("hits_needed"))

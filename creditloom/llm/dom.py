@@ -74,7 +74,7 @@ class Page:
 
 
 def parse(markup: str) -> Page:
-    """Read any string. Inline tags vanish, a line break ends a block, and end tags may be absent."""
+    """Read any string. Inline tags vanish, ``<br>`` ends a block, and end tags are optional."""
     page, pieces, n_open = Page(), [], Counter()
     stack, hidden_inline = page.elements[:1], []
 

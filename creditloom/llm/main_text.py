@@ -7,8 +7,6 @@ Entropy cannot tell an article from adverts or comments that differ on every pag
 site of one page. So what the markup itself declares as furniture has no importance from the start.
 """
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

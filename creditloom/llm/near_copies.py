@@ -29,7 +29,7 @@ from creditloom.llm.arrays import ranges, rebatched, run_edges
 from creditloom.llm.count_tree import CountTree
 from creditloom.llm.shingles import shingle_keys, shingle_set
 from creditloom.operators.components import connected_components
-from creditloom.operators.skew import lookup_join
+from creditloom.operators.skew import broadcast_if_small, lookup_join
 
 # These settings decide where and when a pair is found, never whether.
 _COMMON_SHINGLES = 500_000
@@ -76,7 +76,7 @@ class JaccardJoin:
         self._rows = tables.settle(
             lookup_join(rows, firsts, ["digest"]).select("row", "document", "n_shingles", node)
         )
-        copies = tables.broadcast_if_small(self._rows.where("row != node").select("row"))
+        copies = broadcast_if_small(self._rows.where("row != node").select("row"))
         self._nodes = sets.join(copies, "row", "left_anti").withColumnRenamed("row", "node")
         self._members = tables.settle(_shared_cells(self._nodes))
 
@@ -183,7 +183,7 @@ class JaccardJoin:
         ends = ends.join(self._rows.select(F.col("row").alias("node"), "document"), "node")
         texts = [F.first(F.when(F.col("node") == F.col(end), F.col("text")), True) for end in "ab"]
         return tables.settle(
-            self._texts.join(tables.broadcast_if_small(ends, 2 * pairs.count()), "document")
+            self._texts.join(broadcast_if_small(ends, 2 * pairs.count()), "document")
             .groupBy("a", "b")
             .agg(
                 F.min("document").doc_id.alias("doc_id"),
@@ -281,7 +281,7 @@ def _shared_cells(nodes: DataFrame) -> DataFrame:
         .agg(F.min("cell").alias("cell"))
         .select("cell", "n_members")
     )
-    return members.join(tables.broadcast_if_small(cells), "cell")
+    return members.join(broadcast_if_small(cells), "cell")
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def fit_quality_model(
 
 
 def quality_score(model: Forest) -> Column:
-    """From 0 to 1, the chance that a row's text is good. Equal texts score alike, empty ones too."""
+    """The chance that a row's text is good. Equal texts score alike, empty ones too."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from creditloom.functions.literals import literal_rows
 from creditloom.llm import tables
 from creditloom.llm.transport import min_cost_flow
+from creditloom.operators.skew import broadcast_if_small
 from creditloom.sources import files
 
 # A block may be cut if it is larger than this share of the mean capacity.
@@ -119,8 +120,8 @@ class ShardSet:
         cuts = self._nearest_cuts(ends, _LARGEST_WHOLE_BLOCK * float(np.mean(capacities)))
         transfers = []
         for source, target, *both in stretches:
-            (first_slot, first_byte), (stop_slot, stop_byte) = (cuts[source, end] for end in both)
-            transfers.append(Transfer(source, target, first_slot, stop_slot, stop_byte - first_byte))
+            (first_slot, first), (stop_slot, stop) = (cuts[source, end] for end in both)
+            transfers.append(Transfer(source, target, first_slot, stop_slot, stop - first))
         return [transfer for transfer in transfers if transfer.n_bytes]
 
     def reshard(self, capacities: Sequence[int], costs: np.ndarray | None = None) -> "ShardSet":
@@ -175,7 +176,7 @@ class ShardSet:
         return {(shard, 0): (0, 0) for shard in bytes_by_shard} | found
 
     def _blocks_of(self, chosen: Sequence[ShardFile]) -> DataFrame:
-        """Each block's shard, first slot and byte, and its bytes per row and in all. Reads no text."""
+        """Each block's shard, first slot and byte, row size and total size. Reads no text."""
         so_far = F.sum("n_bytes").over(Window.partitionBy("shard", "name").orderBy("slot"))
         # This is the same for the parts of a block that runs on into the next file.
         alignment = F.col("start") - F.col("slot") * F.col("size")
@@ -205,7 +206,7 @@ class ShardSet:
         return rows.join(firsts, ["shard", "name"]).withColumn("slot", slot)
 
     def _small_table(self, rows: Sequence[tuple], schema: str) -> DataFrame:
-        return tables.broadcast_if_small(literal_rows(self.spark, rows, schema), len(rows))
+        return broadcast_if_small(literal_rows(self.spark, rows, schema), len(rows))
 
 
 def _scan(spark: SparkSession, root: str, schema: StructType, paths: list[str]) -> DataFrame:
@@ -220,8 +221,9 @@ def _scan(spark: SparkSession, root: str, schema: StructType, paths: list[str])
 def _append_files(listed: list[ShardFile], rows: DataFrame, root: str) -> list[ShardFile]:
     """Write rows to a new folder, and list its files after those that each shard already has."""
     folder = f"write={uuid.uuid4().hex}-files"
+    ordered = rows.sortWithinPartitions(*_ROW_ORDER)
     with tables.frugally(rows.sparkSession):
-        rows.sortWithinPartitions(*_ROW_ORDER).write.parquet(f"{root}/{folder}", partitionBy="shard")
+        ordered.write.parquet(f"{root}/{folder}", partitionBy="shard")
     written = _scan(rows.sparkSession, root, rows.schema, [f"{root}/{folder}"])
     totals = written.groupBy("shard", "name").agg(F.count("*"), F.sum("size"))
     ends = {f.shard: (f.first_slot + f.n_rows, f.first_byte + f.n_bytes) for f in listed}

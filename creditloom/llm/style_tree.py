@@ -37,7 +37,7 @@ class Place:
     blocks: list[str] = field(default_factory=list)
 
     def features(self) -> dict[int, int]:
-        """Hashes of its style or of its blocks, with their characters. Dates and counts are alike."""
+        """Hashes of its style or of its blocks, with their sizes. All numbers count as alike."""
         if not self.blocks:
             return {_hash(" ".join(self.children).encode()): self.n_chars}
         features = Counter()

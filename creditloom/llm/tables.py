@@ -7,12 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.operators.skew import broadcast_if_small
 from creditloom.sources.scratch import materialize
 
-# The session setting for how many narrow rows may be broadcast, and its default.
-BROADCAST_ROWS_SETTING = "spark.creditloom.broadcastRows"
-_BROADCAST_ROWS = 500_000
-
 _FRUGAL_SETTINGS = {
     # Free a query's shuffle files when it ends, not at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -60,15 +57,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Mark narrow rows for broadcast if they are few; otherwise their join shuffles as usual.
-
-    They are counted unless ``n_rows`` gives an upper bound.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
-    return F.broadcast(rows) if (rows.count() if n_rows is None else n_rows) <= limit else rows
-
-
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose ``document_key`` is not in the one column of ``keys``."""
     name = unused_name(docs, "unwanted")

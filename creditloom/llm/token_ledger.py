@@ -17,6 +17,7 @@ from creditloom.llm import tables
 from creditloom.llm.arrays import list_array, rebatched
 from creditloom.llm.tokenizing import BATCH_BYTES, TextEncoder
 from creditloom.operators.shaping import stack
+from creditloom.operators.skew import broadcast_if_small
 from creditloom.sources.scratch import briefly_materialized
 from creditloom.sources.store import StoredTable
 
@@ -72,7 +73,7 @@ class TokenLedger:
         return is_new
 
     def totals(self) -> DataFrame:
-        """``(source, lang, tokenizer, n_documents, n_tokens, n_bytes)`` for groups with documents."""
+        """``(source, lang, tokenizer, n_documents, n_tokens, n_bytes)`` per non-empty group."""
         return self._totals.read()
 
     def document_counts(self) -> DataFrame:
@@ -87,7 +88,7 @@ class TokenLedger:
         # The range lets the scan skip older batches where ids only grow.
         earlier = self._journal.read().where(F.col("doc_id").between(lowest, highest))
         applies = F.expr("doc_id = id AND coalesce(tokenizer = counter, true)")
-        outdated = earlier.join(tables.broadcast_if_small(touched, n_touched), applies, "left_semi")
+        outdated = earlier.join(broadcast_if_small(touched, n_touched), applies, "left_semi")
         standing = _net(outdated, ["doc_id", *_KEYS])
         return [standing.withColumns({measure: -F.col(measure) for measure in _MEASURES})]
 
@@ -128,7 +129,8 @@ def _count(docs: DataFrame, encoders: list[TextEncoder]) -> DataFrame:
     return (
         counted.groupBy("doc_id", F.when(has_no_id, version))
         .agg(F.max(version).alias("version"), F.count("*").alias("n_rows"))
-        .select("doc_id", "n_rows", "version.*", F.posexplode("version.counts").alias("by", "count"))
+        .select("doc_id", "n_rows", "version.*")
+        .select("*", F.posexplode("counts").alias("by", "count"))
         .select(
             "doc_id",
             "source",

@@ -40,7 +40,7 @@ def min_cost_flow(
 def _shortest_path(
     flow: np.ndarray, supply: np.ndarray, room: np.ndarray, costs: np.ndarray
 ) -> list[tuple[int, int]]:
-    """Bellman-Ford from all sources with supply. Edges run from the end, used and undone in turn."""
+    """Bellman-Ford from all supplies. Edges are listed from the end, used and undone in turn."""
     to_source, to_target = np.where(supply > 0, 0, np.inf), np.full(len(room), np.inf)
     before_source, before_target = np.full(len(supply), -1), np.full(len(room), -1)
     while True:

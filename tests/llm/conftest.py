@@ -1,6 +1,6 @@
 import pytest
 
-from creditloom.llm.tables import BROADCAST_ROWS_SETTING
+from creditloom.operators.skew import BROADCAST_ROWS_SETTING
 
 
 @pytest.fixture

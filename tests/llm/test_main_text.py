@@ -34,7 +34,7 @@ def unlabelled_page(seed: int, paragraphs: list[str]) -> str:
     return (
         "<div><ul><li>Home<li>Contact us</ul></div><div><div><p>"
         + "<p>".join(paragraphs)
-        + f"</div><div><div>We have written about these things since 1990.</div><div>{'xyz'[seed % 3]}"
+        + f"</div><div><div>We have written on all this since 1990.</div><div>{'xyz'[seed % 3]}"
         + f"{chr(97 + seed)}</div></div></div><div>Page {seed}. All rights reserved.</div>"
     )
 

@@ -31,7 +31,8 @@ def test_the_flow_is_as_cheap_as_any_assignment(seed):
     supplies, capacities = draw.integers(1, 3, 3), draw.integers(2, 4, 3)
     costs = draw.integers(0, 9, (3, 3))
     flow = min_cost_flow(supplies, capacities, costs)
-    assert (flow >= 0).all() and (flow.sum(1) == supplies).all() and (flow.sum(0) <= capacities).all()
+    assert (flow >= 0).all() and (flow.sum(1) == supplies).all()
+    assert (flow.sum(0) <= capacities).all()
     units = np.repeat(range(3), supplies)
     choices = map(list, product(range(3), repeat=len(units)))
     fitting = [to for to in choices if (np.bincount(to, minlength=3) <= capacities).all()]
