@@ -13,6 +13,11 @@ def folded(text: Column | str) -> Column:
     return F.upper(F.rtrim(text))
 
 
+def quoted(name: str) -> str:
+    """A column or path name as one identifier, whatever dots or other characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 

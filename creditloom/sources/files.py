@@ -37,6 +37,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _, destination = _open(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(f"{target} already exists")
+    file_system.mkdirs(destination.getParent())
     if not file_system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
 

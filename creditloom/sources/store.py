@@ -4,15 +4,19 @@ import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom.functions.text import quoted
 from creditloom.operators.skew import lookup_join
 from creditloom.sources import files
 
 _WRITE = "write_id"
 _REMOVED = "_removed"
+_STAGED = "_staged"
+_RETIRED = "_retired"
 _UPSERTS_BETWEEN_COMPACTIONS = 16
 _APPENDS_BETWEEN_MERGES = 256
 
@@ -20,10 +24,11 @@ _APPENDS_BETWEEN_MERGES = 256
 class StoredTable:
     """A folder of Parquet writes, and a numbered JSON commit that lists the current ones.
 
-    Every change goes to a new subfolder and counts only once its commit exists. A stopped job
-    therefore leaves the earlier content readable, and nothing is ever overwritten or deleted.
-    A commit also carries ``facts``, a few JSON values that describe the content. An instance sees
-    the table as it was when opened, plus its own changes.
+    A change is written to ``_staged`` and counts only once its commit exists. Then the writes that
+    it replaces move to ``_retired``, and it moves into view. Parquet readers skip both folders, so
+    they never see a row twice. A stopped job leaves the earlier content readable, and nothing is
+    ever overwritten or deleted. A commit also carries ``facts``, a few JSON values that describe
+    the content. An instance knows the table as it was when opened, plus its own changes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -32,6 +37,7 @@ class StoredTable:
         newest = files.last_match(spark, f"{path}/_commits/*.json")
         empty = {"number": 0, "folders": [], "key": [], "facts": {}}
         self._state = files.read_json(spark, newest) if newest else empty
+        self._finish_moves()
 
     @property
     def exists(self) -> bool:
@@ -43,18 +49,20 @@ class StoredTable:
 
     @property
     def folders(self) -> list[str]:
-        """The folders that hold the current content. Any others may be archived or expired."""
+        """The folders that hold the current content."""
         return [f"{self.path}/{folder}" for folder in self._state["folders"]]
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``narrow`` may drop whole keys before their upserts are resolved."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        rows = self._scan(self.folders)
+        rows = narrow(self._scan(self.folders))
         if key := self._state["key"]:
-            newest = self._scan(self.folders[1:]).groupBy(key).agg(F.max(_WRITE).alias("_newest"))
+            changes = narrow(self._scan(self.folders[1:]))
+            newest = changes.groupBy(key).agg(F.max(_WRITE).alias("_newest"))
             is_current = F.col("_newest").isNull() | (F.col("_newest") == F.col(_WRITE))
             rows = lookup_join(rows, newest, key).where(is_current & F.col(_REMOVED).isNull())
-        return rows.select(self._schema().names)
+        return rows.select(*map(quoted, self._schema().names))
 
     def replace(self, rows: DataFrame, **facts) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
@@ -80,18 +88,19 @@ class StoredTable:
     ) -> None:
         """Replace all stored rows of each non-null key in ``rows``, and drop the ``removed`` keys.
 
-        Only the change is written. Readers resolve it, and now and then the table is compacted.
+        Only the change is written. ``read`` resolves it, and now and then the table is compacted.
         """
         if not self.exists:
             self.replace(rows, **facts)
             return
-        if len(self.folders) > _UPSERTS_BETWEEN_COMPACTIONS:
-            self.replace(self.read(), **self.facts)
         change = rows
         if removed is not None:
             tombstones = removed.select(*key, F.lit(True).alias(_REMOVED))
             change = rows.unionByName(tombstones, allowMissingColumns=True)
-        self._commit(rows.schema, [*self._state["folders"], self._write(change)], facts, key)
+        written = self._write(change)
+        if len(self.folders) > _UPSERTS_BETWEEN_COMPACTIONS:
+            self.replace(self.read(), **self.facts)
+        self._commit(rows.schema, [*self._state["folders"], written], facts, key)
 
     def stale_partitions(self, stamps: dict[date, str]) -> list[date]:
         """The dates that are not stored yet, or were stored under another stamp."""
@@ -101,11 +110,12 @@ class StoredTable:
         """Store one folder per date in ``stamps``, and leave all other dates as they are."""
         write_id = self._next_write_id()
         tagged = rows.withColumn(_WRITE, F.lit(write_id))
-        tagged.write.mode("append").partitionBy(column, _WRITE).parquet(self.path)
+        staged = f"{self.path}/{_STAGED}"
+        tagged.write.mode("append").partitionBy(column, _WRITE).parquet(staged)
         parents = [f"{column}={day}" for day in stamps]
         kept = [folder for folder in self._state["folders"] if folder.split("/")[0] not in parents]
         fresh = [f"{parent}/{_WRITE}={write_id}" for parent in parents]
-        written = [folder for folder in fresh if files.exists(self.spark, f"{self.path}/{folder}")]
+        written = [folder for folder in fresh if files.exists(self.spark, f"{staged}/{folder}")]
         facts = self.facts | {str(day): stamp for day, stamp in stamps.items()}
         self._commit(rows.schema, kept + written, facts)
 
@@ -113,7 +123,10 @@ class StoredTable:
         return StructType.fromJson(self._state["schema"])
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        schema = self._schema().add(_WRITE, "string").add(_REMOVED, "boolean")
+        schema = self._schema()
+        if {_WRITE, _REMOVED} & set(map(str.lower, schema.names)):
+            return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        schema = schema.add(_WRITE, "string").add(_REMOVED, "boolean")
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _next_write_id(self) -> str:
@@ -121,19 +134,39 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"{_WRITE}={self._next_write_id()}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.parquet(f"{self.path}/{_STAGED}/{folder}")
         return folder
 
     def _commit(
         self, schema: StructType, folders: list[str], facts: dict, key: Sequence[str] = ()
     ) -> None:
-        number = self._state["number"] + 1
+        number, before = self._state["number"] + 1, set(self._state["folders"])
+        moves = [(folder, f"{_RETIRED}/{folder}") for folder in sorted(before - set(folders))]
+        moves += [(f"{_STAGED}/{folder}", folder) for folder in folders if folder not in before]
         state = {
             "number": number,
             "folders": folders,
+            "moves": moves,
             "key": list(key),
             "facts": facts,
             "schema": schema.jsonValue(),
         }
         files.create_json(self.spark, f"{self.path}/_commits/{number:08d}.json", state)
         self._state = state
+        self._finish_moves()
+
+    def _finish_moves(self) -> None:
+        """Make the moves that the newest commit lists. After a stop, the next to open it does."""
+        pending = []
+        for move in reversed(self._state.get("moves", [])):
+            source, target = (f"{self.path}/{folder}" for folder in move)
+            if not files.exists(self.spark, source):
+                break
+            pending.append((source, target))
+        for source, target in reversed(pending):
+            try:
+                files.move(self.spark, source, target)
+            except (OSError, Py4JJavaError):
+                # Someone who opened the table at this moment may have been quicker.
+                if files.exists(self.spark, source):
+                    raise

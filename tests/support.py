@@ -69,6 +69,11 @@ def stored(spark: SparkSession, folder: Path, name: str) -> StoredTable:
     return StoredTable(spark, str(folder / name))
 
 
+def plain_read(folder: Path, column: str) -> list:
+    """A column's sorted values, as a Parquet reader finds them that knows nothing of commits."""
+    return sorted(pq.read_table(folder, columns=[column])[column].to_pylist())
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:

@@ -11,13 +11,14 @@ import pytest
 from creditloom.functions.literals import literal_rows
 from creditloom.model.release import ReleaseError
 from creditloom.plans.monitoring.releases import release_swap_sets
-from creditloom.sources import store
+from creditloom.sources import files, store
 from creditloom.sources.registry import choose_release, save_release
 from creditloom.sources.scratch import briefly_materialized, scratch_folder
 from creditloom.sources.warehouse import SchemaError, input_stamp, read_table
 from tests.support import (
     Stopped,
     assert_same_rows,
+    plain_read,
     sample_dir,
     sample_rows,
     stored,
@@ -89,6 +90,20 @@ def test_a_stopped_write_leaves_the_old_content(spark, tmp_path, pairs, stop_bef
     assert_same_rows(table.replace(pairs((1, "new"))), [(1, "new")])
 
 
+def test_a_stop_after_the_commit_is_made_good_on_opening(spark, tmp_path, pairs, monkeypatch):
+    def move_until_publishing(spark, source, target, move=files.move):
+        if "_staged" in source:
+            raise Stopped
+        move(spark, source, target)
+
+    stored(spark, tmp_path, "t").replace(pairs((1, "old")))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move", move_until_publishing)
+        stored(spark, tmp_path, "t").replace(pairs((1, "new")))
+    assert_same_rows(stored(spark, tmp_path, "t").read(), [(1, "new")])
+    assert plain_read(tmp_path / "t", "value") == ["new"]
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path, pairs):
     first, second = stored(spark, tmp_path, "t"), stored(spark, tmp_path, "t")
     first.append(pairs((1, "first")))
