@@ -1,25 +1,34 @@
-"""Training a release with Spark ML's gradient-boosted trees."""
+"""Training a release with Spark ML's gradient-boosted trees.
+
+Spark ML takes its candidate splits from a sample of each partition, which would make the model
+depend on the number of tasks. So it is given bin numbers instead of values. The bins come from
+exact ranks, and are so few and so large that every sample holds them all.
+"""
 
 import math
-import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.model.features import FEATURES
 from creditloom.model.fitting import fit_preparation
+from creditloom.model.preparation import Preparation
 from creditloom.model.release import Release
 from creditloom.model.trees import BoostedTrees
-from creditloom.sources.scratch import enable_checkpoints
+from creditloom.operators.quantiles import bin_edges, value_counts
+from creditloom.sources.scratch import enable_checkpoints, scratch_folder
 
+_BINS = 32
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_TASKS_FOR_SMALL_SETS = 16
 _LARGEST_VALUE = 1e300
-_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<bound>\S+)\)|Predict: (?P<value>\S+)")
 
 
 class OneClassError(ValueError):
@@ -37,6 +46,29 @@ class TreeSettings:
     seed: int = 7
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Prepared, binned and cached rows, on which any number of settings can be tried."""
+
+    preparation: Preparation
+    edges: dict[str, list[float]]
+    default_rate: float
+    examples: DataFrame
+
+    def train(self, settings: TreeSettings) -> Release:
+        fitted = GBTClassifier(
+            weightCol="weight",
+            maxBins=_BINS,
+            maxIter=settings.n_trees,
+            maxDepth=settings.max_depth,
+            stepSize=settings.learning_rate,
+            minWeightFractionPerNode=settings.min_leaf_share,
+            seed=settings.seed,
+        ).fit(self.examples)
+        spark = self.examples.sparkSession
+        return Release(self.preparation, export_trees(spark, fitted, self.edges, self.default_rate))
+
+
 def count_outcomes(rows: DataFrame, label: str) -> tuple[int, float]:
     """The number of rows and their default rate. Raises unless both outcomes occur."""
     total, default_rate = rows.agg(F.count("*"), F.avg(label)).first()
@@ -45,84 +77,97 @@ def count_outcomes(rows: DataFrame, label: str) -> tuple[int, float]:
     return total, default_rate
 
 
-def train_release(
-    rows: DataFrame,
-    row_id: str,
-    label: str = "is_fpd",
-    settings: TreeSettings = TreeSettings(),
-    features: Sequence[str] = FEATURES,
-) -> Release:
-    """Learn the preparation and the trees from these rows alone.
+@contextmanager
+def training_set(
+    rows: DataFrame, row_id: str, label: str = "is_fpd", features: Sequence[str] = FEATURES
+) -> Iterator[TrainingSet]:
+    """Learn the preparation and the bins from these rows alone, for the ``with`` block.
 
     ``label`` is 0, 1 or a chance in between, which counts as both outcomes with matching weights.
-    Rows are laid out by their unique ``row_id``, so the model does not depend on their order.
+    Rows are laid out by their number and their unique ``row_id``, whatever the cluster.
     """
-    spark = rows.sparkSession
-    enable_checkpoints(spark)
+    enable_checkpoints(rows.sparkSession)
     total, default_rate = count_outcomes(rows, label)
     preparation = fit_preparation(rows, F.col(label), total, features)
-
-    busy_tasks = min(spark.sparkContext.defaultParallelism, total // _MIN_ROWS_PER_TASK)
-    tasks = max(busy_tasks, math.ceil(total / _MAX_ROWS_PER_TASK))
-    prepared = preparation.apply(rows).select(row_id, label, *features)
-    prepared = prepared.repartition(tasks, row_id).sortWithinPartitions(row_id)
-    examples = _weighted_examples(prepared, label, features, default_rate).persist()
+    finite = [
+        f"greatest(least(nvl({name}, {default_rate}D), {_LARGEST_VALUE}), -{_LARGEST_VALUE}) {name}"
+        for name in features
+    ]
+    prepared = preparation.apply(rows).selectExpr(row_id, label, *finite)
+    values = prepared.unpivot([], list(features), "feature", "value")
+    edges = bin_edges(value_counts(values, "feature", "value"), "feature", "value", total, _BINS)
+    edges = {name: edges[name] for name in features}
+
+    tasks = max(
+        min(_TASKS_FOR_SMALL_SETS, total // _MIN_ROWS_PER_TASK),
+        math.ceil(total / _MAX_ROWS_PER_TASK),
+    )
+    chance = F.col(label).cast("double")
+    examples = (
+        prepared.repartition(tasks, row_id)
+        .sortWithinPartitions(row_id)
+        .select(
+            array_to_vector(F.array(*map(_bin_number, edges, edges.values()))).alias("features"),
+            F.posexplode(F.array(1 - chance, chance)).alias("label", "weight"),
+        )
+        .where(F.col("weight") > 0)
+        .persist()
+    )
     try:
-        fitted = GBTClassifier(
-            weightCol="weight",
-            maxIter=settings.n_trees,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
-            minWeightFractionPerNode=settings.min_leaf_share,
-            seed=settings.seed,
-        ).fit(examples)
+        yield TrainingSet(preparation, edges, default_rate, examples)
     finally:
         examples.unpersist()
-    return Release(preparation, export_trees(fitted, features, default_rate))
 
 
-def _weighted_examples(
-    prepared: DataFrame, label: str, features: Sequence[str], null_value: float
-) -> DataFrame:
-    """``(features, label, weight)`` for Spark ML, which accepts neither nulls nor infinities."""
-    finite = [
-        F.expr(f"greatest(least(nvl({name}, {null_value}D), {_LARGEST_VALUE}), -{_LARGEST_VALUE})")
-        for name in features
-    ]
-    chance = F.col(label).cast("double")
-    return prepared.select(
-        array_to_vector(F.array(*finite)).alias("features"),
-        F.posexplode(F.array(1 - chance, chance)).alias("label", "weight"),
-    ).where(F.col("weight") > 0)
+def train_release(
+    rows: DataFrame,
+    row_id: str,
+    label: str = "is_fpd",
+    settings: TreeSettings = TreeSettings(),
+    features: Sequence[str] = FEATURES,
+) -> Release:
+    """Learn the preparation and one set of trees; see ``training_set``."""
+    with training_set(rows, row_id, label, features) as prepared:
+        return prepared.train(settings)
+
+
+def _bin_number(feature: str, edges: Sequence[float]) -> Column:
+    listed = ", ".join(f"{edge}D" for edge in edges)
+    return F.expr(f"double(size(filter(array({listed}), edge -> edge <= {feature})))")
 
 
 def export_trees(
-    fitted: GBTClassificationModel, features: Sequence[str], null_value: float
+    spark: SparkSession,
+    fitted: GBTClassificationModel,
+    edges: Mapping[str, Sequence[float]],
+    null_value: float,
 ) -> BoostedTrees:
-    """Restate a Spark ML model in the registry's form, so that one scorer serves all releases.
+    """Restate a Spark ML model of bin numbers in the registry's form, which one scorer serves.
 
-    A null goes where ``null_value`` would go. With the overall default rate as that value, a
+    ``edges`` has, in the model's order of features, the value at which each later bin begins. A
+    null goes where ``null_value`` would go. With the overall default rate as that value, a
     category without a code counts as an average one.
     """
+    features, weights = list(edges), fitted.treeWeights
 
-    def add_subtree(listing: Iterator[re.Match], nodes: list[dict], weight: float) -> int:
-        entry, node = next(listing), {"node": len(nodes)}
-        nodes.append(node)
-        if entry["value"]:
+    def restated(node: Row, weight: float) -> dict:
+        if node.leftChild < 0:
             # Spark ML's trees add up to half the log-odds.
-            node["leaf"] = 2 * weight * float(entry["value"])
-        else:
-            node["feature"] = features[int(entry["feature"])]
-            # Spark ML tests "at most", the registry "strictly below".
-            node["threshold"] = math.nextafter(float(entry["bound"]), math.inf)
-            node["yes"] = add_subtree(listing, nodes, weight)
-            node["no"] = add_subtree(listing, nodes, weight)
-            node["missing"] = node["yes" if null_value < node["threshold"] else "no"]
-        return node["node"]
-
-    listing = _NODE.finditer(fitted.toDebugString)
-    trees = []
-    for weight in fitted.treeWeights:
-        trees.append([])
-        add_subtree(listing, trees[-1], weight)
-    return BoostedTrees(0.0, trees)
+            return {"node": node.id, "leaf": 2 * weight * node.prediction}
+        feature = features[node.split.featureIndex]
+        threshold = edges[feature][math.floor(node.split.leftCategoriesOrThreshold[0])]
+        return {
+            "node": node.id,
+            "feature": feature,
+            "threshold": threshold,
+            "yes": node.leftChild,
+            "no": node.rightChild,
+            "missing": node.leftChild if null_value < threshold else node.rightChild,
+        }
+
+    folder = f"{scratch_folder(spark)}/model"
+    fitted.save(folder)
+    trees = defaultdict(list)
+    for tree, node in sorted(spark.read.parquet(f"{folder}/data").collect()):
+        trees[tree].append(restated(node, weights[tree]))
+    return BoostedTrees(0.0, list(trees.values()))

@@ -53,8 +53,8 @@ class BoostedTrees:
         """The model as it was after so many boosting steps."""
         return BoostedTrees(self.base_margin, self.trees[:n_trees])
 
-    def margin(self, fixed: Mapping[str, float | None] | None = None) -> Column:
-        """The log-odds of default from prepared features; ``fixed`` sets some to a constant."""
+    def margin(self, fixed: Mapping[str, Column | float | None] | None = None) -> Column:
+        """The log-odds of default from prepared features; ``fixed`` gives some another value."""
         if not self.features:
             return F.lit(self.base_margin + math.fsum(leaf.value for leaf in self.leaves))
         inputs = {name: F.lit(value).cast("double") for name, value in (fixed or {}).items()}

@@ -1,5 +1,9 @@
 """Exact quantiles for a few groups, such as features or months, of any size."""
 
+import math
+from itertools import groupby, pairwise
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +30,28 @@ def decile_edges(counts: DataFrame, group: str, value: str) -> DataFrame:
     return _ranked(counts, group, value).groupBy(group).agg(F.array(*edges).alias("edges"))
 
 
+def bin_edges(
+    counts: DataFrame, group: str, value: str, total: int, n_bins: int
+) -> dict[str, list[float]]:
+    """Per group of ``total`` non-null values, where each bin but the first begins.
+
+    There are at most ``n_bins`` bins of about equal size, none under a quarter of its share.
+    """
+    cells = (
+        with_preceding(counts, [group], [value], sums={"smaller": "n"})
+        .groupBy(group, F.expr(f"(2 * smaller + n) * {n_bins} div {2 * total}"))
+        .agg(F.min("smaller"), F.min(value), F.max(value))
+    )
+    edges, smallest = {}, total / n_bins / 4
+    for name, of_group in groupby(sorted(cells.collect()), key=itemgetter(0)):
+        edges[name], binned = [], 0
+        for (*_, below), (*_, smaller, lowest, _) in pairwise(of_group):
+            if min(smaller - binned, total - smaller) >= smallest:
+                edges[name].append(min(math.nextafter(below / 2 + lowest / 2, math.inf), lowest))
+                binned = smaller
+    return edges
+
+
 def _ranked(counts: DataFrame, group: str, value: str) -> DataFrame:
     """Give each non-null value the number of smaller values and the size of its group."""
     counts = counts.where(F.col(value).isNotNull()).select(group, value, "n")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.defaults import QA_END, QA_START
 from creditloom.functions.dates import day_of
+from creditloom.functions.text import folded
 from creditloom.model.boosting import TreeSettings, train_release
 from creditloom.model.features import FEATURES, is_labelled
 from creditloom.model.metrics import beside_stored
@@ -105,6 +106,7 @@ def reject_inference(
     split_date: date = QA_START,
     odds_uplift: float = 1.5,
     seed: int = TreeSettings.seed,
+    declined_only: bool = False,
 ) -> DataFrame:
     """Train on declined applications too, since the model is used on all applicants.
 
@@ -112,7 +114,8 @@ def reject_inference(
     counts as a default and as a non-default, weighted by its ``inferred_default``. That chance is
     the stored release's, with the odds raised by ``odds_uplift`` because declines also rest on
     facts that the features do not show. Later applications are held out; they may lack an outcome
-    merely for being recent.
+    merely for being recent. With ``declined_only``, outcomes are inferred only where
+    ``application_decisions`` records a decline, and the other unlabelled rows are 'unused'.
 
     Returns every application with its ``role`` and the new and stored scores. Writes
     ``releases``, ``augmented_scores``, and ``qa_metrics`` for the held-out rows.
@@ -120,16 +123,25 @@ def reject_inference(
     stored = stored_releases(spark, data_dir).latest()
     output_dir = output_folder(spark, output_dir)
     is_earlier = day_of("received_at") < split_date
-    role = F.when(is_earlier & is_labelled(), "observed").when(is_earlier, "inferred")
+    inputs, is_declined = read_table(spark, data_dir, "model_inputs"), F.lit(True)
+    if declined_only:
+        decisions = read_table(spark, data_dir, "application_decisions")
+        inputs = inputs.join(decisions, "input_id", "left")
+        is_declined = folded("decision") == "DECLINED"
+    role = (
+        F.when(is_earlier & is_labelled(), "observed")
+        .when(is_earlier & is_declined, "inferred")
+        .when(is_earlier, "unused")
+    )
     chance = F.col("stored_prob_default")
     raised = odds_uplift * chance / (odds_uplift * chance + 1 - chance)
     applications = materialize(
-        stored.score(read_table(spark, data_dir, "model_inputs"), prefix="stored_")
+        stored.score(inputs, prefix="stored_")
         .withColumn("role", role.otherwise("held_out"))
         .withColumn("inferred_default", F.when(F.col("role") == "inferred", raised))
     )
     is_held_out = F.col("role") == "held_out"
-    training = applications.where(~is_held_out)
+    training = applications.where(F.col("role").isin("observed", "inferred"))
     training = training.withColumn("outcome", F.coalesce("inferred_default", "is_fpd"))
     trained = train_release(training, "input_id", "outcome", TreeSettings(seed=seed))
     saved = save_release(spark, f"{output_dir}/releases", trained, after=stored.code)

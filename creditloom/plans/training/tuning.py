@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from creditloom.defaults import QA_START
 from creditloom.functions.dates import day_of
 from creditloom.functions.literals import literal_rows
-from creditloom.model.boosting import TreeSettings, train_release
+from creditloom.model.boosting import TrainingSet, TreeSettings, training_set
 from creditloom.model.features import is_labelled
 from creditloom.model.metrics import auc_beside_stored
 from creditloom.model.release import Release
@@ -57,7 +58,9 @@ def tune_boosted_trees(
 ) -> DataFrame:
     """Choose tree depth and number of trees on the applications from ``split_date`` on.
 
-    A smaller ensemble is the beginning of a larger one, so each depth is trained only once.
+    A smaller ensemble is the beginning of a larger one, so each depth is trained only once, and
+    all depths share one preparation and one cached copy of the rows.
+
     Writes each depth's release and validation scores under ``candidates``, where a later run with
     the same input finds them, and saves the best candidate to ``releases``.
     """
@@ -69,21 +72,25 @@ def tune_boosted_trees(
     validation = applications.where(is_labelled() & (day_of("received_at") >= split_date))
     validation = stored.score(validation, prefix="stored_")
 
-    def train(depth: int) -> DataFrame:
-        settings = TreeSettings(max(tree_counts), depth, learning_rate, seed=seed)
-        trained = train_release(training, "input_id", settings=settings)
-        return artifact_rows(spark, stored.code + 1, trained.to_payloads())
+    def candidate_table(depth: int, name: str) -> StoredTable:
+        return StoredTable(spark, f"{output_dir}/candidates/depth_{depth}/{name}")
+
+    def train(prepared: TrainingSet, depth: int) -> None:
+        trained = prepared.train(TreeSettings(max(tree_counts), depth, learning_rate, seed=seed))
+        artifacts = artifact_rows(spark, stored.code + 1, trained.to_payloads())
+        candidate_table(depth, "release").replace(artifacts, stamp=stamp)
 
-    def try_depth(depth: int) -> tuple[Release, DataFrame]:
-        folder = f"{output_dir}/candidates/depth_{depth}"
-        artifacts = StoredTable(spark, f"{folder}/release").build_once(stamp, lambda: train(depth))
-        longest = Releases(artifacts).latest()
-        scores = StoredTable(spark, f"{folder}/scores").build_once(
+    def validate(depth: int) -> tuple[Release, DataFrame]:
+        longest = Releases(candidate_table(depth, "release").read()).latest()
+        scores = candidate_table(depth, "scores").build_once(
             stamp, lambda: _scores_by_tree_count(validation, longest, tree_counts)
         )
         return longest, scores.withColumn("max_depth", F.lit(depth))
 
-    releases, scores = zip(*run_concurrently(spark, try_depth, depths))
+    if due := [d for d in depths if candidate_table(d, "release").facts.get("stamp") != stamp]:
+        with training_set(training, "input_id") as prepared:
+            run_concurrently(spark, partial(train, prepared), due)
+    releases, scores = zip(*run_concurrently(spark, validate, depths))
     figures = {
         (row.max_depth, row.n_trees): (row.n_labelled, row.roc_auc, row.stored_roc_auc)
         for row in auc_beside_stored(stack(*scores), ["max_depth", "n_trees"]).collect()

@@ -4,9 +4,10 @@ Boosting runs one short Spark job per tree level, so the independent models of e
 trained side by side to keep the executors busy.
 """
 
+import json
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.defaults import QA_START
@@ -22,10 +23,23 @@ from creditloom.sources.scratch import output_folder
 from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import input_stamp, read_table
 
+_SLOTS = 4096
 
-def fold_of(n_folds: int) -> Column:
-    """A fold from the features alone, so that repeated applications cannot leak across folds."""
-    return F.pmod(F.xxhash64(*map(known_value, FEATURES)), F.lit(n_folds)).cast("int")
+
+def with_folds(rows: DataFrame, n_folds: int) -> DataFrame:
+    """Add a ``fold`` from the features alone, so that repeated applications cannot leak.
+
+    Rows are hashed into slots. The slots go, largest first, to the fold that is smallest so far,
+    which evens out even large groups of copies.
+    """
+    slot = F.pmod(F.xxhash64(*map(known_value, FEATURES)), F.lit(_SLOTS))
+    folds, sizes = {}, [0] * n_folds
+    counts = rows.groupBy(slot.alias("slot")).count().select("count", "slot")
+    for n_rows, number in sorted(counts.collect(), reverse=True):
+        folds[number] = sizes.index(min(sizes))
+        sizes[folds[number]] += n_rows
+    by_slot = json.dumps([folds.get(number) for number in range(_SLOTS)])
+    return rows.withColumn("fold", F.from_json(F.lit(by_slot), "array<int>")[slot])
 
 
 def cross_validate_model(
@@ -42,7 +56,7 @@ def cross_validate_model(
     stored = choose_release(spark, data_dir)
     output_dir = output_folder(spark, output_dir)
     labelled = read_table(spark, data_dir, "model_inputs").where(is_labelled())
-    labelled = labelled.withColumn("fold", fold_of(n_folds))
+    labelled = with_folds(labelled, n_folds)
 
     def score_fold(fold: int) -> DataFrame:
         in_fold = F.col("fold") == fold

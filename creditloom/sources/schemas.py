@@ -132,6 +132,12 @@ SCHEMAS = {
         "pti": "double",
         "is_fpd": "int",
     },
+    # At most one row per application: whether it was approved, declined or is pending.
+    "application_decisions": {
+        "input_id": "bigint",
+        "decision": "string",
+        "decided_at": "timestamp_ntz",
+    },
     # One row per kind and code: the name of a code, or a JSON artifact of a release.
     "registry": {
         "kind": "string",

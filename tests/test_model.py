@@ -127,7 +127,8 @@ def test_decline_reasons_explain_exactly_the_predicted_defaults(spark, tmp_path,
 def test_exported_trees_give_the_chances_of_spark_ml(spark):
     chance = random.Random(4)
     rows = [[float(chance.randrange(0, 8, 2)) for _ in NAMES] for _ in range(300)]
-    vector = array_to_vector(F.array(*NAMES))
+    edges = dict.fromkeys(NAMES, [1.0, 3.0, 5.0])
+    vector = array_to_vector(F.array(*(F.floor((F.col(name) + 1) / 2) for name in NAMES)))
     training = literal_rows(spark, rows, SCHEMA).withColumns(
         {"features": vector, "label": F.expr("cast(a + b * c > 9 + d as int)")}
     )
@@ -136,7 +137,7 @@ def test_exported_trees_give_the_chances_of_spark_ml(spark):
     probes = training.withColumns({"a": F.col("a") + 1, "c": F.col("c") - 1})
     both = fitted.transform(probes.withColumn("features", vector)).select(
         vector_to_array("probability")[1],
-        chance_of_default(export_trees(fitted, NAMES, 0).margin()),
+        chance_of_default(export_trees(spark, fitted, edges, 0).margin()),
     )
     for theirs, ours in both.collect():
         assert ours == pytest.approx(theirs, abs=1e-12)

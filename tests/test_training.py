@@ -1,13 +1,15 @@
 """Trained models against held-out rows, and against leaks from those rows."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date, datetime
 
 import numpy as np
 import pytest
 
-from creditloom.model.boosting import OneClassError
-from creditloom.model.features import FEATURES
+from creditloom.model import boosting
+from creditloom.model.boosting import OneClassError, TreeSettings, train_release
+from creditloom.model.features import FEATURES, is_labelled
 from creditloom.plans.scoring.applications import score_batch
 from creditloom.plans.training import artifacts
 from creditloom.plans.training.default_model import (
@@ -17,9 +19,10 @@ from creditloom.plans.training.default_model import (
 )
 from creditloom.plans.training.scorecard import logistic_baseline
 from creditloom.plans.training.tuning import Candidate, tune_boosted_trees
-from creditloom.plans.training.validation import cross_validate_model, monthly_backtest
+from creditloom.plans.training.validation import cross_validate_model, monthly_backtest, with_folds
 from creditloom.plans.training.zero_payment import train_zero_payment_model
 from creditloom.sources.registry import Releases, artifact_rows, choose_release
+from creditloom.sources.warehouse import read_table
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -45,6 +48,17 @@ def applications(data_dir):
     return {row["input_id"]: row for row in twin_rows("latest_scores", data_dir)}
 
 
+@pytest.fixture
+def few_trees(monkeypatch):
+    """For tests of what a model may see, which does not depend on its size."""
+    train = boosting.TrainingSet.train
+
+    def train_briefly(prepared, settings):
+        return train(prepared, replace(settings, n_trees=3))
+
+    monkeypatch.setattr(boosting.TrainingSet, "train", train_briefly)
+
+
 def is_later(row: dict) -> bool:
     return row["received_at"] is not None and row["received_at"] >= SPLIT
 
@@ -145,6 +159,69 @@ def test_cross_validation_keeps_copies_in_one_fold(spark, data_dir, applications
     assert_same_rows(recorded, [(n, auc(row for row in rows if row.fold == n)) for n in range(5)])
 
 
+def test_folds_stay_even_when_a_tenth_of_the_rows_are_identical(spark, applications, tmp_path):
+    rows = list(applications.values())[:2000]
+    copies = [rows[0] | {"input_id": -n} for n in range(1, 250)]
+    table = read_table(spark, write_warehouse(tmp_path, model_inputs=rows + copies), "model_inputs")
+    folds = with_folds(table, 5).collect()
+    assert len({row.fold for row in folds if row.input_id < 0}) == 1
+    assert all(0.19 < n / len(folds) < 0.21 for n in Counter(row.fold for row in folds).values())
+
+
+def test_a_label_never_affects_its_own_folds_scores(spark, tmp_path, few_trees):
+    before = cross_validate_model(spark, sample_dir("sf0.001"), n_folds=2).where("fold = 0")
+    own = {row.input_id for row in before.collect()}
+    flipped = [
+        row | {"is_fpd": 1 - row["is_fpd"]} if row["input_id"] in own else row
+        for row in sample_rows("sf0.001", "model_inputs")
+    ]
+    after = cross_validate_model(spark, write_warehouse(tmp_path, model_inputs=flipped), n_folds=2)
+    assert_same_rows(after.where("fold = 0").drop("is_fpd"), before.drop("is_fpd"))
+
+
+@pytest.mark.parametrize("job", [train_from_warehouse, train_zero_payment_model])
+def test_the_returned_loans_labels_change_nothing(spark, tmp_path, few_trees, job):
+    loans = [
+        row | {"is_fpd": 1, "is_zpd": 1} if (row["funding_date"] or SPLIT) >= SPLIT else row
+        for row in sample_rows("sf0.001", "loans")
+    ]
+    folders = sample_dir("sf0.001"), write_warehouse(tmp_path, like="sf0.001", loans=loans)
+    assert_same_rows(*(job(spark, folder).drop("is_fpd", "is_zpd") for folder in folders))
+
+
+def test_the_model_does_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    rows = read_table(spark, sample_dir("sf0.1"), "model_inputs").where(is_labelled())
+    assert rows.count() > 20_000
+    scored = rows
+    for tasks in (2, 5):
+        monkeypatch.setattr(boosting, "_TASKS_FOR_SMALL_SETS", tasks)
+        trained = train_release(rows, "input_id", settings=TreeSettings(n_trees=12))
+        scored = trained.score(scored, prefix=f"on_{tasks}_")
+    assert scored.selectExpr("max(abs(on_2_score - on_5_score))").first()[0] < 1e-6
+
+
+def test_reject_inference_can_follow_the_recorded_decisions(spark, few_trees):
+    declined = {
+        row["input_id"]
+        for row in sample_rows("sf0.001", "application_decisions")
+        if (row["decision"] or "").rstrip().lower() == "declined"
+    }
+    rows = reject_inference(spark, sample_dir("sf0.001"), declined_only=True).collect()
+    unlabelled = [row for row in rows if row.is_fpd is None and row.role != "held_out"]
+    roles = {(row.input_id in declined, row.role) for row in unlabelled}
+    assert (True, "inferred") in roles and roles <= {(True, "inferred"), (False, "unused")}
+
+
+def test_the_full_grid_shares_one_preparation_and_ranks_well(spark, data_dir, monkeypatch):
+    fit, fits = boosting.fit_preparation, []
+    monkeypatch.setattr(boosting, "fit_preparation", lambda *on: fits.append(on) or fit(*on))
+    rows = tune_boosted_trees(spark, data_dir).collect()
+    assert sorted(row[:2] for row in rows) == [(d, n) for d in (2, 3, 5) for n in (50, 100)]
+    (best,) = [row for row in rows if row.is_best]
+    assert best.roc_auc > best.stored_roc_auc - 0.03
+    assert len(fits) == 1
+
+
 def test_tuning_keeps_finished_candidates_and_saves_the_best(
     spark, data_dir, applications, tmp_path, stop_before_commit
 ):
