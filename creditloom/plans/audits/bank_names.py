@@ -13,15 +13,16 @@ from creditloom.operators.spelling import with_slip_patterns
 from creditloom.sources.scratch import materialize
 from creditloom.sources.warehouse import read_table, read_tables
 
-# Shorter names are mostly abbreviations, in which one other letter means another bank.
-_MIN_LETTERS_FOR_SLIP = 6
-
 # Without a routing number, a name passes for a slip only if its neighbour is several times as
 # frequent and it occurs no more often than one particular slip plausibly does.
 _MIN_FREQUENCY_RATIO = 3
 _SLIP_RATE = 0.005
 _SLIPS_BY_CHANCE = 2
 
+# Among initials, one other letter often means another bank, so they need a far larger ratio.
+_MAX_INITIALS = 3
+_MIN_RATIO_FOR_INITIALS = 100
+
 _ACCENTED_LETTERS = "".join(map(chr, range(0xC0, 0x180)))
 _PLAIN_LETTERS = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED_LETTERS)
 
@@ -65,12 +66,14 @@ def _slips(usages: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` from the id of each misspelled name to that of the name it stands for."""
     routed_rows = F.when(F.col("routing_num").isNotNull(), F.struct("n", "routing_num"))
     names = (
-        usages.where(F.length("letters") >= _MIN_LETTERS_FOR_SLIP)
+        usages.where(F.col("letters") != "")
         .groupBy("name_id", "letters", "routing_num")
         .agg(F.sum("n").alias("n"))
         .groupBy("name_id", "letters")
         .agg(F.sum("n").alias("n"), F.max(routed_rows)["routing_num"].alias("routing_num"))
     )
+    ratio = F.when(F.length("letters") <= _MAX_INITIALS, _MIN_RATIO_FOR_INITIALS)
+    names = names.withColumn("min_ratio", ratio.otherwise(_MIN_FREQUENCY_RATIO))
     patterns = with_slip_patterns(names, "letters")
     # A name looks for neighbours with its own usual routing number or, lacking one, among all.
     any_scope = F.lit("any bank")
@@ -82,13 +85,13 @@ def _slips(usages: DataFrame) -> DataFrame:
         .agg(most_frequent)
     )
     n, best_n = F.col("n"), F.col("best.n")
-    is_rare_enough = (n * _MIN_FREQUENCY_RATIO <= best_n) & (
+    is_rare_enough = (n * F.col("min_ratio") <= best_n) & (
         n <= _SLIPS_BY_CHANCE + _SLIP_RATE * best_n
     )
     return (
         patterns.withColumn("scope", own_scope)
         .join(leaders, ["pattern", "scope"])
-        .groupBy("name_id", "n", "routing_num")
+        .groupBy("name_id", "n", "routing_num", "min_ratio")
         .agg(F.max("best").alias("best"))
         .where(F.col("routing_num").isNotNull() | is_rare_enough)
         .select(F.col("name_id").alias("a"), F.col("best.name_id").alias("b"))

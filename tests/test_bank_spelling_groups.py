@@ -23,6 +23,16 @@ def test_slips_join_their_bank_and_similar_banks_stay_apart(spark):
         ("Tovezan FCU", None, 20, "TOVEZAN FCU"),
         ("Crédit Vélorive", "6", 4, "CRÉDIT VÉLORIVE"),
         ("Credit Velorive", None, 3, "CRÉDIT VÉLORIVE"),
+        ("Chase", "7", 200, "CHASE"),
+        ("Chsae", "7", 1, "CHASE"),
+        ("Chse", "7", 1, "CHASE"),
+        ("Chhase", "7", 1, "CHASE"),
+        ("Citi", "8", 40, "CITI"),
+        ("Ctii", None, 1, "CITI"),
+        ("Cito", "9", 1, "CITO"),
+        ("PNC", "10", 30, "PNC"),
+        ("PCN", "10", 1, "PNC"),
+        ("PNB", "11", 1, "PNB"),
         ("ABC", None, 50, "ABC"),
         ("ABD", None, 1, "ABD"),
         ("", None, 2, ""),
