@@ -18,7 +18,7 @@ _DAYS_PER_ROLL = 7
 
 
 def daily_buckets(snapshots: DataFrame) -> DataFrame:
-    """``(loan_id, day, bucket_name)`` of the day's last snapshot; ties go to the last name."""
+    """Each loan's last snapshot of each ``day``; ties go to the last bucket name."""
     rows = snapshots.select("loan_id", "snapshot_at", "bucket_name").dropna()
     rows = rows.withColumn("day", day_of("snapshot_at"))
     # Most loans have one row a day, so only the hot ones are worth a shuffle that shrinks them.
@@ -29,7 +29,7 @@ def daily_buckets(snapshots: DataFrame) -> DataFrame:
         rows = stack(rows.where(~is_hot), shrunk.select("loan_id", "day", "last.*"))
     in_order = Window.partitionBy("loan_id").orderBy("day", "snapshot_at", "bucket_name")
     rows = rows.withColumn("ends_day", ~F.lead("day").over(in_order).eqNullSafe(F.col("day")))
-    return rows.where("ends_day").select("loan_id", "day", "bucket_name")
+    return rows.where("ends_day").select("loan_id", "day", "snapshot_at", "bucket_name")
 
 
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,39 +55,48 @@ def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_bucket_history(table: StoredTable, snapshots: DataFrame) -> None:
-    """Extend or close each loan's open run with newer snapshots, and add the runs that follow.
+    """Merge snapshots of any days, late ones too, into the stored runs.
 
-    Days up to a loan's stored ``last_day`` are passed over, so repeating a merge changes nothing.
-    Closed runs are neither compared nor written again.
+    A run keeps the time of each day's deciding snapshot in ``observed_at``, so a later load can be
+    judged without the earlier ones. Only loans with a new or overruled day are written again, and
+    repeating a merge changes nothing.
     """
-    spans = daily_buckets(snapshots).selectExpr(
-        "loan_id", "bucket_name", "day AS valid_from", "day AS last_day", "1 AS n_days"
+    days = daily_buckets(snapshots)
+    if not table.exists:
+        table.replace(_runs(days))
+        return
+    stored_days = (
+        table.read()
+        .join(snapshots.select("loan_id").distinct(), "loan_id", "left_semi")
+        .select("loan_id", "bucket_name", F.explode("observed_at").alias("snapshot_at"))
+        .withColumns({"day": day_of("snapshot_at"), "is_stored": F.lit(True)})
     )
+    merged = (
+        stack(days.withColumn("is_stored", F.lit(False)), stored_days)
+        .repartition("loan_id")
+        .groupBy("loan_id", "day")
+        .agg(F.max(F.struct("snapshot_at", "bucket_name", "is_stored")).alias("last"))
+        .select("loan_id", "day", "last.*")
+        .withColumn("is_unchanged", F.bool_and("is_stored").over(Window.partitionBy("loan_id")))
+    )
+    table.upsert(_runs(merged.where("NOT is_unchanged")), ["loan_id"])
+
+
+def _runs(days: DataFrame) -> DataFrame:
     loan = Window.partitionBy("loan_id")
-    if table.exists:
-        open_runs = table.read().where(F.col("valid_to").isNull())
-        spans = stack(spans, open_runs.withColumn("stored_until", F.col("last_day")))
-        merged_until = F.max("stored_until").over(loan)
-        # A day is needed if it is past the open run, and the open run if there is such a day.
-        reach = F.nvl2("stored_until", F.max("last_day").over(loan), "last_day")
-        spans = spans.withColumn("is_needed", merged_until.isNull() | (reach > merged_until))
-        spans = spans.where("is_needed")
-
-    in_order = loan.orderBy("valid_from")
-    starts_run = flag(F.col("bucket_name") != F.lag("bucket_name").over(in_order))
-    runs = (
-        spans.withColumn("starts_run", starts_run)
-        .withColumn("run", F.sum("starts_run").over(in_order))
+    starts_run = flag(F.col("bucket_name") != F.lag("bucket_name").over(loan.orderBy("day")))
+    return (
+        days.withColumn("starts_run", starts_run)
+        .withColumn("run", F.sum("starts_run").over(loan.orderBy("day")))
         .groupBy("loan_id", "run", "bucket_name")
         .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max("last_day").alias("last_day"),
-            F.sum("n_days").cast("int").alias("n_days"),
+            F.min("day").alias("valid_from"),
+            F.count("*").cast("int").alias("n_days"),
+            F.collect_list("snapshot_at").alias("observed_at"),
         )
-        .withColumn("valid_to", F.lead("valid_from").over(in_order))
-        .select("loan_id", "valid_from", "valid_to", "bucket_name", "n_days", "last_day")
+        .withColumn("valid_to", F.lead("valid_from").over(loan.orderBy("valid_from")))
+        .select("loan_id", "valid_from", "valid_to", "bucket_name", "n_days", "observed_at")
     )
-    table.upsert(runs, ["loan_id", "valid_from"])
 
 
 def delinquency_history_merge(
@@ -107,4 +116,4 @@ def delinquency_history_merge(
     for first, stop in pairwise([None, *sorted(load_starts), None]):
         load = snapshots.where(day >= first) if first else snapshots
         merge_bucket_history(table, load.where(day < stop) if stop else load)
-    return table.read().drop("last_day")
+    return table.read().drop("observed_at")

@@ -9,7 +9,7 @@ from creditloom.functions.dates import month_of
 from creditloom.operators.running import with_preceding
 from creditloom.operators.shaping import for_sketching, stack
 from creditloom.plans.extract.bureau import bureau_inquiries
-from creditloom.sources.scratch import materialize, output_folder
+from creditloom.sources.scratch import briefly_materialized, materialize, output_folder
 from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import read_table
 
@@ -59,25 +59,53 @@ def inquiry_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _record_deliveries(ledger: StoredTable, load: DataFrame) -> None:
+    """Add to the ledger how often each inquiry was logged, as far as it does not know yet.
+
+    A load is a stretch of the log, and ids rise along the log. Two stretches overlap if one holds
+    the other's last id. Then an inquiry in both is the same row read again. Otherwise it is a row
+    that was logged once more, which counts.
+    """
+    last_id = load.agg(F.max("inquiry_id")).first()[0]
+    is_last, key = F.col("inquiry_id") == last_id, ["inquiry_id", "request_month"]
+    news = load.groupBy(key).agg(F.count("*").alias("n_rows"))
+    if ledger.exists:
+        known = materialize(
+            ledger.read()
+            .join(news.select(key), key, "left_semi")
+            .groupBy(key)
+            .agg(F.sum("n_rows").alias("n_known"), F.bool_or("ends_load").alias("ended_load"))
+        )
+        if not known.where(is_last | F.col("ended_load")).isEmpty():
+            more = (F.col("n_rows") - F.zeroifnull("n_known")).alias("n_rows")
+            news = news.join(known, key, "left").select(*key, more)
+    ledger.append(news.where("n_rows > 0").withColumn("ends_load", is_last))
+
+
 def approx_distinct_inquirers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate how many different people were checked at the bureau, per month and to date.
 
-    Keeps ``inquirer_sketches``: one HyperLogLog sketch per month, which holds no social number.
-    Months in the log replace their sketches and other stored months stay, so a later run needs
-    only the log of the new months.
+    Keeps ``inquirer_sketches``, one HyperLogLog sketch per month, and ``inquiry_deliveries``, the
+    ids counted so far. Neither holds a social number. A later run needs only the new part of the
+    log, late rows included. It may also overlap or repeat earlier ones.
     """
-    sketches = (
-        for_sketching(_personal_inquiries(spark, data_dir))
-        .groupBy(month_of("date_requested").alias("request_month"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.hll_sketch_agg("ssn_key", _SKETCH_SIZE_BITS).alias("sketch"),
-        )
-    )
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/inquirer_sketches")
-    table.upsert(sketches, ["request_month"])
+    output_dir = output_folder(spark, output_dir)
+    ledger = StoredTable(spark, f"{output_dir}/inquiry_deliveries")
+    table = StoredTable(spark, f"{output_dir}/inquirer_sketches")
+    month = month_of("date_requested").alias("request_month")
+    inquiries = _personal_inquiries(spark, data_dir).select("inquiry_id", "ssn_key", month)
+    with briefly_materialized(inquiries) as load:
+        _record_deliveries(ledger, load)
+        sketch = F.hll_sketch_agg("ssn_key", _SKETCH_SIZE_BITS).alias("sketch")
+        parts = [
+            for_sketching(load).groupBy("request_month").agg(sketch),
+            ledger.read().groupBy("request_month").agg(F.sum("n_rows").alias("n_rows")),
+            *([table.read().drop("n_rows")] if table.exists else []),
+        ]
+        merged = F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch")
+        table.replace(stack(*parts).groupBy("request_month").agg(*merged))
     # The window runs over one row per month.
     to_date = F.hll_union_agg("sketch").over(Window.orderBy("request_month"))
     return table.read().select(

@@ -64,6 +64,24 @@ def test_a_later_month_extends_the_stored_sketches(spark, tmp_path):
     assert not any(b"90000000" in row.sketch for row in sketches)
 
 
+def test_loads_cut_by_arrival_equal_one_load_however_they_overlap(spark, tmp_path):
+    log = [bureau_inquiry(n, f"9{n % 25}", f"2021-0{1 + n // 20}-09") for n in range(60)]
+    # A late row, and a row that is logged again after the first cut.
+    log[45:45] = [log[28]]
+    log[50] = bureau_inquiry(49, "977", "2021-01-02")
+
+    def load(rows: list[dict], name: str, output_dir: str | None = str(tmp_path)) -> list:
+        data_dir = write_warehouse(tmp_path / name, service_inquiries=rows)
+        return approx_distinct_inquirers(spark, data_dir, output_dir).collect()
+
+    expected = load(log, "whole", None)
+    assert sorted(row.n_rows for row in expected) == [19, 21, 21]
+    load(log[:30], "first")
+    load(log[30:55], "second")
+    assert_same_rows(load(log[40:], "overlapping"), expected)
+    assert_same_rows(load(log[30:55], "repeated"), expected)
+
+
 def test_hot_keys_are_reported_and_ordinary_ones_are_not(spark):
     data_dir = sample_dir("sf0.1")
     reported = approx_hot_join_keys(spark, data_dir).collect()

@@ -13,7 +13,14 @@ from creditloom.plans.portfolio.lateness import delinquency_backfill
 from creditloom.plans.scoring.applications import score_table_upsert
 from creditloom.plans.scoring.extracted_loans import extract_and_score
 from tests.odd_rows import bureau_inquiry, loan, snapshot
-from tests.support import Stopped, assert_matches_twin, assert_same_rows, stored, write_warehouse
+from tests.support import (
+    Stopped,
+    assert_matches_twin,
+    assert_same_rows,
+    plain_read,
+    stored,
+    write_warehouse,
+)
 
 FUNDING_DAYS = {1: "2021-09-25", 2: "2021-10-05", 3: "2021-11-05", 4: "2021-11-30"}
 
@@ -49,6 +56,7 @@ def test_scoring_resumes_from_the_finished_extract(spark, small, tmp_path, stop_
 
     assert loan_feature_extract(spark, small, str(tmp_path)).count() == 5
     assert stored(spark, tmp_path, "loan_features").folders != finished.folders
+    assert plain_read(tmp_path / "loan_features", "loan_id") == [1, 2, 2, 3, 4]
 
 
 def test_loans_are_compared_with_repeats_and_nulls(spark):
@@ -88,6 +96,7 @@ def test_export_finishes_missing_months_and_rewrites_one_alone(
         training_window_export(spark, small, str(tmp_path), months_per_commit=2)
     september, october = stored(spark, tmp_path, "training_export").folders
     assert "/funding_month=2021-09-01/" in september
+    assert plain_read(tmp_path / "training_export", "loan_id") == [1, 2, 2]
 
     manifest = training_window_export(spark, small, str(tmp_path))
     assert_matches_twin(manifest, "training_window_export", small)
@@ -95,11 +104,14 @@ def test_export_finishes_missing_months_and_rewrites_one_alone(
     assert complete.folders[:2] == [september, october]
     assert not set(PERSONAL_COLUMNS) & set(complete.read().columns)
 
+    exported = complete.read().collect()
     window = date(2021, 10, 1), date(2021, 10, 31)
     training_window_export(spark, small, str(tmp_path), *window, rewrite=True)
     rewritten = stored(spark, tmp_path, "training_export")
     assert set(complete.folders) - set(rewritten.folders) == {october}
-    assert_same_rows(rewritten.read(), complete.read())
+    assert_same_rows(rewritten.read(), exported)
+    assert plain_read(tmp_path / "training_export", "loan_id") == [1, 2, 2, 3, 4]
+    assert spark.read.parquet(f"{tmp_path}/training_export").count() == len(exported)
 
 
 def test_backfill_keeps_finished_dates(spark, small, tmp_path, stop_before_commit):
@@ -124,3 +136,18 @@ def test_history_is_the_same_for_any_loads_and_repeats(spark, odd_warehouse, tmp
         starts = tuple(date(2021, 11, day) for day in days)
         history = delinquency_history_merge(spark, odd_warehouse, str(tmp_path), starts)
         assert_matches_twin(history, "delinquency_history_merge", odd_warehouse)
+
+
+def test_late_snapshots_split_and_overrule_stored_runs(spark, tmp_path):
+    def load(name: str, *rows: tuple) -> list:
+        snapshots = [snapshot(1, loan_id, f"2021-11-{at}", 0, kind) for loan_id, at, kind in rows]
+        data_dir = write_warehouse(tmp_path / name, delinquency_snapshots=snapshots)
+        history = delinquency_history_merge(spark, data_dir, str(tmp_path), load_starts=())
+        return [(r.loan_id, r.valid_from.day, r.bucket_name, r.n_days) for r in history.collect()]
+
+    first = [(1, "01", "A"), (1, "03 09:00", "A"), (1, "04", "A"), (2, "01", "A"), (2, "02", "B")]
+    late = [(1, "02", "B"), (1, "03 08:00", "C"), (2, "02 23:59", "A")]
+    expected = [(1, 1, "A", 1), (1, 2, "B", 1), (1, 3, "A", 2), (2, 1, "A", 2)]
+    load("first", *first)
+    assert_same_rows(load("late", *late), expected)
+    assert_same_rows(load("again", *first), expected)
