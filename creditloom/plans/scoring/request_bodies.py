@@ -15,7 +15,7 @@ from creditloom.functions.strict_json import (
     json_type,
     object_type,
 )
-from creditloom.functions.text import all_of
+from creditloom.functions.text import all_of, any_of
 from creditloom.model.features import REQUEST_KEYS, TEXT_FEATURES, feature_type
 from creditloom.operators.shaping import evaluate_once
 
@@ -32,7 +32,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     or 'ok'. Records are structs of the eleven raw features, in body order.
     """
     body = F.col("xml_in")
-    is_array = body.rlike(r"\A\s*\[")
+    is_array = _is_array(body)
     parsed = requests.withColumns(
         {
             "by_records": json_objects(F.when(is_array, body), _FIELDS),
@@ -46,6 +46,10 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     return judged.select(*requests.columns, "verdict", records.alias("records"))
 
 
+def _is_array(body: Column) -> Column:
+    return body.rlike(r"\A\s*\[")
+
+
 def _feature_arrays(columns: Column) -> Column:
     """Each feature's values in an object: null if its key is absent, empty if it is no array."""
     values = F.array(*(columns[key] for key in REQUEST_KEYS.values()))
@@ -74,6 +78,7 @@ def _verdict(body: Column, records: Column) -> Column:
     is_complete = has_records & F.forall(records, lambda r: all_of(r[k].isNotNull() for k in keys))
     return (
         F.when(~is_complete & ~is_json(body), "bad_json")
+        .when(~is_complete & _has_unread_value(body), _verdict_despite_unread_value(body))
         .when(~has_records, "bad_shape")
         .when(~is_complete & ~has_all_keys, "missing_feature")
         .when(~F.forall(records, _has_right_types), "bad_value")
@@ -81,6 +86,44 @@ def _verdict(body: Column, records: Column) -> Column:
     )
 
 
+def _features_as_text(body: Column) -> Column:
+    """The feature keys of the body's object, or of each of its objects, with values as text."""
+    listed = F.when(_is_array(body), body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
+    return F.transform(
+        F.from_json(listed, "array<map<string, string>>"),
+        lambda entries: F.map_filter(entries, lambda key, _: key.isin(*REQUEST_KEYS.values())),
+    )
+
+
+def _has_unread_value(body: Column) -> Column:
+    """Whether a value is there but gave no variant, which an object with a repeated key cannot."""
+    read = F.coalesce("by_records", F.array("by_columns"))
+    is_lost = F.zip_with(
+        _features_as_text(body),
+        read,
+        lambda texts, values: any_of(
+            texts[key].isNotNull() & values[key].isNull() for key in REQUEST_KEYS.values()
+        ),
+    )
+    return F.array_contains(is_lost, True)
+
+
+def _verdict_despite_unread_value(body: Column) -> Column:
+    """Such a value is a bad one, but a wrong shape or a missing feature still comes first."""
+    objects = _features_as_text(body)
+    lengths = F.transform(
+        F.map_values(F.get(objects, 0)), lambda text: F.zeroifnull(F.json_array_length(text))
+    )
+    is_regular = F.array_min(lengths).eqNullSafe(F.nullifzero(F.array_max(lengths)))
+    has_shape = F.when(_is_array(body), F.forall(objects, Column.isNotNull)).otherwise(is_regular)
+    keys = F.array_distinct(F.flatten(F.transform(objects, F.map_keys)))
+    return (
+        F.when(~has_shape, "bad_shape")
+        .when(F.size(keys) < len(REQUEST_KEYS), "missing_feature")
+        .otherwise("bad_value")
+    )
+
+
 def _has_right_types(record: Column) -> Column:
     def is_right(feature: str, value: Column) -> Column:
         wanted = "string" if feature in TEXT_FEATURES else "number"

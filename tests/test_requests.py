@@ -33,12 +33,18 @@ def parsed_or_none(text: str):
         return None
 
 
+def with_repeated_key(body) -> str:
+    """The body's JSON with each "REPEATED" turned into an object that has one key twice."""
+    return json.dumps(body).replace('"REPEATED"', '{"a": 1, "a": 2}')
+
+
 BODIES = {
     ("ok", 1): [
         [RECORD],
         by_columns(RECORD) | {"Channel": "web", "Tags": [1, 2, 3]},
         [RECORD | {"PTI": "-0.25", "Extra": {"deep": []}}],
         [dict.fromkeys(RECORD)],
+        with_repeated_key([RECORD | {"Extra": "REPEATED"}]),
         by_columns({}),
         f"\n {json.dumps([RECORD])} ",
         json.dumps([RECORD]).replace("{", '{"Salary": 1, '),
@@ -64,12 +70,16 @@ BODIES = {
         by_columns(RECORD) | {"PTI": None},
         by_columns(RECORD) | {"PTI": "[0.1]"},
         {"PTI": 0.1},
+        with_repeated_key(by_columns(RECORD) | {"Salary": "REPEATED"}),
+        with_repeated_key(by_columns(RECORD) | {"Salary": ["REPEATED", 1]}),
+        with_repeated_key([RECORD | {"Salary": "REPEATED"}, None]),
         "null",
         7,
     ],
     ("missing_feature", None): [
         {},
         [{}],
+        with_repeated_key([{"Salary": "REPEATED"}]),
         [without(RECORD, "PTI") | {"pti": 0.1, "Salary": "lots"}],
         without(by_columns(RECORD), "State"),
     ],
@@ -79,6 +89,10 @@ BODIES = {
         [RECORD | {"PTI": "NaN"}],
         [RECORD | {"PTI": [0.1]}],
         [RECORD | {"AccLen": True}],
+        with_repeated_key([RECORD | {"Salary": "REPEATED"}]),
+        with_repeated_key([RECORD, RECORD | {"Salary": "REPEATED"}]),
+        with_repeated_key([RECORD | {"State": {"deep": ["REPEATED"], "State": "TX"}}, RECORD]),
+        with_repeated_key(by_columns(RECORD | {"Salary": "REPEATED"}, RECORD)),
         by_columns(RECORD, RECORD | {"State": 48}),
     ],
 }
