@@ -1,6 +1,6 @@
 """Risk scores and logged inquiries from the credit bureaus."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.lending import social_number
@@ -49,16 +49,31 @@ def bureau_inquiries(log: DataFrame) -> DataFrame:
     body = F.col("xml_in")
     ssn_key = folded(json_scalar(body, "DynamicRequestObject", "ssn"))
     parsed = evaluate_once(log.where(F.col("service_id") == BUREAU_SERVICE), "ssn_key", ssn_key)
-    reply = F.regexp_replace("service_response_detail", _ADDRESS_PLACEHOLDER, "")
     return parsed.select(
         "inquiry_id",
         "date_requested",
         "ssn_key",
-        reply.alias("service_response_detail"),
+        _clean_reply(),
         F.when(F.col("ssn_key").isNull(), ~is_json(body)).otherwise(False).alias("is_invalid"),
     )
 
 
+def _clean_reply() -> Column:
+    reply = F.regexp_replace("service_response_detail", _ADDRESS_PLACEHOLDER, "")
+    return reply.alias("service_response_detail")
+
+
+def with_replies(matches: DataFrame, log: DataFrame) -> DataFrame:
+    """Add to stored rows with an ``inquiry_id`` its cleaned reply. No other reply is cleaned."""
+    replies = (
+        log.where(F.col("service_id") == BUREAU_SERVICE)
+        .join(matches.select("inquiry_id").distinct(), "inquiry_id", "left_semi")
+        .select("inquiry_id", _clean_reply())
+        .distinct()
+    )
+    return lookup_join(matches, replies, ["inquiry_id"])
+
+
 def applicant_ssn_keys(applicants: DataFrame) -> DataFrame:
     """Per applicant: the ``ssn_key`` under which inquiries are found."""
     return applicants.withColumn("ssn_key", folded(social_number())).drop("social", "status_id")

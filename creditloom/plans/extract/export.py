@@ -55,9 +55,10 @@ def training_window_export(
 
     if pending := list(stamps) if rewrite else table.stale_partitions(stamps):
         in_window = tables["loans"].where(day_of("funding_date").between(start, end))
-        rows = Extract({**tables, "loans": in_window}).rows(as_of).drop(*PERSONAL_COLUMNS)
-        rows = rows.withColumn("funding_month", month_of("funding_date"))
-        for months in batched(pending, months_per_commit):
-            part = rows.where(F.col("funding_month").isin(*months))
-            table.replace_partitions(part, "funding_month", {m: stamps[m] for m in months})
+        with Extract({**tables, "loans": in_window}, replies=False) as extract:
+            rows = extract.rows(as_of).drop(*PERSONAL_COLUMNS)
+            rows = rows.withColumn("funding_month", month_of("funding_date"))
+            for months in batched(pending, months_per_commit):
+                part = rows.where(F.col("funding_month").isin(*months))
+                table.replace_partitions(part, "funding_month", {m: stamps[m] for m in months})
     return export_manifest(table.read().where(F.col("funding_month").isin(*stamps)))

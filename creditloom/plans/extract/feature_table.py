@@ -1,6 +1,7 @@
 """The feature table: every new loan, once per combination of its matches in the warehouse."""
 
 import logging
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,18 @@ from creditloom.functions.lending import (
 )
 from creditloom.operators.skew import product_join
 from creditloom.plans.extract.borrowers import BORROWER_TABLES, profiles, with_borrower, with_emails
-from creditloom.plans.extract.bureau import bureau_inquiries, with_inquiries, with_risk_score
+from creditloom.plans.extract.bureau import (
+    bureau_inquiries,
+    with_inquiries,
+    with_replies,
+    with_risk_score,
+)
 from creditloom.plans.extract.delinquency import SNAPSHOT_COLUMNS, with_prior_day_snapshots
 from creditloom.plans.extract.leads import LEAD_SCORES, with_leads
 from creditloom.plans.extract.loans import applicant_facts, new_loans_with, with_migration_types
 from creditloom.plans.extract.payments import with_first_payments
 from creditloom.session import run_concurrently
-from creditloom.sources.scratch import materialize, output_folder
+from creditloom.sources.scratch import briefly_materialized, output_folder
 from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import Tables, input_stamp, read_tables
 
@@ -115,24 +121,37 @@ class Extract:
     The sources that multiply a loan's rows are each matched against just the loans' keys, and
     stored. They meet the wide per-loan columns in one last join, so multiplied rows are never
     shuffled. Only the snapshots depend on the as-of date; all else is matched on construction.
+
+    The stored matches, and with them the rows, last until the ``with`` block ends. Without
+    ``replies``, the bureau's reply texts are never read and come out as nulls.
     """
 
-    def __init__(self, tables: Tables):
-        self._tables = tables
+    def __init__(self, tables: Tables, replies: bool = True):
+        self._tables, self._replies = tables, replies
         self._loans = tables["loans"].where(is_new_loan())
+        self._scratch = ExitStack()
         self.invalid_inquiries = 0
         sources = [self._first_payments, self._emails, self._leads, self._inquiries]
         spark = self._loans.sparkSession
-        self._matches = run_concurrently(spark, lambda source: materialize(source()), sources)
+        self._matches = run_concurrently(spark, lambda source: self._stored(source()), sources)
+
+    def __enter__(self) -> "Extract":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._scratch.close()
 
     def rows(self, as_of: date) -> DataFrame:
-        matches = [*self._matches, materialize(self._snapshots(as_of))]
+        matches = [*self._matches, self._stored(self._snapshots(as_of))]
         return (
             with_migration_types(product_join(self._one_row_per_loan(), "loan_id", matches))
             .withColumns({"db_current_period": F.col("current_period"), "pti": payment_to_income()})
             .select(*EXTRACT_COLUMNS)
         )
 
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return self._scratch.enter_context(briefly_materialized(rows))
+
     def _one_row_per_loan(self) -> DataFrame:
         tables = self._tables
         applicants = with_risk_score(applicant_facts(tables), tables["bureau_responses"])
@@ -151,10 +170,14 @@ class Extract:
         return matched.select("loan_id", "lead_date", *LEAD_SCORES)
 
     def _inquiries(self) -> DataFrame:
-        inquiries = materialize(bureau_inquiries(self._tables["service_inquiries"]))
+        log = self._tables["service_inquiries"]
+        inquiries = self._stored(bureau_inquiries(log).drop("service_response_detail"))
         self.invalid_inquiries = inquiries.where("is_invalid").count()
         matched = with_inquiries(self._loans, self._tables["applicants"], inquiries)
-        return matched.select("loan_id", "inquiry_id", "service_response_detail")
+        matched = matched.select("loan_id", "inquiry_id")
+        if self._replies:
+            return with_replies(self._stored(matched), log)
+        return matched.withColumn("service_response_detail", F.lit(None).cast("string"))
 
     def _snapshots(self, as_of: date) -> DataFrame:
         snapshots = self._tables["delinquency_snapshots"]
@@ -162,6 +185,15 @@ class Extract:
         return matched.select("loan_id", *SNAPSHOT_COLUMNS)
 
 
+def store_extract(table: StoredTable, tables: Tables, as_of: date, **facts) -> DataFrame:
+    """Make the extract a table's content, noting how many inquiries had invalid JSON."""
+    with Extract(tables) as extract:
+        n_invalid = extract.invalid_inquiries
+        _log.info("%d bureau inquiries have no valid JSON and match no loan", n_invalid)
+        rows = extract.rows(as_of)
+        return table.replace(rows, as_of=str(as_of), invalid_inquiries=n_invalid, **facts)
+
+
 def write_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str, as_of: date, resume: bool = False
 ) -> DataFrame:
@@ -174,11 +206,7 @@ def write_feature_table(
     table = StoredTable(spark, f"{output_dir}/loan_features")
     if resume and table.facts.get("stamp") == stamp:
         return table.read()
-    extract = Extract(tables)
-    n_invalid = extract.invalid_inquiries
-    _log.info("%d bureau inquiries have no valid JSON and match no loan", n_invalid)
-    rows = extract.rows(as_of)
-    return table.replace(rows, stamp=stamp, as_of=str(as_of), invalid_inquiries=n_invalid)
+    return store_extract(table, tables, as_of, stamp=stamp)
 
 
 def loan_feature_extract(

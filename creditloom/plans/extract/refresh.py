@@ -79,10 +79,10 @@ def loan_feature_refresh(
         if str(as_of) >= table.facts.get("as_of", "") and stamp != table.facts.get("stamp")
     ]
     if due:
-        extract = Extract(tables)
-        for as_of in due:
-            run = extract.rows(as_of).where(day_of("funding_date") < as_of)
-            merge_run(table, run, as_of, stamp=stamps[as_of])
+        with Extract(tables) as extract:
+            for as_of in due:
+                run = extract.rows(as_of).where(day_of("funding_date") < as_of)
+                merge_run(table, run, as_of, stamp=stamps[as_of])
 
     is_news = F.col("changed_as_of") == date.fromisoformat(table.facts["as_of"])
     change_kind = F.when(is_news, F.col("change_kind")).otherwise("unchanged")

@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.defaults import AS_OF
-from creditloom.plans.extract.feature_table import EXTRACT_TABLES, Extract, write_feature_table
+from creditloom.functions.lending import is_new_loan, payment_to_income
+from creditloom.operators.skew import product_join
+from creditloom.plans.audits.join_keys import extract_fanout_audit
+from creditloom.plans.extract.borrowers import profiles, with_borrower, with_emails
+from creditloom.plans.extract.feature_table import with_borrower_features, write_feature_table
+from creditloom.plans.extract.loans import distinct_new_loans
+from creditloom.plans.extract.model_rows import MODEL_ROW_TABLES
+from creditloom.plans.extract.payments import with_first_payments
+from creditloom.session import run_concurrently
 from creditloom.sources.registry import choose_release
-from creditloom.sources.scratch import output_folder
+from creditloom.sources.scratch import materialize, output_folder
 from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import read_tables
 
@@ -41,17 +49,28 @@ def loan_score_spread(
     """The range of scores over each loan's extract rows, and whether they disagree on default.
 
     A loan with several e-mail addresses or first payments has several scores, so its decision can
-    depend on which row a consumer happens to read.
+    depend on which row a consumer happens to read. Nothing else varies a score, so only a loan's
+    distinct domains and amounts are combined, and its rows are counted without being built.
     """
     chosen = choose_release(spark, data_dir, release)
-    rows = Extract(read_tables(spark, data_dir, *EXTRACT_TABLES)).rows(as_of)
-    return (
-        chosen.score(rows)
+    tables = read_tables(spark, data_dir, *MODEL_ROW_TABLES)
+    new_loans = tables["loans"].where(is_new_loan())
+    emails = with_emails(with_borrower(new_loans, tables["borrowers"], tables), tables)
+    payments = with_first_payments(new_loans, tables["loan_payments"])
+    choices = [
+        emails.select("loan_id", "email_domain").distinct(),
+        payments.select("loan_id", "schedule_payment").distinct(),
+    ]
+    loans = with_borrower(distinct_new_loans(tables), profiles(tables), tables)
+    variants = product_join(loans, "loan_id", run_concurrently(spark, materialize, choices))
+    spread = (
+        chosen.score(with_borrower_features(variants).withColumn("pti", payment_to_income()))
         .groupBy("loan_id")
         .agg(
-            F.count("*").alias("n_rows"),
             F.min("score").alias("min_score"),
             F.max("score").alias("max_score"),
             (F.min("predicted") != F.max("predicted")).alias("is_disputed"),
         )
     )
+    sizes = extract_fanout_audit(spark, data_dir, as_of)
+    return sizes.select("loan_id", F.col("extract_rows").alias("n_rows")).join(spread, "loan_id")

@@ -5,6 +5,8 @@ import pytest
 from creditloom.functions.dates import day_of
 from creditloom.plans.extract.bureau import latest_risk_score
 from creditloom.plans.extract.delinquency import loan_prior_day_delinquency
+from creditloom.plans.extract.export import training_window_export
+from creditloom.plans.extract.feature_table import Extract
 from creditloom.plans.extract.leads import loan_leads_window
 from creditloom.plans.extract.payments import loan_first_payments
 from creditloom.plans.monitoring.funded_loans import bureau_score_power
@@ -54,6 +56,15 @@ def test_a_report_scores_each_row_once(spark, odd_warehouse, plan_of, job):
     assert plan_of(job(spark, odd_warehouse)).count("tree_margin(") == 1
 
 
+def test_the_export_reads_no_reply_text(spark, odd_warehouse, plan_of, monkeypatch):
+    stored, plans = Extract._stored, []
+    monkeypatch.setattr(Extract, "_stored", lambda *on: plans.append(on[1]) or stored(*on))
+    training_window_export(spark, odd_warehouse)
+    scans = [line for rows in plans for line in plan_of(rows).splitlines() if "ReadSchema" in line]
+    assert any("xml_in" in scan for scan in scans)
+    assert not any("service_response_detail" in scan for scan in scans)
+
+
 def test_snapshots_in_daily_folders_are_read_by_day(spark, odd_warehouse, plan_of, tmp_path):
     read_table(spark, odd_warehouse, "loans").write.parquet(f"{tmp_path}/loans.parquet")
     snapshots = read_table(spark, odd_warehouse, "delinquency_snapshots")
