@@ -1,6 +1,6 @@
 """Answering the requests that were logged for the scoring service."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.model.release import Release
@@ -20,13 +20,20 @@ def logged_requests(log: DataFrame) -> DataFrame:
     return requests.select("inquiry_id", "date_requested", "xml_in")
 
 
-def request_outcomes(requests: DataFrame, release: Release) -> DataFrame:
+def request_outcomes(
+    requests: DataFrame, release: Release, refusal: Column | None = None
+) -> DataFrame:
     """One scored row per record of an accepted request, and one row per rejected request.
 
     A rejected request has no ``record_pos`` and no meaningful score, and keeps its ``body``.
+    Where ``refusal`` is not null, it is the verdict whatever the body holds.
     Needs no shuffle, and works on a table and on a stream alike.
     """
-    records = decode_requests(requests).select(
+    decoded = decode_requests(requests)
+    if refusal is not None:
+        records = F.when(refusal.isNull(), F.col("records"))
+        decoded = decoded.withColumns({"verdict": F.nvl(refusal, "verdict"), "records": records})
+    records = decoded.select(
         "inquiry_id",
         "date_requested",
         "verdict",
@@ -67,7 +74,7 @@ def answer_tables(outcomes: DataFrame) -> dict[str, DataFrame]:
         "request_scores": scores,
         "replies": scores.groupBy("inquiry_id").agg(reply.alias("reply")),
         "rejected_requests": outcomes.where(~is_accepted).select(
-            "inquiry_id", "date_requested", F.col("verdict").alias("reason"), "body"
+            "inquiry_id", "date_requested", "release_code", F.col("verdict").alias("reason"), "body"
         ),
     }
 

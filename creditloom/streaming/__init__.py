@@ -1 +1 @@
-"""Structured Streaming jobs over folders of arriving Parquet files."""
+"""Structured Streaming jobs over folders of arriving files."""

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.functions.dates import day_of
 from creditloom.functions.lending import flag
-from creditloom.operators.skew import lookup_join
 from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import read_table
 from creditloom.streaming.micro_batches import Batch, read_inbox, start_batches
@@ -53,9 +52,7 @@ def start_delinquency_state(
 
     def store(batch: Batch) -> None:
         batch.upsert("loan_states", batch.rows, ["loan_key"])
-        touched = batch.rows.select("customer_id").distinct()
-        loans = batch.table("loan_states").read()
-        loans = lookup_join(loans, touched, ["customer_id"], "left_semi", measure=batch.rows)
+        loans = batch.table("loan_states").read(batch.narrowing("customer_id"))
         batch.upsert("customer_states", customer_states(loans), ["customer_id"])
 
     return start_batches(loan_states, store, output_dir, checkpoint_dir, interval)

@@ -39,13 +39,14 @@ def start_fatal_return_alerts(
     )
 
     def store(batch: Batch) -> None:
-        news, alerts = batch.rows, batch.table("fatal_return_alerts")
+        in_batch, alerts = batch.narrowing("loan_id"), batch.table("fatal_return_alerts")
+        known = news = in_batch(loans).join(batch.rows, "loan_id")
         if alerts.exists:
-            news = news.join(alerts.read(), "loan_id", "left_anti")
+            news = known.join(alerts.read(in_batch), "loan_id", "left_anti")
         batch.append("fatal_return_alerts", news)
-        batch.upsert("fatal_returns", batch.rows, ["loan_id"])
+        batch.upsert("fatal_returns", known, ["loan_id"])
 
-    return start_batches(loans.join(counts, "loan_id"), store, output_dir, checkpoint_dir, interval)
+    return start_batches(counts, store, output_dir, checkpoint_dir, interval)
 
 
 def stream_fatal_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 No pair may be lost to a late side, so nothing that has arrived can be forgotten. A stream-stream
 join would keep it all in the state store. Here it is kept as Parquet instead, and each micro-batch
-is joined with only the stored period that it can match.
+is joined with only the stored periods and applicants that it can match.
 """
 
 from functools import partial
@@ -45,14 +45,16 @@ def _store(batch: Batch) -> None:
     """Each pair is written by the batch that brings its later side."""
     fresh, arrivals = batch.rows, batch.table("arrivals")
     if arrivals.exists:
-        first, last = fresh.agg(F.min("funding_block"), F.max("funding_block")).first()
-        earlier = arrivals.read().where(F.col("funding_block").between(first, last))
+        # There are under six blocks a year.
+        blocks = fresh.agg(F.collect_set("funding_block")).first()[0]
+        earlier = arrivals.read(batch.narrowing("applicant_id"))
+        earlier = earlier.where(F.col("funding_block").isin(blocks))
         matches = stack(_matches(stack(earlier, fresh), fresh), _matches(fresh, earlier))
     else:
         matches = _matches(fresh, fresh)
     # In this order, a repeated batch that still owes its matches is not among the arrivals yet.
     batch.append("lead_matches", matches)
-    batch.append("arrivals", fresh)
+    batch.append("arrivals", fresh.sortWithinPartitions("funding_block", "applicant_id"))
 
 
 def start_lead_matching(

@@ -49,11 +49,15 @@ class LoanScorer:
         return start_batches(loans, self._store, output_dir, checkpoint_dir, interval)
 
     def _store(self, batch: Batch) -> None:
-        known = distinct_new_loans({**self._tables, "loans": batch.rows})
-        scores = self._release.score(self._lookups.add_to(known, measure=batch.rows)).select(
+        keys = ["applicant_id", "customer_id", "loan_id"]
+        by_applicant, by_customer, by_loan = run_concurrently(self._spark, batch.narrowing, keys)
+        applicants = by_applicant(self._tables["applicants"].select("applicant_id"))
+        borrowers, payments = self._lookups
+        lookups = FeatureLookups(by_customer(borrowers), by_loan(payments))
+        known = distinct_new_loans({"applicants": applicants, "loans": batch.rows})
+        scores = self._release.score(lookups.add_to(known, measure=batch.rows)).select(
             "loan_id", "funding_date", self._release.code_column(), "score", "predicted"
         )
-        applicants = self._tables["applicants"].select("applicant_id")
         unknown = lookup_join(batch.rows, applicants, ["applicant_id"], "left_anti")
         outputs = {"new_loan_scores": scores, "loans_without_applicant": unknown}
         run_concurrently(self._spark, lambda name: batch.append(name, outputs[name]), outputs)

@@ -5,12 +5,18 @@ from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from creditloom.operators.skew import broadcast_if_small
 from creditloom.sources.schemas import ddl
 from creditloom.sources.scratch import briefly_materialized
 from creditloom.sources.store import StoredTable
 
+# The session setting for how many bytes of files a micro-batch takes, and its default.
+BATCH_BYTES_SETTING = "spark.creditloom.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 30
+
 # The streams accept rows however late and so can drop no state. RocksDB keeps it off the heap.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,11 +26,19 @@ _STATE_STORE_DEFAULTS = {
 }
 
 
+def inbox_reader(spark: SparkSession) -> DataStreamReader:
+    """Reads the files that arrive anywhere below a folder. A backlog becomes several batches."""
+    return spark.readStream.options(
+        recursiveFileLookup="true",
+        # By default Spark ignores a file whose modification time is a week behind the newest.
+        maxFileAge="36500d",
+        maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES)),
+    )
+
+
 def read_inbox(spark: SparkSession, folder: str, table: str, columns: Iterable[str]) -> DataFrame:
-    """Stream the Parquet files that arrive anywhere below a folder, with their declared types."""
-    reader = spark.readStream.schema(ddl(table, columns))
-    # By default Spark ignores a file whose modification time is a week behind the newest.
-    return reader.options(recursiveFileLookup="true", maxFileAge="36500d").parquet(folder)
+    """Stream arriving Parquet files with a table's declared types."""
+    return inbox_reader(spark).schema(ddl(table, columns)).parquet(folder)
 
 
 class Batch:
@@ -40,6 +54,17 @@ class Batch:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.facts = {"query_id": query_id, "batch_id": batch_id}
 
+    def narrowing(self, key: str) -> Callable[[DataFrame], DataFrame]:
+        """A function that keeps of a standing table only the rows with one of this batch's keys.
+
+        The range of the keys lets the scan skip files. The keys of a small batch are broadcast, so
+        that the table is not shuffled.
+        """
+        n_rows, lowest, highest = self.rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+        keys = broadcast_if_small(self.rows.select(key).distinct(), n_rows)
+        in_range = F.col(key).between(lowest, highest)
+        return lambda table: table.where(in_range).join(keys, key, "left_semi")
+
     def _is_due(self, table: StoredTable) -> bool:
         if table.exists and table.facts.get("query_id") != self.facts["query_id"]:
             raise RuntimeError(f"{table.path} was not written from this stream's checkpoint")

@@ -8,12 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.functions.dates import day_of
 from creditloom.model.release import Release, predicts_default
+from creditloom.operators.shaping import stack
+from creditloom.plans.scoring.request_bodies import ACCEPTED
 from creditloom.plans.scoring.requests import answer_tables, logged_requests, request_outcomes
 from creditloom.session import run_concurrently
 from creditloom.sources.registry import choose_release
 from creditloom.sources.store import StoredTable
 from creditloom.sources.warehouse import read_table
-from creditloom.streaming.micro_batches import Batch, read_inbox, start_batches
+from creditloom.streaming.micro_batches import Batch, inbox_reader, read_inbox, start_batches
 from creditloom.streaming.replay import replay
 
 _LOG_COLUMNS = ("inquiry_id", "service_id", "date_requested", "xml_in")
@@ -25,6 +27,12 @@ def _first_deliveries(spark: SparkSession, request_dir: str) -> DataFrame:
     return logged_requests(log).dropDuplicates(["inquiry_id"])
 
 
+def _store_answers(batch: Batch) -> None:
+    answers = answer_tables(batch.rows)
+    spark = batch.rows.sparkSession
+    run_concurrently(spark, lambda name: batch.append(name, answers[name]), answers)
+
+
 def start_scoring_service(
     spark: SparkSession,
     release: Release,
@@ -37,13 +45,58 @@ def start_scoring_service(
 
     Appends to ``request_scores``, ``replies`` and ``rejected_requests``.
     """
+    outcomes = request_outcomes(_first_deliveries(spark, request_dir), release)
+    return start_batches(outcomes, _store_answers, output_dir, checkpoint_dir, interval)
 
-    def store(batch: Batch) -> None:
-        answers = answer_tables(batch.rows)
-        run_concurrently(spark, lambda name: batch.append(name, answers[name]), answers)
 
-    outcomes = request_outcomes(_first_deliveries(spark, request_dir), release)
-    return start_batches(outcomes, store, output_dir, checkpoint_dir, interval)
+def start_request_file_service(
+    spark: SparkSession,
+    release: Release,
+    request_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Answer requests that arrive as JSON text files, each once, across restarts and releases.
+
+    A file has one request per line: ``{"inquiry_id": 7, "body": ...}``, where the body is JSON or
+    a string that holds it. To deploy a release, stop the service and start it with the new one;
+    answered requests keep their replies. Appends to the same tables as ``start_scoring_service``.
+    A line without a readable id is rejected whole, with the reason 'no_inquiry_id'.
+    """
+    envelope = F.from_json("value", "inquiry_id bigint, body string")
+    has_id = F.col("inquiry_id").isNotNull()
+    requests = (
+        inbox_reader(spark)
+        .text(request_dir)
+        .where(F.trim("value") != "")
+        .select("value", envelope["inquiry_id"].alias("inquiry_id"), envelope["body"].alias("body"))
+        .select(
+            "inquiry_id",
+            F.lit(None).cast("timestamp_ntz").alias("date_requested"),
+            F.when(has_id, F.col("body")).otherwise(F.col("value")).alias("xml_in"),
+            F.when(~has_id, F.xxhash64("value")).alias("line_hash"),
+        )
+        .dropDuplicates(["inquiry_id", "line_hash"])
+    )
+    outcomes = request_outcomes(requests, release, refusal=F.when(~has_id, "no_inquiry_id"))
+    return start_batches(outcomes, _store_answers, output_dir, checkpoint_dir, interval)
+
+
+def served_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What a service has written: a row per score in its replies, and one per rejected request."""
+    replies, records, rejected = (
+        StoredTable(spark, f"{output_dir}/{name}").read()
+        for name in ("replies", "request_scores", "rejected_requests")
+    )
+    releases = records.where("record_pos = 0").select("inquiry_id", "release_code")
+    replies = replies.join(releases, "inquiry_id")
+    scores = F.from_json(F.get_json_object("reply", "$[1]"), "array<double>")
+    answered = replies.select("*", F.posexplode(scores).alias("record_pos", "score"))
+    return stack(
+        answered.withColumn("verdict", F.lit(ACCEPTED)),
+        rejected.withColumns({"verdict": F.col("reason"), "record_pos": F.lit(0)}),
+    ).select("inquiry_id", "record_pos", "release_code", "verdict", "score")
 
 
 def start_score_monitor(

@@ -3,6 +3,7 @@
 The requests, the broken one too, are made up for the tests.
 """
 
+import json
 import os
 from functools import partial
 from itertools import count
@@ -11,12 +12,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from creditloom.sources.registry import choose_release
 from creditloom.streaming.delinquency_state import start_delinquency_state
 from creditloom.streaming.fatal_returns import start_fatal_return_alerts
 from creditloom.streaming.lead_matches import start_lead_matching
-from creditloom.streaming.loan_scores import start_loan_scoring
+from creditloom.streaming.loan_scores import LoanScorer, start_loan_scoring
+from creditloom.streaming.micro_batches import BATCH_BYTES_SETTING
 from creditloom.streaming.risk_scores import start_latest_risk_scores
-from creditloom.streaming.scoring_service import start_scoring_service
+from creditloom.streaming.scoring_service import (
+    served_records,
+    start_request_file_service,
+    start_score_monitor,
+    start_scoring_service,
+)
 from tests.odd_rows import RECORD, loan, scoring_request, snapshot
 from tests.support import assert_same_rows, stored, write_table, write_warehouse
 
@@ -112,11 +120,14 @@ def test_late_snapshots_count_only_on_the_latest_day(spark, site, stop_before_co
     assert_same_rows(states, [(1, 1, 2, 1), (2, 1, None, 0)])
 
 
-def test_loans_of_unknown_applicants_are_set_aside(spark, site, tmp_path, release):
+def test_loans_of_unknown_applicants_are_set_aside(
+    spark, site, tmp_path, release, stop_before_commit
+):
     data_dir = write_warehouse(tmp_path / "in", applicants=[{"applicant_id": 1}])
     site.deliver("loans", loan(1), loan(2), loan(3, applicant_id=None))
     site.deliver("loans", loan(4, loan_type="Renewal"))
-    site.run(partial(start_loan_scoring, spark, data_dir, release, site.inbox("loans")))
+    stop_before_commit("new_loan_scores")
+    site.fail_and_resume(partial(start_loan_scoring, spark, data_dir, release, site.inbox("loans")))
     assert_same_rows(site.read("new_loan_scores", "loan_id"), [(1,)])
     assert_same_rows(site.read("loans_without_applicant", "loan_id"), [(2,), (3,)])
 
@@ -154,3 +165,88 @@ def test_a_new_checkpoint_may_not_continue_an_old_output(spark, site):
     site.run(start)
     with pytest.raises(StreamingQueryException, match="not written from this stream's checkpoint"):
         site.run(start, checkpoint="another")
+
+
+def test_the_monitor_counts_a_repeated_batch_once(spark, site, release, stop_before_commit):
+    start = partial(start_score_monitor, spark, release, site.inbox("service_inquiries"))
+    site.deliver("service_inquiries", scoring_request(1, [RECORD] * 2), scoring_request(2, "{"))
+    stop_before_commit("daily_requests")
+    site.fail_and_resume(start)
+    counts = site.read("daily_requests", "n_requests", "n_rejected", "n_records")
+    assert_same_rows(counts, [(2, 1, 2)])
+
+
+def test_request_files_keep_their_replies_across_a_new_release(
+    spark, site, tmp_path, odd_warehouse, stop_before_commit
+):
+    def serving(code: int, *lines: str):
+        Path(site.inbox("requests"), f"{code}.json").write_text("\n".join(lines))
+        release = choose_release(spark, odd_warehouse, code)
+        return partial(start_request_file_service, spark, release, site.inbox("requests"))
+
+    spanning = json.dumps([RECORD | {"BankName": "Bänk \u2028 漢"}], indent=1, ensure_ascii=False)
+    bodies = [spanning, None, [RECORD] * 2]
+    first, *later = (json.dumps({"inquiry_id": n, "body": body}) for n, body in enumerate(bodies))
+    site.run(serving(1, first, first))
+    stop_before_commit("replies")
+    site.fail_and_resume(serving(2, first, "", "not a request", *later))
+    assert_same_rows(
+        served_records(spark, str(tmp_path / "out")).drop("score"),
+        [(0, 0, 1, "ok"), (1, 0, 2, "bad_json"), (2, 0, 2, "ok"), (2, 1, 2, "ok")]
+        + [(None, 0, 2, "no_inquiry_id")],
+    )
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, site, tmp_path):
+    for n in (3, 1, 2):
+        site.deliver("bureau_responses", {"response_id": n, "entity_id": 1, "store_id": "0001"})
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
+    try:
+        site.run(partial(start_latest_risk_scores, spark, site.inbox("bureau_responses")))
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    assert stored(spark, tmp_path / "out", "latest_risk_scores").facts["batch_id"] == 2
+    assert_same_rows(site.read("latest_risk_scores", "response_id", "n_responses"), [(3, 3)])
+
+
+def rows_shuffled_by_stage(spark) -> dict[int, int]:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    newest = context.statusStore().stageList(None, False, False, no_quantiles, None).take(150)
+    stages = [newest.apply(n) for n in range(newest.size())]
+    return {stage.stageId(): stage.shuffleWriteRecords() for stage in stages}
+
+
+@pytest.mark.parametrize("table", ["loans", "loan_payments", "delinquency_snapshots", "leads"])
+def test_a_small_batch_shuffles_no_standing_table(spark, site, tmp_path, release, table):
+    ids = range(2000)
+    rows = {
+        "loans": [loan(n) for n in ids],
+        "applicants": [{"applicant_id": n} for n in ids],
+        "borrowers": [{"customer_id": n} for n in ids],
+        "loan_payments": [{"loan_id": n, "period_number": 1, "return_code": "R02"} for n in ids],
+        "delinquency_snapshots": [snapshot(n, n, "2021-11-05", 0) for n in ids],
+        "leads": [{"applicant_id": n, "lead_date": "2021-10-20"} for n in ids],
+    }
+    data_dir = write_warehouse(tmp_path / "in", **rows)
+    streams = {
+        "loans": lambda: LoanScorer(spark, data_dir, release).start,
+        "loan_payments": lambda: partial(start_fatal_return_alerts, spark, data_dir),
+        "delinquency_snapshots": lambda: partial(start_delinquency_state, spark),
+        "leads": lambda: partial(start_lead_matching, spark, site.inbox("loans")),
+    }
+    start = partial(streams[table](), site.inbox(table))
+    site.deliver(table, *rows[table])
+    site.run(start)
+
+    for arriving in {table, "loans"}:
+        site.deliver(arriving, rows[arriving][0], rows[arriving][-1])
+    last_stage = max(rows_shuffled_by_stage(spark))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        site.run(start)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = [n for stage, n in rows_shuffled_by_stage(spark).items() if stage > last_stage]
+    assert 0 < sum(shuffled) < 200
