@@ -12,14 +12,16 @@ from creditloom.plans.extract import (
     loans,
     model_rows,
     payments,
+    publishing,
     refresh,
 )
 from creditloom.plans.monitoring import drift, feature_profiles, funded_loans, quality, releases
 from creditloom.plans.portfolio import buckets, inquiries, lateness, linked_borrowers, returns
-from creditloom.plans.scoring import applications, explanations, extracted_loans, requests
+from creditloom.plans.scoring import applications, explanations, extracted_loans, offers, requests
 from creditloom.plans.training import (
     artifacts,
     default_model,
+    promotion,
     recalibration,
     scorecard,
     tuning,
@@ -39,6 +41,7 @@ BATCH_JOBS = (
     # Extract
     feature_table.loan_feature_extract,
     refresh.loan_feature_refresh,
+    publishing.catalog_extract_waterfall,
     export.training_window_export,
     model_rows.loan_model_rows,
     loans.new_loans,
@@ -53,6 +56,7 @@ BATCH_JOBS = (
     known_at_funding.bureau_facts_at_funding,
     # Scoring
     applications.score_batch,
+    offers.score_applicants_with_offers,
     applications.score_table_upsert,
     applications.prepare_features,
     applications.rare_to_mode,
@@ -74,6 +78,7 @@ BATCH_JOBS = (
     zero_payment.train_zero_payment_model,
     scorecard.logistic_baseline,
     recalibration.score_recalibration,
+    promotion.release_promotion_gate,
     # Monitoring
     quality.model_qa_report,
     quality.score_cutoff_table,
@@ -110,8 +115,12 @@ BATCH_JOBS = (
     bank_names.bank_spelling_groups,
 )
 
+# Jobs on named tables instead of a warehouse folder.
+CATALOG_JOBS = (publishing.publish_feature_table,)
+
 STREAMS = (
     scoring_service.start_scoring_service,
+    scoring_service.start_request_file_service,
     scoring_service.start_score_monitor,
     loan_scores.start_loan_scoring,
     risk_scores.start_latest_risk_scores,

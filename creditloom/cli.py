@@ -12,13 +12,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.catalog import BATCH_JOBS, REPLAYS, STREAMS
+from creditloom.catalog import BATCH_JOBS, CATALOG_JOBS, REPLAYS, STREAMS
 from creditloom.model.release import Release
 from creditloom.session import start_session
 from creditloom.sources.registry import choose_release
 from creditloom.sources.store import StoredTable
 
-_JOBS = {job.__name__: job for job in (*BATCH_JOBS, *STREAMS, *REPLAYS)}
+_JOBS = {job.__name__: job for job in (*BATCH_JOBS, *CATALOG_JOBS, *STREAMS, *REPLAYS)}
 _PARSERS = {date: date.fromisoformat, int: int, float: float}
 _HELP = {
     "data_dir": "folder with the warehouse tables",

@@ -53,6 +53,15 @@ def is_new_loan() -> Column:
     return (folded("loan_type") == "NEW LOAN") & (folded("loan_status") != "CANCELLED")
 
 
+def exclusion_reason() -> Column:
+    """Why ``is_new_loan`` does not hold: 'not_new', 'no_status' or 'cancelled'; else null."""
+    return (
+        F.when(~folded("loan_type").eqNullSafe("NEW LOAN"), "not_new")
+        .when(F.col("loan_status").isNull(), "no_status")
+        .when(~is_new_loan(), "cancelled")
+    )
+
+
 def is_fatal_return() -> Column:
     """A debit that came back with any code but a benign one; null if it did not come back."""
     return ~folded("return_code").isin(*BENIGN_RETURN_CODES)

@@ -1,5 +1,6 @@
 """Preparing and scoring tables of applications."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,11 @@ from creditloom.functions.dates import day_of
 from creditloom.functions.lending import flag
 from creditloom.model.features import FEATURES, TEXT_FEATURES
 from creditloom.model.preparation import clean_text
-from creditloom.model.release import Release
+from creditloom.model.release import Release, chance_of_default, predicts_default, score_of
 from creditloom.sources.registry import choose_release, stored_releases
 from creditloom.sources.scratch import output_folder
 from creditloom.sources.store import StoredTable
-from creditloom.sources.warehouse import read_table
+from creditloom.sources.warehouse import SchemaError, read_source, read_table
 
 
 def prepare_features(spark: SparkSession, data_dir: str, release: str | None = None) -> DataFrame:
@@ -35,16 +36,39 @@ def rare_to_mode(spark: SparkSession, data_dir: str, release: str | None = None)
     )
 
 
+def read_applicants(spark: SparkSession, source: str, results: Collection[str]) -> DataFrame:
+    """A Parquet path or catalog table that needs only the eleven features, no id or label.
+
+    A column that is named like one of the job's ``results`` gets the prefix ``input_``.
+    """
+    rows = read_source(spark, source)
+    if missing := [name for name in FEATURES if name not in rows.columns]:
+        raise SchemaError(f"table {source} lacks the features {', '.join(missing)}")
+    clashing = [name for name in rows.columns if name.lower() in results]
+    return rows.withColumnsRenamed({name: f"input_{name}" for name in clashing})
+
+
 def score_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, release: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    release: str | None = None,
+    applicants: str | None = None,
 ) -> DataFrame:
     """Score all applications: prepared features, a 0 to 1000 score and the predicted default.
 
-    Writes ``scored_applications``.
+    ``applicants`` is a Parquet path or table name to score instead of ``model_inputs``; its other
+    columns pass through. Writes ``scored_applications``.
     """
-    applications = read_table(spark, data_dir, "model_inputs")
+    if applicants is None:
+        rows = read_table(spark, data_dir, "model_inputs")
+    else:
+        rows = read_applicants(spark, applicants, results=("score", "predicted"))
     chosen = choose_release(spark, data_dir, release)
-    scored = chosen.score_prepared(chosen.preparation.apply(applications)).drop("prob_default")
+    chance = chance_of_default(chosen.model.margin())
+    scored = chosen.preparation.apply(rows).withColumns(
+        {"score": score_of(chance), "predicted": predicts_default(chance)}
+    )
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/scored_applications")
     return table.replace(scored, release_code=chosen.code)
 

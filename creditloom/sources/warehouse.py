@@ -57,6 +57,25 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> Tables:
     return dict(zip(names, tables))
 
 
+def read_source(spark: SparkSession, source: str) -> DataFrame:
+    """Read Parquet if ``source`` holds a slash or ends in .parquet, else that table or view."""
+    is_path = "/" in source or source.endswith(".parquet")
+    if not (files.exists(spark, source) if is_path else spark.catalog.tableExists(source)):
+        raise SchemaError(f"table {source} is missing")
+    return spark.read.parquet(source) if is_path else spark.table(source)
+
+
+def read_named_tables(spark: SparkSession, sources: Mapping[str, str]) -> Tables:
+    """Read and check warehouse tables from the ``read_source`` given for each."""
+    tables = {}
+    for name, source in sources.items():
+        check_schema(name, table := read_source(spark, source))
+        # A table may be partitioned by this column, which then prunes its scans.
+        wanted = [*SCHEMAS[name], *({"snapshot_date"} & set(table.columns))]
+        tables[name] = table.select(wanted)
+    return tables
+
+
 def input_stamp(spark: SparkSession, data_dir: str, names: Iterable[str], *arguments) -> str:
     """A digest of the tables' files and a job's arguments.
 

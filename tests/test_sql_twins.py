@@ -49,6 +49,7 @@ def test_with_hot_keys_spread(spark, odd_warehouse, as_on_a_cluster, name):
         "default_rate_by_channel",
         "delinquency_backfill",
         "stream_latest_risk_score",
+        "release_promotion_gate",
     ],
 )
 def test_on_empty_tables(spark, tmp_path, name):
