@@ -48,7 +48,8 @@ def with_offers(applicants: DataFrame, release: Release) -> DataFrame:
 
     largest = F.coalesce(*map(offer_if_passing, reversed(OFFER_PERCENTS)))
     tried = scored.where(has_trials).withColumn("offer", largest)
-    return stack(tried, scored.where(~has_trials)).select("given.*", "score", "predicted", "offer.*")
+    rows = stack(tried, scored.where(~has_trials))
+    return rows.select("given.*", "score", "predicted", "offer.*")
 
 
 def score_applicants_with_offers(
