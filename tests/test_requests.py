@@ -145,4 +145,4 @@ def test_replies_keep_record_order_and_a_rerun_doubles_nothing(spark, tmp_path):
     replies = sorted(stored(spark, tmp_path, "replies").read().collect())
     assert [(number, json.loads(text)) for number, text in replies] == [(1, reply), (2, reply)]
     rejected = stored(spark, tmp_path, "rejected_requests").read().drop("date_requested")
-    assert_same_rows(rejected, [(3, "bad_json", "[{")])
+    assert_same_rows(rejected, [(3, 2, "bad_json", "[{")])
