@@ -1,16 +1,16 @@
 """An exact Jaccard self-join on word shingles, by R-trees over count vectors.
 
-Each distinct shingle set becomes a point of group counts. ``count_tree`` finds the pairs whose
-counts allow the threshold, and their texts decide.
+Each distinct shingle set becomes a point of group counts. One tree over a corpus would fit no task,
+and in so many dimensions it would prune too little. So points are dealt into *cells*, large cells
+are cut into *tiles* of bounded size, and ``tile_search`` runs a tree in each. This happens twice:
 
-One tree over a corpus would fit no task, and in so many dimensions it would prune too little. So
-the points are first dealt into *cells*, one for each of a set's rarest shingles. Sets that reach
-the threshold are sure to meet in a cell. Large cells are cut into *tiles* of bounded size.
+1. With a cell for each of a set's rarest shingles, where sets that reach the threshold are sure to
+   meet. The pairs that the counts cannot rule out join the sets into *families*.
+2. With a cell for each family. Only now do the shingles travel, and surviving pairs are verified.
 
-Grouping needs no link between sets that are connected already. It verifies only each set's best
-few partners, merges the groups, and searches again between different groups with a larger
-allowance until none is left over. A large family of near copies thus costs about as many checks as
-it has members.
+Grouping needs no link between sets that are connected already. A first search of neighbouring tiles
+connects most of a large cell, and only the rest visit all tiles. A large group of near copies thus
+costs about as many links as it has members.
 """
 
 import math
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from creditloom.llm import tables
-from creditloom.llm.arrays import ranges, rebatched, run_edges
-from creditloom.llm.count_tree import CountTree
-from creditloom.llm.shingles import shingle_keys, shingle_set
+from creditloom.llm.arrays import rebatched, run_edges
+from creditloom.llm.shingles import shingle_keys
+from creditloom.llm.tile_search import pack_counts, search_tiles
 from creditloom.operators.components import connected_components
 from creditloom.operators.skew import broadcast_if_small, lookup_join
 
@@ -35,10 +35,10 @@ from creditloom.operators.skew import broadcast_if_small, lookup_join
 _COMMON_SHINGLES = 500_000
 _COUNTING_BYTES = 16 << 20
 _OPENING_CELLS = 3
-_OPENING_TILE_POINTS = 128
-_TILE_POINTS = 1024
-_ALLOWANCE_GROWTH = 8
-_QUERIES_PER_STEP = 512
+# A point's load is this plus its shingles, where those travel. A tile takes about a fixed load.
+_POINT_LOAD = 128
+_OPENING_TILE_LOAD = 1 << 15
+_TILE_LOAD = 1 << 20
 
 _SET = pa.struct(
     {
@@ -55,7 +55,8 @@ class JaccardJoin:
 
     A similarity equal to ``threshold`` links. A text without words links with nothing. Rows with
     the same id and text are one document, and all get its result. Rows with a null id link like any
-    other. ``n_groups`` is the length of the count vectors: more groups spare more verifications.
+    other. Shingles are compared by 64-bit keys. ``n_groups`` is the length of the count vectors:
+    more groups spare more verifications.
     """
 
     def __init__(
@@ -78,7 +79,7 @@ class JaccardJoin:
         )
         copies = broadcast_if_small(self._rows.where("row != node").select("row"))
         self._nodes = sets.join(copies, "row", "left_anti").withColumnRenamed("row", "node")
-        self._members = tables.settle(_shared_cells(self._nodes))
+        self._members, self._points = self._with_shingles(self._families())
 
     def components(self) -> DataFrame:
         """``(doc_id, n_shingles, component_id, component_size)`` for every row.
@@ -107,10 +108,16 @@ class JaccardJoin:
 
         A family of near copies has very many. Prefer ``components`` where groups are enough.
         """
-        members = self._members.withColumns({"group": F.col("node"), "searches": F.lit(True)})
-        found = self._search(_all_tiles(members), allowance=None)
-        links = self._verify(tables.settle(_pairs(found))).where("is_link")
-        return links.select("doc_id", "other_id", "similarity")
+        tiles = _all_tiles(_ungrouped(self._members))
+        links = self._search(tiles, self._points, every_link=True)
+        for end in "ab":
+            ends = self._rows.select(F.col("row").alias(end), F.col("document").alias(f"at_{end}"))
+            links = lookup_join(links, ends, [end], "inner")
+        return links.select(
+            F.least("at_a", "at_b").doc_id.alias("doc_id"),
+            F.greatest("at_a", "at_b").doc_id.alias("other_id"),
+            "similarity",
+        )
 
     def _grouped(self) -> DataFrame:
         rows = tables.settle(_with_groups(self._rows, self._groups()))
@@ -119,81 +126,60 @@ class JaccardJoin:
         )
         return lookup_join(rows, groups, ["group"])
 
+    def _families(self) -> DataFrame:
+        """``(node, component)`` as if every pair were linked that the count vectors allow."""
+        members = tables.settle(_shared_cells(self._nodes))
+        place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("load"), "cell"))
+        in_largest = members.withColumn("place", place).where(F.col("place") <= _OPENING_CELLS)
+        opening = _neighbouring_tiles(in_largest, _OPENING_TILE_LOAD)
+        return self._connect(opening, members, self._nodes.select("node", "counts"))
+
+    def _with_shingles(self, families: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The families as members of cells, and their points with the keys of all shingles."""
+        width = self._width
+
+        @F.arrow_udf("binary")
+        def keys_of(texts: pa.Array) -> pa.Array:
+            keys = [shingle_keys(text.as_py(), width).tobytes() for text in texts]
+            return pa.array(keys, pa.binary())
+
+        wanted = self._nodes.join(families.toDF("node", "cell"), "node")
+        wanted = wanted.select("document", "cell", "node", "n_shingles", "counts")
+        points = tables.settle(
+            self._texts.join(broadcast_if_small(wanted, families.count()), "document")
+            .select("cell", "node", "n_shingles", "counts", keys_of("text").alias("keys"))
+            .dropDuplicates(["node"])
+        )
+        loads = points.groupBy("cell").agg(F.sum(F.col("n_shingles") + _POINT_LOAD).alias("load"))
+        members = tables.settle(lookup_join(points.select("cell", "node"), loads, ["cell"]))
+        return members, points.select("node", "counts", "keys")
+
     def _groups(self) -> DataFrame:
         """``(node, component)`` for the nodes that have a link."""
-        allowance, members = 1, self._members
-        found = self._search(_opening_tiles(members), allowance)
-        checked = self._verify(tables.settle(_pairs(found.where("is_allowed"))))
-        groups = connected_components(checked.where("is_link"))
-        while True:
-            allowance *= _ALLOWANCE_GROWTH
-            members = tables.settle(_mixed_cells(members, groups))
-            if members.isEmpty():
-                return groups
-            found = tables.settle(self._search(_all_tiles(members), allowance))
-            pairs = _pairs(found.where("is_allowed")).join(checked, ["a", "b"], "left_anti")
-            verdicts = self._verify(tables.settle(pairs))
-            checked = checked.unionByName(verdicts)
-            if not verdicts.where("is_link").isEmpty():
-                groups = connected_components(checked.where("is_link"))
-            unfinished = found.where("NOT is_allowed").select("cell")
-            if unfinished.isEmpty():
-                return groups
-            members = members.join(unfinished.distinct(), "cell", "left_semi")
-
-    def _search(self, tiles: DataFrame, allowance: int | None) -> DataFrame:
-        """``(cell, node, partner, is_allowed)`` for pairs that the count vectors cannot rule out.
-
-        A node's best ``allowance`` partners at home and on visits are allowed. A cell that holds
-        more has at least one row that is not.
-        """
-        threshold = self._threshold
+        opening = _neighbouring_tiles(self._members, _TILE_LOAD)
+        return self._connect(opening, self._members.where(F.col("load") > _TILE_LOAD), self._points)
+
+    def _connect(self, opening: DataFrame, unfinished: DataFrame, points: DataFrame) -> DataFrame:
+        """Search the opening tiles, and then the unfinished cells wherever their groups differ."""
+        links = self._search(opening, points)
+        groups = connected_components(links)
+        if unfinished.isEmpty():
+            return groups
+        more = self._search(_all_tiles(_mixed_cells(unfinished, groups)), points)
+        return groups if more.isEmpty() else connected_components(links.unionByName(more))
+
+    def _search(self, tiles: DataFrame, points: DataFrame, every_link: bool = False) -> DataFrame:
+        threshold, order = self._threshold, ["cell", "tile", "visits", "searches", "node"]
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _search_tiles(batches, threshold, allowance)
+            return search_tiles(batches, threshold, every_link)
 
-        found = (
-            tiles.join(self._nodes.select("node", "counts"), "node")
-            .select("cell", "tile", "visits", "searches", "node", "group", "counts")
-            .repartition("cell", "tile")
-            .sortWithinPartitions("cell", "tile", "visits", "searches", "node")
-            .mapInArrow(search, "cell long, node long, visits boolean, partner long, bound double")
-        )
-        if allowance is None:
-            return found
-        best = Window.partitionBy("node", "visits").orderBy(F.desc("bound"), F.desc("partner"))
-        return found.withColumn("is_allowed", F.dense_rank().over(best) <= allowance)
-
-    def _verify(self, pairs: DataFrame) -> DataFrame:
-        """Compare the true shingles of the node pairs ``(a, b)``."""
-        width, threshold = self._width, self._threshold
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                shared, union = np.zeros((2, len(batch)), np.int64)
-                for row, texts in enumerate(batch["texts"]):
-                    one, other = (shingle_set(text, width) for text in texts.as_py())
-                    shared[row] = len(one & other)
-                    union[row] = len(one) + len(other) - shared[row]
-                is_link = shared * threshold.denominator >= union * threshold.numerator
-                verdicts = batch.drop_columns("texts").append_column("is_link", pa.array(is_link))
-                yield verdicts.append_column("similarity", pa.array(shared / union))
-
-        ends = pairs.withColumn("node", F.explode(F.array("a", "b")))
-        ends = ends.join(self._rows.select(F.col("row").alias("node"), "document"), "node")
-        texts = [F.first(F.when(F.col("node") == F.col(end), F.col("text")), True) for end in "ab"]
         return tables.settle(
-            self._texts.join(broadcast_if_small(ends, 2 * pairs.count()), "document")
-            .groupBy("a", "b")
-            .agg(
-                F.min("document").doc_id.alias("doc_id"),
-                F.max("document").doc_id.alias("other_id"),
-                F.array(*texts).alias("texts"),
-            )
-            .mapInArrow(
-                compare,
-                "a long, b long, doc_id long, other_id long, is_link boolean, similarity double",
-            )
+            tiles.select(*order, "group")
+            .join(points, "node")
+            .repartition("cell", "tile")
+            .sortWithinPartitions(order)
+            .mapInArrow(search, "a bigint, b bigint, similarity double")
         )
 
 
@@ -243,7 +229,7 @@ def _describe_sets(texts: DataFrame, width: int, threshold: Fraction, n_groups:
             "n_shingles": len(keys),
             "digest": xxhash.xxh3_128_digest(keys),
             "cells": keys[rarest_first[:n_cells]].view(np.int64),
-            "counts": _pack_counts(counts),
+            "counts": pack_counts(counts),
         }
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,18 +242,8 @@ def _describe_sets(texts: DataFrame, width: int, threshold: Fraction, n_groups:
     return described.select(F.monotonically_increasing_id().alias("row"), "document", "set.*")
 
 
-def _pack_counts(counts: np.ndarray) -> bytes:
-    """The narrowest integer width that holds the counts, then the counts."""
-    narrow = counts.astype(np.min_scalar_type(counts.max()))
-    return bytes([narrow.itemsize]) + narrow.tobytes()
-
-
-def _unpack_counts(packed: pa.BinaryArray) -> np.ndarray:
-    return np.array([np.frombuffer(one, f"u{one[0]}", offset=1) for one in packed.to_pylist()])
-
-
 def _shared_cells(nodes: DataFrame) -> DataFrame:
-    """``(cell, node, n_members)`` for cells of several nodes; of those with equal members, one."""
+    """``(cell, node, load)`` for cells of several nodes; of those with equal members, one."""
     members = nodes.select("node", F.explode("cells").alias("cell"))
     cells = tables.settle(
         members.groupBy("cell")
@@ -279,7 +255,7 @@ def _shared_cells(nodes: DataFrame) -> DataFrame:
         .where("n_members > 1")
         .groupBy("n_members", "first", "fingerprint")
         .agg(F.min("cell").alias("cell"))
-        .select("cell", "n_members")
+        .select("cell", (F.col("n_members") * _POINT_LOAD).alias("load"))
     )
     return members.join(broadcast_if_small(cells), "cell")
 
@@ -291,7 +267,7 @@ def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _mixed_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of cells that hold several groups. All but a cell's largest group must search."""
-    members = tables.settle(_with_groups(members.select("cell", "node", "n_members"), groups))
+    members = tables.settle(_with_groups(members, groups))
     mixed = (
         members.groupBy("cell", "group")
         .count()
@@ -303,83 +279,30 @@ def _mixed_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup_join(members, mixed, ["cell"], "inner").select(*members.columns, searches)
 
 
-def _with_homes(members: DataFrame, tile_points: int) -> DataFrame:
-    members = members.withColumn("n_tiles", F.ceil(F.col("n_members") / tile_points))
-    return members.withColumn("home", F.pmod(F.xxhash64("node"), "n_tiles"))
+def _ungrouped(members: DataFrame) -> DataFrame:
+    return members.withColumns({"group": F.col("node"), "searches": F.lit(True)})
 
 
-def _sent_to(members: DataFrame, tiles: Column) -> DataFrame:
-    sent = members.withColumn("tile", F.explode(tiles))
-    return sent.withColumn("visits", F.col("tile") != F.col("home"))
+def _sent_to(members: DataFrame, tile_load: int, tiles: Column) -> DataFrame:
+    """Give each member a ``home`` among its cell's ``n_tiles``, and a row in each of ``tiles``."""
+    return (
+        members.withColumn("n_tiles", F.ceil(F.col("load") / tile_load))
+        .withColumn("home", F.pmod(F.xxhash64("node"), "n_tiles"))
+        .withColumn("tile", F.explode(tiles))
+        .withColumn("visits", F.col("tile") != F.col("home"))
+    )
 
 
-def _opening_tiles(members: DataFrame) -> DataFrame:
-    """A cheap start that connects most families: a node searches two tiles of its largest cells."""
-    largest_first = Window.partitionBy("node").orderBy(F.desc("n_members"), "cell")
-    members = (
-        members.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") <= _OPENING_CELLS)
-        .withColumns({"group": F.col("node"), "searches": F.lit(True)})
-    )
+def _neighbouring_tiles(members: DataFrame, tile_load: int) -> DataFrame:
+    """Every member searches its home and visits the next tile, which joins all tiles in a ring."""
     home_and_next = F.array_distinct(F.array("home", (F.col("home") + 1) % F.col("n_tiles")))
-    return _sent_to(_with_homes(members, _OPENING_TILE_POINTS), home_and_next)
+    return _sent_to(_ungrouped(members), tile_load, home_and_next)
 
 
 def _all_tiles(members: DataFrame) -> DataFrame:
     """Every member lives in one tile of its cell, and those that search visit all the others."""
-    everywhere = F.sequence(F.lit(0), F.col("n_tiles") - 1)
-    tiles = F.when(F.col("searches"), everywhere).otherwise(F.array("home"))
-    return _sent_to(_with_homes(members, _TILE_POINTS), tiles)
-
-
-def _pairs(found: DataFrame) -> DataFrame:
-    ends = ("node", "partner")
-    return found.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-
-
-def _search_tiles(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction, allowance: int | None
-) -> Iterator[pa.RecordBatch]:
-    """Search sorted tiles. Whatever a row looks for comes before it, so visitors only stream by."""
-    carried = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*carried, batch])
-        cell, tile, visits = (np.asarray(rows[name]) for name in ("cell", "tile", "visits"))
-        tiles = np.r_[0, np.cumsum((cell[1:] != cell[:-1]) | (tile[1:] != tile[:-1]))]
-        yield from _best_partners(rows, tiles, len(rows) - len(batch), threshold, allowance)
-        carried = [rows.filter((tiles == tiles[-1]) & ~visits)]
-
-
-def _best_partners(
-    rows: pa.RecordBatch, tiles: np.ndarray, first: int, threshold: Fraction, allowance: int | None
-) -> Iterator[pa.RecordBatch]:
-    """For each searching row from ``first`` on, one partner more than allowed, the best first."""
-    cell, node, group, visits, searches = (
-        np.asarray(rows[name]) for name in ("cell", "node", "group", "visits", "searches")
-    )
-    counts, residents = _unpack_counts(rows["counts"]), np.flatnonzero(~visits)
-    tree = CountTree(counts[residents], tiles[residents])
-
-    def partners_of(seekers: np.ndarray) -> pa.RecordBatch:
-        def is_wanted(query: np.ndarray, point: np.ndarray) -> np.ndarray:
-            one, other = seekers[query], residents[point]
-            # Of two nodes that both search, the higher one reports the pair.
-            return (group[one] != group[other]) & (~searches[other] | (node[one] > node[other]))
-
-        query, point, bound = tree.search(counts[seekers], tiles[seekers], threshold, is_wanted)
-        one, partner = seekers[query], node[residents[point]]
-        found = pa.record_batch(
-            [cell[one], node[one], visits[one], partner, bound],
-            ["cell", "node", "visits", "partner", "bound"],
-        )
-        if allowance is None:
-            return found
-        order, edges = np.lexsort((-partner, -bound, one)), run_edges(one)
-        return found.take(order[ranges(edges[:-1], np.minimum(np.diff(edges), allowance + 1))])
-
-    seekers = first + np.flatnonzero(searches[first:])
-    for start in range(0, len(seekers), _QUERIES_PER_STEP):
-        yield partners_of(seekers[start : start + _QUERIES_PER_STEP])
+    everywhere = F.when(F.col("searches"), F.sequence(F.lit(0), F.col("n_tiles") - 1))
+    return _sent_to(members, _TILE_LOAD, everywhere.otherwise(F.array("home")))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A text's set of word shingles, exactly and as hashes.
+"""A text's set of word shingles, as 64-bit keys.
 
 Words are parted by ASCII white space, with A to Z lower-cased. A text of fewer words than the width
 is one shingle, and a text without words has none.
@@ -14,13 +14,8 @@ _LENGTH_BITS = 6
 _LONGEST = 2**_LENGTH_BITS - 1
 
 
-def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
-    words = text.lower().split()
-    return set(zip(*(words[step:] for step in range(min(width, len(words))))))
-
-
 def shingle_keys(text: bytes, width: int) -> np.ndarray:
-    """The ascending hashes of the distinct shingles.
+    """The ascending keys of the distinct shingles.
 
     The top bits put shingles of long words first. Long words are rare, so this is a fair guess at
     the order of rarity that costs no counting.

@@ -40,7 +40,7 @@ def brute_force(rows: list[tuple], width: int, threshold: Fraction) -> list[tupl
     sets = [shingles(text, width) for _, text in rows]
     groups = [{n} for n in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
-        if similarity(sets[a], sets[b]) >= threshold:
+        if b not in groups[a] and similarity(sets[a], sets[b]) >= threshold:
             merged = groups[a] | groups[b]
             for member in merged:
                 groups[member] = merged
@@ -75,22 +75,22 @@ def test_components_and_links_equal_brute_force(spark):
 
 
 def test_tiny_tiles_and_a_weak_bound_lose_no_link(spark, as_on_a_large_corpus, monkeypatch):
-    settings = {"_TILE_POINTS": 8, "_OPENING_TILE_POINTS": 3, "_ALLOWANCE_GROWTH": 6}
-    for name, value in {**settings, "_COMMON_SHINGLES": 0}.items():
+    settings = {"_TILE_LOAD": 1000, "_OPENING_TILE_LOAD": 400, "_COMMON_SHINGLES": 0}
+    for name, value in settings.items():
         monkeypatch.setattr(near_copies, name, value)
     join = JaccardJoin(documents(spark, corpus()), n_groups=2)
     assert_same_rows(join.components(), brute_force(corpus(), 5, Fraction(4, 5)))
 
 
-def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
-    verify, checks = JaccardJoin._verify, []
+def test_a_large_family_near_the_threshold_is_not_listed_pair_by_pair(spark, monkeypatch):
+    search, emitted = JaccardJoin._search, []
 
-    def counting(join, pairs):
-        checks.append(pairs.count())
-        return verify(join, pairs)
+    def counting(*arguments):
+        emitted.append((links := search(*arguments)).count())
+        return links
 
-    monkeypatch.setattr(JaccardJoin, "_verify", counting)
-    rows = [(n, edited(prose(0, 200), n, 1)) for n in range(1500)]
-    components = JaccardJoin(documents(spark, rows)).components().collect()
-    assert {row.component_id for row in components} == {0}
-    assert sum(checks) < 4 * len(rows)
+    monkeypatch.setattr(JaccardJoin, "_search", counting)
+    rows = [(n, edited(prose(0, 140), n, 1 + n % 4)) for n in range(400)]
+    components = JaccardJoin(documents(spark, rows)).components()
+    assert_same_rows(components, brute_force(rows, 5, Fraction(4, 5)))
+    assert sum(emitted) < 10 * len(rows)
