@@ -24,8 +24,8 @@ def rebatched(
             room -= offsets[stop] - offsets[start]
             start = stop
             if room <= 0:
-                yield pa.concat_batches(pending)
-                pending, room = [], n_bytes
+                pending, room = [pa.concat_batches(pending)], n_bytes
+                yield pending.pop()
     if pending:
         yield pa.concat_batches(pending)
     # The worker lives on for other tasks, and Arrow would keep what it has freed.

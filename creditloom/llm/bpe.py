@@ -15,6 +15,7 @@ import hashlib
 import heapq
 from array import array
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -52,7 +53,9 @@ _WORD_SEPARATOR = b"\xff"
 _RARE = 255
 _BLOCK_BYTES = 16 << 20
 _ITEMS_PER_STEP = 1 << 16
+_PIECES_PER_STEP = 1 << 10
 
+_WORDS = pa.list_(pa.binary())
 _BLOCK = pa.schema(
     {
         "doc_ids": pa.list_(pa.int64()),
@@ -151,13 +154,20 @@ def _answered_blocks(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: i
     return blocks.drop("requests").join(answers.hint("merge"), "block", "left")
 
 
-def _split_block(batch: pa.RecordBatch, n_buckets: int) -> dict:
-    pieces, picks, offsets = distinct_pieces(batch["text"])
+def _split_words(texts: pa.Array) -> tuple[pa.BinaryArray, pa.ListArray]:
+    """The distinct words, and each text as a list of their numbers."""
+    pieces, picks, offsets = distinct_pieces(texts)
     find_words = regex.compile(WORD_PATTERN).findall
-    found = pa.array(map(find_words, pieces), pa.list_(pa.binary()), size=len(pieces))
+    steps = (pa.array(map(find_words, step), _WORDS) for step in batched(pieces, _PIECES_PER_STEP))
+    found = pa.concat_arrays([pa.array([], _WORDS), *steps])
     words = found.values.dictionary_encode()
-    spelled = chain_lists(list_array(words.indices, found.offsets), picks, offsets)
-    words, word_at = words.dictionary, spelled.values.to_numpy()
+    return words.dictionary, chain_lists(list_array(words.indices, found.offsets), picks, offsets)
+
+
+def _split_block(batch: pa.RecordBatch, n_buckets: int) -> dict:
+    words, spelled = _split_words(batch["text"])
+    pa.default_memory_pool().release_unused()
+    word_at = spelled.values.to_numpy()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
     buckets = (hashes % n_buckets).astype(np.int32)
 

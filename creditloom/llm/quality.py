@@ -50,9 +50,9 @@ def fit_quality_model(
         .select("doc_id", "label", statistics_of("text").alias("statistics"))
         .groupBy("doc_id", "label")
         .agg(F.min("statistics").alias("statistics"))
-        .toArrow()
-        .sort_by("doc_id")
     )
+    with tables.frugally(docs.sparkSession):
+        examples = examples.toArrow().sort_by("doc_id")
     rows = examples["statistics"].combine_chunks().flatten().to_numpy()
     return fit_forest(rows.reshape(-1, len(STATISTICS)), examples["label"].to_numpy(), settings)
 

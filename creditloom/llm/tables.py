@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 from creditloom.operators.skew import broadcast_if_small
 from creditloom.sources.scratch import materialize
 
-_FRUGAL_SETTINGS = {
-    # Free a query's shuffle files when it ends, not at some later garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Both the executor and its Python worker hold several copies of a batch.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # For rows of a megabyte or more that are compressed already.
 _PACKED_PARQUET = {
@@ -75,15 +71,21 @@ def parts_for(spark: SparkSession, n_bytes: int, part_bytes: int) -> int:
 
 @contextmanager
 def frugally(spark: SparkSession) -> Iterator[None]:
-    """Spare the executors' disks and memory in the queries that run inside the ``with`` block."""
-    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
-    for name, value in _FRUGAL_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Spare the executors' disks and memory.
+
+    Inside the ``with`` block, a query's shuffle files are freed when it ends, not at some later
+    garbage collection. A session that has not chosen a size for Arrow batches also gets a small
+    one, since an executor and its Python worker each hold several copies of a batch. That setting
+    stays, because operators return plans that run later.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def settle(rows: DataFrame) -> DataFrame:

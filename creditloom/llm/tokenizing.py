@@ -18,6 +18,7 @@ from creditloom.llm.arrays import binary_array, chain_lists, flat_bytes, int_lis
 BATCH_BYTES = 4 << 20
 _CACHED_PIECES = 600_000
 _LONGEST_CACHED = 64
+_BYTES_PER_STEP = 1 << 18
 
 # Texts are cut before a space that follows anything but white space, and before a full stop or
 # comma that follows a letter. The tables give each byte a bit for either rule.
@@ -42,19 +43,23 @@ def distinct_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]
     text's offset in that sequence.
     """
     data, offsets = flat_bytes(texts)
-    before, after = (
-        np.frombuffer(data.tobytes().translate(table), np.uint8)
-        for table in (_BEFORE_CUT, _AFTER_CUT)
-    )
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = before[:-1] & after[1:]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = _word_ends(data, offsets)
     pieces = binary_array(data, cuts).dictionary_encode()
     distinct = pieces.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
     return distinct, pieces.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
 
+def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    is_cut = np.zeros(len(data) + 1, bool)
+    for start in range(0, len(data), _BYTES_PER_STEP):
+        step = data[start : start + _BYTES_PER_STEP + 1].tobytes()
+        before = np.frombuffer(step.translate(_BEFORE_CUT), np.uint8)
+        after = np.frombuffer(step.translate(_AFTER_CUT), np.uint8)
+        is_cut[start + 1 : start + len(step)] = before[:-1] & after[1:]
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 @dataclass(frozen=True)
 class TextEncoder:
     """A tokenizer of the ``tokenizers`` library, in a form that travels to the executors."""
