@@ -35,6 +35,8 @@ from creditloom.operators.skew import broadcast_if_small, lookup_join
 _COMMON_SHINGLES = 500_000
 _COUNTING_BYTES = 16 << 20
 _OPENING_CELLS = 3
+# With more in each group, the counts of unrelated sets would look alike.
+_SHINGLES_PER_GROUP = 8
 # A point's load is this plus its shingles, where those travel. A tile takes about a fixed load.
 _POINT_LOAD = 128
 _OPENING_TILE_LOAD = 1 << 15
@@ -55,8 +57,8 @@ class JaccardJoin:
 
     A similarity equal to ``threshold`` links. A text without words links with nothing. Rows with
     the same id and text are one document, and all get its result. Rows with a null id link like any
-    other. Shingles are compared by 64-bit keys. ``n_groups`` is the length of the count vectors:
-    more groups spare more verifications.
+    other. Shingles are compared by 64-bit keys. ``n_groups`` is the length of the count vectors,
+    which is doubled as often as a large set needs. More groups spare more verifications.
     """
 
     def __init__(
@@ -64,7 +66,7 @@ class JaccardJoin:
     ):
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
-        self._width = width
+        self._width, self._n_groups = width, n_groups
         self._threshold = Fraction(threshold).limit_denominator(10_000)
         self._texts = docs.select(tables.document_key().alias("document"), tables.text_as_bytes())
         sets = tables.settle(_describe_sets(self._texts, width, self._threshold, n_groups))
@@ -169,10 +171,11 @@ class JaccardJoin:
         return groups if more.isEmpty() else connected_components(links.unionByName(more))
 
     def _search(self, tiles: DataFrame, points: DataFrame, every_link: bool = False) -> DataFrame:
-        threshold, order = self._threshold, ["cell", "tile", "visits", "searches", "node"]
+        threshold, n_groups = self._threshold, self._n_groups
+        order = ["cell", "tile", "visits", "searches", "node"]
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return search_tiles(batches, threshold, every_link)
+            return search_tiles(batches, threshold, n_groups, every_link)
 
         return tables.settle(
             tiles.select(*order, "group")
@@ -224,7 +227,8 @@ def _describe_sets(texts: DataFrame, width: int, threshold: Fraction, n_groups:
         rarest_first = np.argsort(levels[nearest] * (common[nearest] == keys), kind="stable")
         # A partner lacks fewer shingles than this, so the first that both hold is among them.
         n_cells = len(keys) - math.ceil(threshold * len(keys)) + 1
-        counts = np.bincount((keys % n_groups).astype(np.intp), minlength=n_groups)
+        length = n_groups << (len(keys) // (_SHINGLES_PER_GROUP * n_groups)).bit_length()
+        counts = np.bincount((keys % length).astype(np.intp), minlength=length)
         return {
             "n_shingles": len(keys),
             "digest": xxhash.xxh3_128_digest(keys),

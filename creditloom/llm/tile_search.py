@@ -25,31 +25,41 @@ def pack_counts(counts: np.ndarray) -> bytes:
 
 
 def search_tiles(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction, every_link: bool
+    batches: Iterator[pa.RecordBatch], threshold: Fraction, n_groups: int, every_link: bool
 ) -> Iterator[pa.RecordBatch]:
     """Links ``(a, b, similarity)``: all of them, or only those that join two groups.
 
-    If the rows bring the ``keys`` of their shingles, the pairs that the tree lets through are
-    verified. Otherwise they all count, with a similarity of 1.
+    The tree holds the counts folded to ``n_groups``. If the rows bring the ``keys`` of their
+    shingles, these verify the pairs that it lets through. Otherwise the similarity is only the
+    upper bound that the unfolded counts give.
     """
     carried = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*carried, batch])
-        tiles = _Tiles(rows, threshold)
+        tiles = _Tiles(rows, threshold, n_groups)
         links = list(tiles.links(len(rows) - len(batch), every_link))
         yield pa.RecordBatch.from_struct_array(pa.array(links, _LINK))
         carried = [tiles.last_residents()]
 
 
+def _folded(counts: np.ndarray, n_groups: int) -> np.ndarray:
+    """The counts that a divisor of their number of groups would have given."""
+    if len(counts) == n_groups:
+        return counts
+    folded = counts.reshape(-1, n_groups).sum(axis=0)
+    return folded.astype(np.min_scalar_type(folded.max()))
+
+
 class _Tiles:
-    def __init__(self, rows: pa.RecordBatch, threshold: Fraction):
+    def __init__(self, rows: pa.RecordBatch, threshold: Fraction, n_groups: int):
         cell, tile, visits, self._searches, self._nodes, self._groups = (
             np.array(rows[name]) for name in ("cell", "tile", "visits", "searches", "node", "group")
         )
         self._rows, self._threshold, self._residents = rows, threshold, np.flatnonzero(~visits)
         self._tiles = np.r_[0, np.cumsum((cell[1:] != cell[:-1]) | (tile[1:] != tile[:-1]))]
         packed = rows["counts"].to_pylist()
-        self._counts = np.array([np.frombuffer(one, f"u{one[0]}", offset=1) for one in packed])
+        self._unfolded = [np.frombuffer(one, f"u{one[0]}", offset=1) for one in packed]
+        self._counts = np.array([_folded(counts, n_groups) for counts in self._unfolded])
         self._tree = CountTree(self._counts[self._residents], self._tiles[self._residents])
         self._keys = None
         if "keys" in rows.column_names:
@@ -98,9 +108,11 @@ class _Tiles:
         return seekers[query[order]], self._residents[point[order]]
 
     def _overlap(self, row: int, other: int) -> tuple[int, int]:
-        """The sizes of two rows' intersection and union."""
+        """The sizes of two rows' intersection and union, or without keys the bounds on them."""
         if self._keys is None:
-            return 1, 1
+            pair = self._unfolded[row], self._unfolded[other]
+            own, theirs = (_folded(counts, min(map(len, pair))) for counts in pair)
+            return int(np.minimum(own, theirs).sum()), int(np.maximum(own, theirs).sum())
         own, theirs = self._keys[row], self._keys[other]
         shared = np.count_nonzero(own.take(own.searchsorted(theirs), mode="clip") == theirs)
         return shared, len(own) + len(theirs) - shared

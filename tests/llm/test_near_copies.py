@@ -17,6 +17,8 @@ def corpus() -> list[tuple]:
     texts += [" ".join(prose(20, 200).split()[4 * n : 4 * n + 100]) for n in range(12)]
     texts += [" ".join(f"w{n}" for n in range(length)) for length in (8, 9, 11, 12)]
     texts += [f"{prose(21, 70)} {prose(30 + n, 5 + n)}" for n in range(25)]
+    # Two linked sets whose count vectors differ in length.
+    texts += [" ".join(prose(22, 2100).split()[:length]) for length in (2000, 2100)]
     return ODD_ROWS + [(400 - n, text) for n, text in enumerate(texts)]
 
 
