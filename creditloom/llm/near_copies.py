@@ -15,6 +15,7 @@ costs about as many links as it has members.
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from fractions import Fraction
 
 import numpy as np
@@ -30,6 +31,7 @@ from creditloom.llm.shingles import shingle_keys
 from creditloom.llm.tile_search import pack_counts, search_tiles
 from creditloom.operators.components import connected_components
 from creditloom.operators.skew import broadcast_if_small, lookup_join
+from creditloom.sources.scratch import briefly_materialized
 
 # These settings decide where and when a pair is found, never whether.
 _COMMON_SHINGLES = 500_000
@@ -69,7 +71,8 @@ class JaccardJoin:
         self._width, self._n_groups = width, n_groups
         self._threshold = Fraction(threshold).limit_denominator(10_000)
         self._texts = docs.select(tables.document_key().alias("document"), tables.text_as_bytes())
-        sets = tables.settle(_describe_sets(self._texts, width, self._threshold, n_groups))
+        self._scratch = ExitStack()
+        sets = self._stored(_describe_sets(self._texts, width, self._threshold, n_groups))
 
         # Of the rows with one set, the first stands for all as a node of the graph.
         by_digest = sets.where("n_shingles > 0").groupBy("digest")
@@ -83,6 +86,13 @@ class JaccardJoin:
         self._nodes = sets.join(copies, "row", "left_anti").withColumnRenamed("row", "node")
         self._members, self._points = self._with_shingles(self._families())
 
+    def __enter__(self) -> "JaccardJoin":
+        return self
+
+    def __exit__(self, *_) -> None:
+        """Remove the large scratch tables now, instead of when the application ends."""
+        self._scratch.close()
+
     def components(self) -> DataFrame:
         """``(doc_id, n_shingles, component_id, component_size)`` for every row.
 
@@ -121,6 +131,10 @@ class JaccardJoin:
             "similarity",
         )
 
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        with tables.frugally(rows.sparkSession):
+            return self._scratch.enter_context(briefly_materialized(rows))
+
     def _grouped(self) -> DataFrame:
         rows = tables.settle(_with_groups(self._rows, self._groups()))
         groups = rows.groupBy("group").agg(
@@ -147,7 +161,7 @@ class JaccardJoin:
 
         wanted = self._nodes.join(families.toDF("node", "cell"), "node")
         wanted = wanted.select("document", "cell", "node", "n_shingles", "counts")
-        points = tables.settle(
+        points = self._stored(
             self._texts.join(broadcast_if_small(wanted, families.count()), "document")
             .select("cell", "node", "n_shingles", "counts", keys_of("text").alias("keys"))
             .dropDuplicates(["node"])
@@ -314,9 +328,11 @@ def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
 
     Texts without words all stay. Rows with the same id and text stay or go together.
     """
-    return tables.without_documents(docs, JaccardJoin(docs, width, threshold).later_members())
+    with JaccardJoin(docs, width, threshold) as join:
+        return tables.without_documents(docs, join.later_members())
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by sharing 90% of their three-word shingles."""
-    return JaccardJoin(tables.read_corpus(spark, data_dir), width=3, threshold=0.9).components()
+    with JaccardJoin(tables.read_corpus(spark, data_dir), width=3, threshold=0.9) as join:
+        return join.components()
