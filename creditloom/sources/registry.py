@@ -22,19 +22,22 @@ def with_code_name(
 
 
 class Releases:
-    """The releases in a registry table: four small JSON artifacts under each code."""
+    """The releases in a registry table: four small JSON artifacts under each code.
+
+    Only the codes are read at first. A release's artifacts are fetched when it is loaded.
+    """
 
     def __init__(self, registry: DataFrame, features: Sequence[str] = FEATURES):
         self._features = features
-        self._payloads: dict[int, dict[str, str]] = {}
-        for row in registry.where(F.col("kind").isin(*ARTIFACT_KINDS)).collect():
-            self._payloads.setdefault(row.code, {})[row.kind] = row.payload
-        self.codes = sorted(code for code, kinds in self._payloads.items() if "model" in kinds)
+        self._artifacts = registry.where(F.col("kind").isin(*ARTIFACT_KINDS))
+        models = registry.where(F.col("kind") == "model").select("code")
+        self.codes = sorted({row.code for row in models.collect()})
         if not self.codes:
             raise ReleaseError("the registry holds no model")
 
     def load(self, code: int) -> Release:
-        return Release.from_payloads(code, self._payloads.get(code, {}), self._features)
+        payloads = self._artifacts.where(F.col("code") == code).select("kind", "payload")
+        return Release.from_payloads(code, dict(payloads.collect()), self._features)
 
     def latest(self) -> Release:
         return self.load(self.codes[-1])
