@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from creditloom.catalog import BATCH_JOBS
+from creditloom.model.features import FEATURES
 from creditloom.operators.components import connected_components
 from creditloom.plans.portfolio import linked_borrowers
 from tests.odd_rows import bureau_inquiry, loan, snapshot
@@ -62,6 +63,13 @@ TABLES = {
         ),
         *rows("kind detail_id state_id", ("address", 1, 1)),
         *rows("kind detail_id acc_len_year routing_num account_num", ("bank", 1, 2, "r", "a")),
+        *rows(
+            "kind detail_id bank_name",
+            ("bank", 2, "chase"),
+            ("bank", 3, "JP Chase"),
+            ("bank", 4, "JP Chase"),
+            ("bank", 5, "Oak Bank"),
+        ),
     ],
     "leads": rows(
         "applicant_id lead_date credit_risk_score",
@@ -190,6 +198,76 @@ EXPECTED = {
         "n_rows tp fp fn tn precision_rate recall_rate accuracy roc_auc",
         (5, 1, 1, 0, 2, 0.5, 1.0, 0.75, 2.5 / 3),
     ),
+    # Applications 1, 2 and 5 score 269, and the other two 731.
+    "score_cutoff_table": (
+        "cutoff n_approved approved_default_rate true_positive_rate false_positive_rate",
+        *((cutoff, 5, 0.25, 0.0, 0.0) for cutoff in range(0, 270, 10)),
+        *((cutoff, 2, 0.0, 1.0, 1 / 3) for cutoff in range(270, 740, 10)),
+        *((cutoff, 0, None, 1.0, 1.0) for cutoff in range(740, 1010, 10)),
+    ),
+    "score_deciles": (
+        "decile n_rows n_defaults captured_share lift",
+        (1, 1, 1, 1.0, 4.0),
+        *((decile, 1, 0, 1.0, 0.0) for decile in (3, 6, 8)),
+    ),
+    "decline_reasons": (
+        "input_id feature contribution",
+        *((n, name, 2.0 if name == "pti" else 0.0) for n in (1, 2, 5) for name in FEATURES),
+    ),
+    "bureau_score_power": (
+        "score_name n_scored n_defaults coverage roc_auc",
+        ("risk_score", 1, 1, 0.5, None),
+        ("bank_behavior_score", 0, 0, 0.0, None),
+        ("credit_risk_score", 1, 1, 0.5, None),
+        ("model_score", 2, 1, 1.0, 0.5),
+    ),
+    "score_band_outcomes": (
+        "score_band n_loans n_labelled n_fpd n_zpd n_fatal n_late funded_total payments_total",
+        (7, 2, 2, 1, 0, 1, 1, 1000, 0),
+    ),
+    "default_rate_by_channel": (
+        "lead_source affiliate advertisement n_loans n_fatal fpd_rate",
+        ("(none)", "(none)", "(none)", 2, 1, 0.5),
+        ("(none)", "(none)", "(all)", 2, 1, 0.5),
+        ("(none)", "(all)", "(all)", 2, 1, 0.5),
+        ("(all)", "(all)", "(all)", 2, 1, 0.5),
+    ),
+    "vintage_return_curves": (
+        "funding_month period_number n_loans n_billed n_first_returns cumulative_rate",
+        (date(2021, 10, 1), 1, 2, 1, 1, 0.5),
+        (date(2021, 10, 1), 2, 2, 1, 1, 1.0),
+    ),
+    "default_label_reconciliation": (
+        "loan_id is_fpd evidence disagrees",
+        (1, 1, "fatal", False),
+        (2, 0, "no_payment", False),
+    ),
+    "ambiguous_profiles": (
+        "customer_id kind n_details n_variants pick_matters",
+        (1, "employer", 2, 2, True),
+        (3, "bank", 2, 2, True),
+    ),
+    "bank_name_spellings": (
+        "spelling canonical_name rule_matched n_accounts share_of_canonical",
+        ("chase", "CHASE", True, 1, 1 / 3),
+        ("JP Chase", "CHASE", True, 2, 2 / 3),
+        ("Oak Bank", "OAK BANK", False, 1, 1.0),
+    ),
+    "warehouse_orphan_audit": (
+        "key_column n_rows n_null n_orphans n_orphan_keys",
+        ("loans.applicant_id", 4, 0, 1, 1),
+        ("loans.customer_id", 4, 0, 2, 2),
+        ("applicants.status_id", 2, 0, 1, 1),
+        ("borrowers.pay_frequency_type_id", 2, 0, 1, 1),
+        ("borrower_links.customer_id", 10, 0, 1, 1),
+        ("borrower_links.detail_id", 10, 0, 1, 1),
+        ("borrower_details.state_id", 1, 0, 0, 0),
+        ("borrower_details.resident_type_id", 1, 1, 0, 0),
+        ("leads.applicant_id", 4, 0, 0, 0),
+        ("loan_payments.loan_id", 4, 0, 0, 0),
+        ("delinquency_snapshots.customer_id", 6, 0, 1, 1),
+        ("bureau_responses.entity_id", 3, 0, 0, 0),
+    ),
 }
 
 
