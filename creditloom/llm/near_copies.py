@@ -167,8 +167,8 @@ class JaccardJoin:
             .dropDuplicates(["node"])
         )
         loads = points.groupBy("cell").agg(F.sum(F.col("n_shingles") + _POINT_LOAD).alias("load"))
-        members = tables.settle(lookup_join(points.select("cell", "node"), loads, ["cell"]))
-        return members, points.select("node", "counts", "keys")
+        members = lookup_join(points.select("cell", "node", "n_shingles"), loads, ["cell"])
+        return tables.settle(members), points.select("node", "counts", "keys")
 
     def _groups(self) -> DataFrame:
         """``(node, component)`` for the nodes that have a link."""
@@ -181,7 +181,7 @@ class JaccardJoin:
         groups = connected_components(links)
         if unfinished.isEmpty():
             return groups
-        more = self._search(_all_tiles(_mixed_cells(unfinished, groups)), points)
+        more = self._search(_all_tiles(_mixed_cells(unfinished, groups, self._threshold)), points)
         return groups if more.isEmpty() else connected_components(links.unionByName(more))
 
     def _search(self, tiles: DataFrame, points: DataFrame, every_link: bool = False) -> DataFrame:
@@ -261,8 +261,8 @@ def _describe_sets(texts: DataFrame, width: int, threshold: Fraction, n_groups:
 
 
 def _shared_cells(nodes: DataFrame) -> DataFrame:
-    """``(cell, node, load)`` for cells of several nodes; of those with equal members, one."""
-    members = nodes.select("node", F.explode("cells").alias("cell"))
+    """``(cell, node, n_shingles, load)`` for cells of several nodes; of equal cells, one."""
+    members = nodes.select("node", "n_shingles", F.explode("cells").alias("cell"))
     cells = tables.settle(
         members.groupBy("cell")
         .agg(
@@ -283,18 +283,29 @@ def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
-def _mixed_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of cells that hold several groups. All but a cell's largest group must search."""
+def _mixed_cells(members: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members of cells that hold several groups. All but a cell's largest group must search.
+
+    Sets of the largest group stay behind if they are too small or too large for every searcher.
+    """
     members = tables.settle(_with_groups(members, groups))
-    mixed = (
-        members.groupBy("cell", "group")
-        .count()
-        .groupBy("cell")
-        .agg(F.max(F.struct("count", "group")).group.alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1")
+    size, searches = F.col("n_shingles"), F.col("group") != F.col("largest")
+    spans = members.groupBy("cell", "group").agg(
+        F.count("*").alias("count"), F.min(size).alias("fewest"), F.max(size).alias("most")
+    )
+    largest = spans.groupBy("cell").agg(F.max(F.struct("count", "group")).group.alias("largest"))
+    searchers = (
+        lookup_join(spans, largest, ["cell"], "inner", measure=members)
+        .where(searches)
+        .groupBy("cell", "largest")
+        .agg(F.min("fewest").alias("fewest"), F.max("most").alias("most"))
+    )
+    part, whole = threshold.as_integer_ratio()
+    return (
+        lookup_join(members, searchers, ["cell"], "inner")
+        .where((size * whole >= F.col("fewest") * part) & (size * part <= F.col("most") * whole))
+        .select(*members.columns, searches.alias("searches"))
     )
-    searches = (F.col("group") != F.col("largest")).alias("searches")
-    return lookup_join(members, mixed, ["cell"], "inner").select(*members.columns, searches)
 
 
 def _ungrouped(members: DataFrame) -> DataFrame:

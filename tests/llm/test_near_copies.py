@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 
+from creditloom.functions.literals import literal_rows
 from creditloom.llm import near_copies
 from creditloom.llm.count_tree import CountTree
 from creditloom.llm.near_copies import JaccardJoin
@@ -84,6 +85,16 @@ def test_tiny_tiles_and_a_weak_bound_lose_no_link(spark, as_on_a_large_corpus, m
     assert_same_rows(join.components(), brute_force(corpus(), 5, Fraction(4, 5)))
 
 
+def test_a_family_meets_an_outsider_only_with_sets_of_a_size_that_could_link(spark):
+    family, outsider = [79, 80, 125, 126], 100
+    rows = [(1, size, size) for size in [*family, outsider]] + [(2, size, size) for size in family]
+    members = literal_rows(spark, rows, "cell bigint, node bigint, n_shingles bigint")
+    groups = literal_rows(spark, [(node, 79) for node in family], "node bigint, component bigint")
+    meeting = near_copies._mixed_cells(members, groups, Fraction(4, 5))
+    expected = [(1, 80, False), (1, 100, True), (1, 125, False)]
+    assert_same_rows(meeting.select("cell", "node", "searches"), expected)
+
+
 def test_a_large_family_near_the_threshold_is_not_listed_pair_by_pair(spark, monkeypatch):
     search, emitted = JaccardJoin._search, []
 
