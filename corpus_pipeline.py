@@ -13,7 +13,7 @@ from creditloom.llm.decontamination import drop_contaminated
 from creditloom.llm.exact_copies import drop_exact_copies
 from creditloom.llm.near_copies import drop_near_copies
 from creditloom.llm.quality import drop_low_quality, fit_quality_model, training_labels
-from creditloom.llm.tables import read_corpus, frugally
+from creditloom.llm.tables import frugally, read_corpus
 from creditloom.session import start_session
 from creditloom.sources.scratch import output_folder
 from creditloom.sources.store import StoredTable
