@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.lending import flag
 
-_CELLS_PER_POINT = 100
+# Ever finer cells of scores, and how many of them make one score point.
+_CELLS_PER_POINT = {"_cell": 1e2, "_fine_cell": 1e8}
 
 
 def roc_auc(
@@ -23,8 +24,9 @@ def roc_auc(
     and the ``sums`` of further expressions over all rows, which come at no extra pass. Without
     groups there is always exactly one row.
 
-    Equal scores are counted together first, so copies weigh on no task. Pairs are then settled in
-    two steps: within each hundredth of a score point, and between the totals of those cells.
+    Equal scores are counted together first, so copies weigh on no task. Pairs are then settled
+    within each fine cell, between the fine cells of a cell, and between the cells. A saturated
+    model, which crowds its scores into one cell, leaves that cell's task at most a million totals.
     """
     is_scored = F.col(score).isNotNull()
     summed = {
@@ -33,15 +35,18 @@ def roc_auc(
         **(sums or {}),
     }
     n_good = F.col("n_good").cast("double")
+    cells = {name: F.floor(F.col("_score") * n) for name, n in _CELLS_PER_POINT.items()}
     totals = (
         rows.groupBy(*groups, F.col(score).cast("double").alias("_score"))
         .agg(*(F.sum(value).alias(name) for name, value in summed.items()))
-        .withColumn("_cell", F.floor(F.col("_score") * _CELLS_PER_POINT))
+        .withColumns(cells)
         .withColumn("_wins", F.col("n_bad") * n_good / 2)
     )
     add_up = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in [*summed, "_wins"]]
-    for *within, order in (["_cell", *groups, "_score"], [*groups, "_cell"]):
-        lower = Window.partitionBy(*within).orderBy(order)
+    levels = [*cells, "_score"]
+    for depth in reversed(range(len(levels))):
+        within = [*groups, *levels[:depth]]
+        lower = Window.partitionBy(*within).orderBy(levels[depth])
         bad_below = F.sum("n_bad").over(lower) - F.col("n_bad")
         totals = totals.withColumn("_wins", F.col("_wins") + bad_below * n_good)
         totals = totals.groupBy(*within).agg(*add_up)

@@ -147,6 +147,9 @@ def test_roc_auc_equals_counting_pairs(spark):
         "wide": lambda: chance.uniform(-5, 1000),
         "ties": lambda: float(chance.randrange(4)),
         "one cell": lambda: 500 + chance.random() / 1e6,
+        "one fine cell": lambda: 500 + chance.random() / 1e9,
+        "around a border": lambda: 500 + chance.uniform(-3e-8, 3e-8),
+        "beyond the cells": lambda: chance.uniform(-1e20, 1e20),
     }
     groups = {
         name: [(chance.choice([0, 0, 1, None, 2]), draw()) for _ in range(150)]
