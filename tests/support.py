@@ -28,6 +28,11 @@ _ARROW_TYPES = {
 _FROM_TEXT = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, MONEY: Decimal}
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
+# A default is predicted exactly if the payment to income is 0.25 or more.
+PTI_MODEL = """{"base_margin": 0, "trees": [[
+    {"node": 0, "feature": "pti", "threshold": 0.25, "yes": 1, "no": 2, "missing": 1},
+    {"node": 1, "leaf": -1}, {"node": 2, "leaf": 1}]]}"""
+
 
 class Stopped(Exception):
     """Stands in for a job being killed."""
@@ -41,6 +46,10 @@ def sample_rows(scale: str, table: str) -> list[dict]:
     return pq.read_table(f"{sample_dir(scale)}/{table}.parquet").to_pylist()
 
 
+def named_rows(columns: str, *values: tuple) -> list[dict]:
+    return [dict(zip(columns.split(), row, strict=True)) for row in values]
+
+
 def write_table(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows with the table's schema. Omitted columns are null; dates and money may be text."""
     columns = {}

@@ -10,23 +10,16 @@ from creditloom.model.features import FEATURES
 from creditloom.operators.components import connected_components
 from creditloom.plans.portfolio import linked_borrowers
 from tests.odd_rows import bureau_inquiry, loan, snapshot
-from tests.support import assert_same_rows, sample_rows, write_warehouse
+from tests.support import PTI_MODEL, assert_same_rows, sample_rows, write_warehouse
+from tests.support import named_rows as rows
 
 JOBS = {job.__name__: job for job in BATCH_JOBS}
 
 
-def rows(columns: str, *values: tuple) -> list[dict]:
-    return [dict(zip(columns.split(), row, strict=True)) for row in values]
-
-
 def october(day: int, hour: int = 0, minute: int = 0) -> datetime:
     return datetime(2021, 10, day, hour, minute)
 
 
-# A default is predicted exactly if the payment to income is 0.25 or more.
-MODEL = """{"base_margin": 0, "trees": [[
-    {"node": 0, "feature": "pti", "threshold": 0.25, "yes": 1, "no": 2, "missing": 1},
-    {"node": 1, "leaf": -1}, {"node": 2, "leaf": 1}]]}"""
 NAMES = [("status", 1, "Approved"), ("pay_frequency", 1, "Monthly"), ("state", 1, "TX")]
 
 # All loans are funded at noon on 20 October. Only loans 1 and 2 qualify as new.
@@ -275,7 +268,7 @@ EXPECTED = {
 def warehouse(tmp_path_factory):
     stored = sample_rows("sf0.001", "registry")
     preparation = [row for row in stored if row["kind"].endswith(("imputer", "encoder"))]
-    registry = preparation + rows("kind code payload", *NAMES, ("model", 2, MODEL))
+    registry = preparation + rows("kind code payload", *NAMES, ("model", 2, PTI_MODEL))
     return write_warehouse(tmp_path_factory.mktemp("worked"), registry=registry, **TABLES)
 
 
