@@ -10,11 +10,11 @@ site of one page. So what the markup itself declares as furniture has no importa
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type
 
 from creditloom.llm import tables
 from creditloom.llm.dom import declared_content, parse
-from creditloom.llm.style_tree import ROOT, places_of, pruned_blocks, rate_branches
+from creditloom.llm.style_tree import places_of, pruned_blocks, rate_branches
 from creditloom.operators.skew import lookup_join
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
@@ -31,34 +31,36 @@ _SIGHTINGS = pa.list_(
         }
     )
 )
-_TREE = pa.schema(
-    {
-        "host": pa.string(),
-        "node": pa.int64(),
-        "parent": pa.int64(),
-        "label": pa.string(),
-        "n_pages": pa.int64(),
-        "importance": pa.float64(),
-        "is_noise": pa.bool_(),
-    }
-)
+_THRESHOLD = 0.25
+_MIN_PAGES = 3
 
 
 def site_style_trees(
-    pages: DataFrame, threshold: float = 0.25, min_pages: int = 3, min_share: float = 0.02
+    pages: DataFrame, threshold: float = _THRESHOLD, min_pages: int = _MIN_PAGES
 ) -> DataFrame:
     """``(host, node, parent, label, n_pages, importance, is_noise)`` from ``(url, html)`` rows.
 
-    A place can be part of a template only if ``min_pages`` of its host's pages and ``min_share`` of
-    them have it. However many pages a host has, its tree therefore has at most ``1 / min_share``
-    times the places of its average page. Copies of a page count once, and pages without a host
-    belong to no site.
+    Every place that ``min_pages`` of its host's pages have is rated, however large the host is.
+    Copies of a page count once, and pages without a host belong to no site.
     """
+    return _trees(_sighted(pages), threshold, min_pages)
+
+
+def _sighted(pages: DataFrame) -> DataFrame:
+    """``(host, html_hash, sightings)`` for the pages that have a host."""
 
     @F.arrow_udf(from_arrow_type(_SIGHTINGS))
     def sightings(markups: pa.Array) -> pa.Array:
         return pa.array([_sightings(markup.as_py()) for markup in markups], _SIGHTINGS)
 
+    return (
+        pages.select(_host(), tables.valid_text("html"))
+        .where(F.col("host").isNotNull())
+        .select("host", _html_hash(), sightings("html").alias("sightings"))
+    )
+
+
+def _trees(sighted: DataFrame, threshold: float, min_pages: int) -> DataFrame:
     place = ["host", "node", "parent", "depth", "label"]
     is_text = F.col("label").startswith("#")
     weight = F.when(is_text, F.col("n_chars")).otherwise(F.col("n_showing"))
@@ -66,9 +68,7 @@ def site_style_trees(
     sameness = F.sum(weight * F.ln("n_showing")) / F.sum(weight)
     variety = F.round(1 - F.try_divide(sameness, F.ln(F.sum("n_pages"))), 9)
     nodes = tables.settle(
-        pages.select(_host(), tables.valid_text("html"))
-        .where(F.col("host").isNotNull())
-        .select("host", sightings("html").alias("sightings"))
+        sighted.select("host", "sightings")
         .distinct()
         .select("host", F.inline_outer("sightings"))
         .groupBy(*place, "feature")
@@ -86,16 +86,8 @@ def site_style_trees(
         )
         .where(F.col("n_pages") >= max(2, min_pages))
     )
-
-    def rate(site: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(rate_branches(site.to_pylist(), threshold), _TREE)
-
-    sites = nodes.where(F.col("node") == ROOT).select("host", F.col("n_pages").alias("site_pages"))
-    return (
-        lookup_join(nodes, sites, ["host"], "inner")
-        .where(F.col("n_pages") >= min_share * F.col("site_pages"))
-        .groupBy("host")
-        .applyInArrow(rate, from_arrow_schema(_TREE))
+    return rate_branches(nodes, threshold).select(
+        "host", "node", "parent", "label", "n_pages", "importance", "is_noise"
     )
 
 
@@ -116,14 +108,34 @@ def extract_main_text(pages: DataFrame, trees: DataFrame | None = None) -> DataF
         ]
         return pa.array(texts, pa.string())
 
-    trees = site_style_trees(pages) if trees is None else trees
-    noise = trees.where("is_noise").groupBy("host").agg(F.collect_list("node").alias("noise"))
+    sighted = tables.settle(_sighted(pages))
+    trees = _trees(sighted, _THRESHOLD, _MIN_PAGES) if trees is None else trees
+    noise = tables.settle(_noise_by_page(sighted, trees))
     hosted = pages.select("page_id", "url", _host(), tables.valid_text("html"))
-    return lookup_join(hosted, tables.settle(noise), ["host"]).select(
+    return lookup_join(hosted.select("*", _html_hash()), noise, ["host", "html_hash"]).select(
         "page_id", "url", main_text("html", "noise").alias("text")
     )
 
 
+def _noise_by_page(sighted: DataFrame, trees: DataFrame) -> DataFrame:
+    """``(host, html_hash, noise)``: of all the noise nodes of a site, those that a page has.
+
+    Pages whose hashes collide can share a list, since a node that a page lacks cuts nothing.
+    """
+    nodes = F.explode(F.array_distinct("sightings.node")).alias("node")
+    noise = tables.settle(trees.where("is_noise").select("host", "node"))
+    places = sighted.select("host", "html_hash", nodes)
+    return (
+        lookup_join(places, noise, ["host", "node"], "left_semi")
+        .groupBy("host", "html_hash")
+        .agg(F.collect_set("node").alias("noise"))
+    )
+
+
+def _html_hash() -> Column:
+    return F.xxhash64("html").alias("html_hash")
+
+
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host")
 

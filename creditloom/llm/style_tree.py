@@ -11,8 +11,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from creditloom.llm import tables
 from creditloom.llm.dom import Page
+from creditloom.operators.shaping import stack
+from creditloom.operators.skew import lookup_join
 
 ROOT = 0
 _TEXT, _ARTICLE_TEXT = "#text", "#article"
@@ -90,29 +95,59 @@ def pruned_blocks(page: Page, noise: Iterable[int]) -> list[str]:
     return [text for (_, text), home in zip(page.blocks, homes) if home.node not in pruned]
 
 
-def rate_branches(nodes: list[dict], threshold: float) -> list[dict]:
-    """Add ``importance`` and ``is_noise`` to the nodes of one site, from the leaves up.
+def rate_branches(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Add ``importance`` and ``is_noise`` to the stored nodes of all sites.
 
     A node brings ``variety``, the entropy of its own styles or blocks from 0 to 1. An element's
     importance blends that with its children's, weighted by their text. Text below places too rare
     to be among the nodes counts as fully important, and so does a declared article's own text.
     """
-    repeated_chars = Counter()
-    for node in sorted(nodes, key=lambda node: (-node["depth"], node["node"])):
-        if node["label"] in (_TEXT, _ARTICLE_TEXT):
-            varying = node["importance"] = node["variety"] if node["label"] == _TEXT else 1.0
-        else:
-            varying = 1 - repeated_chars[node["node"]] / node["n_chars"]
-            inherited = _ATTENUATION ** node["n_features"]
-            node["importance"] = (1 - inherited) * node["variety"] + inherited * varying
-        repeated_chars[node["parent"]] += (1 - varying) * node["n_chars"]
-        node["varying_chars"] = varying * node["n_chars"] / node["n_pages"]
-
-    of_site = max(node["varying_chars"] for node in nodes if node["node"] == ROOT)
-    for node in nodes:
-        is_minor = node["varying_chars"] < _CONTENT_SHARE * of_site
-        node["is_noise"] = node["importance"] < threshold and is_minor
-    return nodes
+    label, variety = F.col("label"), F.col("variety")
+    of_text = F.when(label == _TEXT, variety).when(label == _ARTICLE_TEXT, 1.0)
+    varying = of_text.otherwise(1 - F.col("repeated_chars").cast("double") / F.col("n_chars"))
+    inherited = F.pow(F.lit(_ATTENUATION), "n_features")
+    rated = tables.settle(
+        nodes.join(_repeated_chars(nodes), ["host", "node"]).select(
+            *nodes.columns,
+            of_text.otherwise((1 - inherited) * variety + inherited * varying).alias("importance"),
+            (varying * F.col("n_chars") / F.col("n_pages")).alias("varying_chars"),
+        )
+    )
+
+    varying_chars = F.col("varying_chars")
+    sites = rated.where(F.col("node") == ROOT).select("host", varying_chars.alias("of_site"))
+    is_minor = varying_chars < _CONTENT_SHARE * F.col("of_site")
+    is_noise = (F.col("importance") < threshold) & is_minor
+    return lookup_join(rated, sites, ["host"], "inner").select(
+        *nodes.columns, "importance", is_noise.alias("is_noise")
+    )
+
+
+def _repeated_chars(nodes: DataFrame) -> DataFrame:
+    """``(host, node, repeated_chars)``: how much of the text at or below each node does not vary.
+
+    Each node hands its sum to its parent, then to the node two levels up, then four, and so on. So
+    no task holds a whole site, and a thousand levels take ten steps. The sums are decimals, which
+    add up alike in any order.
+    """
+    repeated = (1 - F.col("variety").cast("decimal(10,9)")) * F.col("n_chars")
+    own = F.when(F.col("label") == _TEXT, repeated).otherwise(0)
+    sums = nodes.select("host", "node", F.col("parent").alias("above"), own.alias("repeated_chars"))
+    depth = nodes.agg(F.max("depth")).first()[0] or 0
+    for _ in range(depth.bit_length()):
+        rising = sums.where(F.col("above").isNotNull())
+        onward = rising.select("host", F.col("node").alias("above"), F.col("above").alias("next"))
+        parts = stack(
+            sums.drop("above"),
+            rising.select("host", F.col("above").alias("node"), "repeated_chars"),
+            lookup_join(rising, onward, ["host", "above"], "inner").select("host", "node", "next"),
+        )
+        sums = tables.settle(
+            parts.groupBy("host", "node").agg(
+                F.max("next").alias("above"), F.sum("repeated_chars").alias("repeated_chars")
+            )
+        )
+    return sums.drop("above")
 
 
 def _hash(data: bytes) -> int:

@@ -80,6 +80,27 @@ def test_a_template_is_learned_from_the_pages_of_its_host(spark, as_on_a_large_c
     assert "Contact us" in texts[61]
 
 
+def test_the_templates_of_small_sections_are_learned_too(spark, as_on_a_large_corpus):
+    sections = ["news"] * 300 + ["recipes"] * 3 + ["letters"] * 2
+    markups = [
+        f"<div class={section}><div>All {section}</div><div><p>{'<p>'.join(story(n))}</div></div>"
+        for n, section in enumerate(sections)
+    ]
+    rows = [(n, f"//site.test/{n}", markup) for n, markup in enumerate(markups)]
+    rows.append((305, "//other.test/", markups[300]))
+    expected = [story(n) for n in range(303)]
+    expected += [["All letters", *story(n)] for n in (303, 304)] + [["All recipes", *story(300)]]
+    texts = extract_main_text(pages(spark, rows)).drop("url")
+    assert_same_rows(texts, list(enumerate(map("\n".join, expected))))
+
+
+def test_repeated_text_counts_at_every_level_of_a_deep_branch(spark):
+    rows = [(n, "//deep.test/", "abc"[n] * 12 + "<div>" * 63 + "same") for n in range(3)]
+    trees = site_style_trees(pages(spark, rows)).select("label", "importance", "is_noise")
+    expected = [("body", 0.9 * 12 / 16, False), ("#text", 1.0, False), ("#text", 0.0, True)]
+    assert_same_rows(trees, expected + [("div", 0.0, True)] * 63)
+
+
 def test_odd_pages_and_sites_of_near_copies_keep_their_text(spark):
     long = " ".join(prose(1, 50_000).split())
     same = [(n, "//copies.test/", f"<div>{story(0)[0]}<p>{'abcde'[n]}</div>") for n in range(5)]
