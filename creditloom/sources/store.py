@@ -1,7 +1,7 @@
 """Job outputs: Parquet tables that change all at once or not at all."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.functions.text import quoted
-from creditloom.operators.skew import lookup_join
+from creditloom.operators.skew import broadcast_if_small, lookup_join
 from creditloom.sources import files
+from creditloom.sources.scratch import briefly_materialized
 
 _WRITE = "write_id"
-_REMOVED = "_removed"
+_BUCKET = "key_bucket"
 _STAGED = "_staged"
 _RETIRED = "_retired"
-_UPSERTS_BETWEEN_COMPACTIONS = 16
+_KEY_BUCKETS = 16
 _APPENDS_BETWEEN_MERGES = 256
 
 
@@ -35,8 +36,10 @@ class StoredTable:
         self.spark = spark
         self.path = path
         newest = files.last_match(spark, f"{path}/_commits/*.json")
-        empty = {"number": 0, "folders": [], "key": [], "facts": {}}
+        empty = {"number": 0, "folders": [], "facts": {}}
         self._state = files.read_json(spark, newest) if newest else empty
+        if self._state.get("key"):
+            raise ValueError(f"{path} holds unmerged upserts in an older format; build it anew")
         self._finish_moves()
 
     @property
@@ -53,16 +56,10 @@ class StoredTable:
         return [f"{self.path}/{folder}" for folder in self._state["folders"]]
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` may drop whole keys before their upserts are resolved."""
+        """The current rows, or those of them that ``narrow`` keeps."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        rows = narrow(self._scan(self.folders))
-        if key := self._state["key"]:
-            changes = narrow(self._scan(self.folders[1:]))
-            newest = changes.groupBy(key).agg(F.max(_WRITE).alias("_newest"))
-            is_current = F.col("_newest").isNull() | (F.col("_newest") == F.col(_WRITE))
-            rows = lookup_join(rows, newest, key).where(is_current & F.col(_REMOVED).isNull())
-        return rows.select(*map(quoted, self._schema().names))
+        return narrow(self._scan(self.folders)).select(*map(quoted, self._schema().names))
 
     def replace(self, rows: DataFrame, **facts) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
@@ -88,19 +85,27 @@ class StoredTable:
     ) -> None:
         """Replace all stored rows of each non-null key in ``rows``, and drop the ``removed`` keys.
 
-        Only the change is written. ``read`` resolves it, and now and then the table is compacted.
+        Rows lie in buckets by a hash of their key, and only the touched buckets are written again.
         """
-        if not self.exists:
-            self.replace(rows, **facts)
-            return
-        change = rows
-        if removed is not None:
-            tombstones = removed.select(*key, F.lit(True).alias(_REMOVED))
-            change = rows.unionByName(tombstones, allowMissingColumns=True)
-        written = self._write(change)
-        if len(self.folders) > _UPSERTS_BETWEEN_COMPACTIONS:
-            self.replace(self.read(), **self.facts)
-        self._commit(rows.schema, [*self._state["folders"], written], facts, key)
+        if {_WRITE, _BUCKET} & set(map(str.lower, rows.columns)):
+            raise ValueError(f"upserted rows cannot have a column {_WRITE} or {_BUCKET}")
+        bucket = F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
+        with briefly_materialized(rows) as news:
+            keys = news.select(*key)
+            if removed is not None:
+                keys = keys.union(removed.select(*key).to(keys.schema))
+            n_keys = dict(keys.groupBy(bucket).count().collect())
+            layout = f"{_KEY_BUCKETS} buckets by {keys.schema.simpleString()}"
+            kept = self._outside(_BUCKET, n_keys) if self._state.get("layout") == layout else []
+            touched = [f"{self.path}/{one}" for one in self._state["folders"] if one not in kept]
+            merged = news.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+            if touched:
+                reader = self.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+                keys = broadcast_if_small(keys.distinct(), sum(n_keys.values()))
+                staying = lookup_join(reader.parquet(*touched), keys, key, "left_anti")
+                merged = merged.unionByName(staying.withColumn(_BUCKET, bucket))
+            written = self._write_partitions(merged, _BUCKET, range(_KEY_BUCKETS))
+        self._commit(rows.schema, kept + written, facts, layout)
 
     def stale_partitions(self, stamps: dict[date, str]) -> list[date]:
         """The dates that are not stored yet, or were stored under another stamp."""
@@ -108,14 +113,7 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, column: str, stamps: dict[date, str]) -> None:
         """Store one folder per date in ``stamps``, and leave all other dates as they are."""
-        write_id = self._next_write_id()
-        tagged = rows.withColumn(_WRITE, F.lit(write_id))
-        staged = f"{self.path}/{_STAGED}"
-        tagged.write.mode("append").partitionBy(column, _WRITE).parquet(staged)
-        parents = [f"{column}={day}" for day in stamps]
-        kept = [folder for folder in self._state["folders"] if folder.split("/")[0] not in parents]
-        fresh = [f"{parent}/{_WRITE}={write_id}" for parent in parents]
-        written = [folder for folder in fresh if files.exists(self.spark, f"{staged}/{folder}")]
+        kept, written = self._outside(column, stamps), self._write_partitions(rows, column, stamps)
         facts = self.facts | {str(day): stamp for day, stamp in stamps.items()}
         self._commit(rows.schema, kept + written, facts)
 
@@ -124,11 +122,16 @@ class StoredTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = self._schema()
-        if {_WRITE, _REMOVED} & set(map(str.lower, schema.names)):
+        if _WRITE in map(str.lower, schema.names):
             return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-        schema = schema.add(_WRITE, "string").add(_REMOVED, "boolean")
+        schema = schema.add(_WRITE, "string")
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
+    def _outside(self, column: str, values: Iterable) -> list[str]:
+        """The current folders of all partitions but these."""
+        parents = {f"{column}={value}" for value in values}
+        return [folder for folder in self._state["folders"] if folder.split("/")[0] not in parents]
+
     def _next_write_id(self) -> str:
         return f"{self._state['number'] + 1:08d}-{uuid.uuid4().hex[:12]}"
 
@@ -137,8 +140,16 @@ class StoredTable:
         rows.write.parquet(f"{self.path}/{_STAGED}/{folder}")
         return folder
 
+    def _write_partitions(self, rows: DataFrame, column: str, values: Iterable) -> list[str]:
+        write_id = self._next_write_id()
+        tagged = rows.withColumn(_WRITE, F.lit(write_id))
+        staged = f"{self.path}/{_STAGED}"
+        tagged.write.mode("append").partitionBy(column, _WRITE).parquet(staged)
+        fresh = [f"{column}={value}/{_WRITE}={write_id}" for value in values]
+        return [folder for folder in fresh if files.exists(self.spark, f"{staged}/{folder}")]
+
     def _commit(
-        self, schema: StructType, folders: list[str], facts: dict, key: Sequence[str] = ()
+        self, schema: StructType, folders: list[str], facts: dict, layout: str | None = None
     ) -> None:
         number, before = self._state["number"] + 1, set(self._state["folders"])
         moves = [(folder, f"{_RETIRED}/{folder}") for folder in sorted(before - set(folders))]
@@ -147,7 +158,7 @@ class StoredTable:
             "number": number,
             "folders": folders,
             "moves": moves,
-            "key": list(key),
+            "layout": layout,
             "facts": facts,
             "schema": schema.jsonValue(),
         }

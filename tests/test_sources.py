@@ -111,18 +111,45 @@ def test_the_second_of_two_writers_fails(spark, tmp_path, pairs):
         second.append(pairs((1, "second")))
 
 
-def test_upserts_replace_whole_keys_across_a_compaction(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(store, "_UPSERTS_BETWEEN_COMPACTIONS", 2)
+def test_upserts_replace_whole_keys(spark, tmp_path, pairs):
     table = stored(spark, tmp_path, "t")
     table.upsert(pairs((1, "a"), (1, "b"), (2, "c"), (3, "d")), ["key"])
     table.upsert(pairs((1, "e"), (4, "f"), (4, "f")), ["key"], removed=pairs((2, None)))
     table.upsert(pairs((1, "g")), ["key"])
     assert_same_rows(table.read(), [(1, "g"), (3, "d"), (4, "f"), (4, "f")])
     table.upsert(pairs((2, "back")), ["key"], removed=pairs((4, None)))
-    assert len(table.folders) == 2
+    assert len(table.folders) == len(set(plain_read(tmp_path / "t", "key_bucket")))
     assert_same_rows(stored(spark, tmp_path, "t").read(), [(1, "g"), (2, "back"), (3, "d")])
 
 
+def test_any_parquet_reader_sees_the_result_of_an_upsert(spark, tmp_path, pairs):
+    table = stored(spark, tmp_path, "t")
+    table.replace(pairs((1, "old"), (2, "removed"), (3, "kept"), (None, "keyless")))
+    table.upsert(pairs((1, "new")), ["key"], removed=pairs((2, None)))
+    rows = spark.read.parquet(table.path).select("key", "value")
+    assert_same_rows(rows, [(1, "new"), (3, "kept"), (None, "keyless")])
+    assert plain_read(tmp_path / "t", "value") == ["kept", "keyless", "new"]
+
+
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path, pairs):
+    table, old = stored(spark, tmp_path, "t"), [(key, "old") for key in range(40)]
+    table.upsert(pairs(*old), ["key"])
+    before = set(table.folders)
+    table.upsert(pairs((0, "new")), ["key"])
+    table.upsert(pairs(), ["key"])
+    assert len(before - set(table.folders)) == 1 < len(before)
+    assert_same_rows(table.read(), [(0, "new"), *old[1:]])
+    table.upsert(pairs(), ["key"], removed=spark.range(40).selectExpr("smallint(id) AS key"))
+    assert table.read().isEmpty()
+
+
+def test_a_table_with_unmerged_upserts_is_refused(spark, tmp_path):
+    commit = {"number": 2, "folders": ["write_id=1", "write_id=2"], "key": ["key"], "facts": {}}
+    files.create_json(spark, f"{tmp_path}/t/_commits/00000002.json", commit)
+    with pytest.raises(ValueError, match="unmerged upserts"):
+        stored(spark, tmp_path, "t")
+
+
 def test_appends_are_merged_without_losing_rows(spark, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr(store, "_APPENDS_BETWEEN_MERGES", 3)
     table = stored(spark, tmp_path, "t")
