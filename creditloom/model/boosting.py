@@ -1,8 +1,11 @@
-"""Training a release with Spark ML's gradient-boosted trees.
+"""Training a release with gradient-boosted trees.
 
 Spark ML takes its candidate splits from a sample of each partition, which would make the model
 depend on the number of tasks. So it is given bin numbers instead of values. The bins come from
 exact ranks, and are so few and so large that every sample holds them all.
+
+Spark ML's time and memory per row are too high for large sets. Those get the same trees from
+``histograms``.
 """
 
 import math
@@ -11,23 +14,27 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.model.features import FEATURES
-from creditloom.model.fitting import fit_preparation
+from creditloom.model.fitting import count_features, fit_preparation, prepared_counts
+from creditloom.model.histograms import Tree, boost, packed_blocks
 from creditloom.model.preparation import Preparation
 from creditloom.model.release import Release
 from creditloom.model.trees import BoostedTrees
-from creditloom.operators.quantiles import bin_edges, value_counts
-from creditloom.sources.scratch import enable_checkpoints, scratch_folder
+from creditloom.operators.quantiles import bin_edges
+from creditloom.sources.scratch import enable_checkpoints, materialize, scratch_folder
 
 _BINS = 32
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 2_000_000
 _TASKS_FOR_SMALL_SETS = 16
+_MIN_ROWS_TO_PACK = 100_000
+_MIN_PACKED_ROWS_PER_TASK = 500_000
 _LARGEST_VALUE = 1e300
 
 
@@ -48,14 +55,32 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Prepared, binned and cached rows, on which any number of settings can be tried."""
+    """Prepared, binned and cached rows, on which any number of settings can be tried.
+
+    ``examples`` holds Spark ML's vectors, or the ``packed_blocks`` of a large set.
+    """
 
     preparation: Preparation
     edges: dict[str, list[float]]
     default_rate: float
-    examples: DataFrame
+    examples: DataFrame | RDD
 
     def train(self, settings: TreeSettings) -> Release:
+        fit = self._fit_blocks if isinstance(self.examples, RDD) else self._fit_vectors
+        return Release(self.preparation, fit(settings))
+
+    def _fit_blocks(self, settings: TreeSettings) -> BoostedTrees:
+        trees = boost(
+            self.examples,
+            self.edges,
+            settings.n_trees,
+            settings.max_depth,
+            settings.learning_rate,
+            settings.min_leaf_share,
+        )
+        return BoostedTrees(0.0, [_nodes_of(tree, self.edges, self.default_rate) for tree in trees])
+
+    def _fit_vectors(self, settings: TreeSettings) -> BoostedTrees:
         fitted = GBTClassifier(
             weightCol="weight",
             maxBins=_BINS,
@@ -65,8 +90,7 @@ class TrainingSet:
             minWeightFractionPerNode=settings.min_leaf_share,
             seed=settings.seed,
         ).fit(self.examples)
-        spark = self.examples.sparkSession
-        return Release(self.preparation, export_trees(spark, fitted, self.edges, self.default_rate))
+        return export_trees(self.examples.sparkSession, fitted, self.edges, self.default_rate)
 
 
 def count_outcomes(rows: DataFrame, label: str) -> tuple[int, float]:
@@ -88,31 +112,23 @@ def training_set(
     """
     enable_checkpoints(rows.sparkSession)
     total, default_rate = count_outcomes(rows, label)
-    preparation = fit_preparation(rows, F.col(label), total, features)
-    finite = [
-        f"greatest(least(nvl({name}, {default_rate}D), {_LARGEST_VALUE}), -{_LARGEST_VALUE}) {name}"
-        for name in features
-    ]
-    prepared = preparation.apply(rows).selectExpr(row_id, label, *finite)
-    values = prepared.unpivot([], list(features), "feature", "value")
-    edges = bin_edges(value_counts(values, "feature", "value"), "feature", "value", total, _BINS)
+    counts = count_features(rows, F.col(label), features)
+    preparation = fit_preparation(rows, F.col(label), total, features, counts)
+    values = prepared_counts(counts, preparation).groupBy("feature", _finite("value", default_rate))
+    values = materialize(values.agg(F.sum("n").alias("n")))
+    edges = bin_edges(values, "feature", "value", total, _BINS)
     edges = {name: edges[name] for name in features}
 
-    tasks = max(
-        min(_TASKS_FOR_SMALL_SETS, total // _MIN_ROWS_PER_TASK),
-        math.ceil(total / _MAX_ROWS_PER_TASK),
-    )
     chance = F.col(label).cast("double")
-    examples = (
-        prepared.repartition(tasks, row_id)
-        .sortWithinPartitions(row_id)
-        .select(
-            array_to_vector(F.array(*map(_bin_number, edges, edges.values()))).alias("features"),
-            F.posexplode(F.array(1 - chance, chance)).alias("label", "weight"),
-        )
-        .where(F.col("weight") > 0)
-        .persist()
-    )
+    if total >= _MIN_ROWS_TO_PACK:
+        prepared = preparation.apply(_laid_out(rows, row_id, total, _MIN_PACKED_ROWS_PER_TASK))
+        examples = packed_blocks(prepared, chance, edges, default_rate)
+        examples.persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        finite = [_finite(name, default_rate) for name in features]
+        prepared = preparation.apply(rows).select(row_id, label, *finite)
+        prepared = _laid_out(prepared, row_id, total, _MIN_ROWS_PER_TASK)
+        examples = _weighted_vectors(prepared, chance, edges).persist()
     try:
         yield TrainingSet(preparation, edges, default_rate, examples)
     finally:
@@ -131,11 +147,56 @@ def train_release(
         return prepared.train(settings)
 
 
+def _finite(name: str, null_value: float) -> Column:
+    value = f"greatest(least(nvl({name}, {null_value}D), {_LARGEST_VALUE}), -{_LARGEST_VALUE})"
+    return F.expr(value).alias(name)
+
+
+def _laid_out(rows: DataFrame, row_id: str, total: int, min_rows_per_task: int) -> DataFrame:
+    tasks = max(
+        min(_TASKS_FOR_SMALL_SETS, total // min_rows_per_task),
+        math.ceil(total / _MAX_ROWS_PER_TASK),
+    )
+    return rows.repartition(tasks, row_id).sortWithinPartitions(row_id)
+
+
+def _weighted_vectors(
+    rows: DataFrame, chance: Column, edges: Mapping[str, Sequence[float]]
+) -> DataFrame:
+    return rows.select(
+        array_to_vector(F.array(*map(_bin_number, edges, edges.values()))).alias("features"),
+        F.posexplode(F.array(1 - chance, chance)).alias("label", "weight"),
+    ).where(F.col("weight") > 0)
+
+
 def _bin_number(feature: str, edges: Sequence[float]) -> Column:
     listed = ", ".join(f"{edge}D" for edge in edges)
     return F.expr(f"double(size(filter(array({listed}), edge -> edge <= {feature})))")
 
 
+def _split_node(
+    node: int, feature: str, threshold: float, yes: int, no: int, null_value: float
+) -> dict:
+    return {
+        "node": node,
+        "feature": feature,
+        "threshold": threshold,
+        "yes": yes,
+        "no": no,
+        "missing": yes if null_value < threshold else no,
+    }
+
+
+def _nodes_of(tree: Tree, edges: Mapping[str, Sequence[float]], null_value: float) -> list[dict]:
+    """Restate a tree of ``boost`` in the registry's form; see ``export_trees``."""
+    (splits, values), features = tree, list(edges)
+    nodes = [{"node": node, "leaf": value} for node, value in enumerate(values.tolist())]
+    for number, (node, index, last_bin) in enumerate(splits):
+        feature, yes = features[index], 2 * number + 1
+        nodes[node] = _split_node(node, feature, edges[feature][last_bin], yes, yes + 1, null_value)
+    return nodes
+
+
 def export_trees(
     spark: SparkSession,
     fitted: GBTClassificationModel,
@@ -156,14 +217,7 @@ def export_trees(
             return {"node": node.id, "leaf": 2 * weight * node.prediction}
         feature = features[node.split.featureIndex]
         threshold = edges[feature][math.floor(node.split.leftCategoriesOrThreshold[0])]
-        return {
-            "node": node.id,
-            "feature": feature,
-            "threshold": threshold,
-            "yes": node.leftChild,
-            "no": node.rightChild,
-            "missing": node.leftChild if null_value < threshold else node.rightChild,
-        }
+        return _split_node(node.id, feature, threshold, node.leftChild, node.rightChild, null_value)
 
     folder = f"{scratch_folder(spark)}/model"
     fitted.save(folder)

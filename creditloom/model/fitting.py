@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from creditloom.model.features import FEATURES, TEXT_FEATURES, known_value
 from creditloom.model.preparation import RARE, Preparation, clean_text
 from creditloom.operators.quantiles import medians, value_counts
+from creditloom.operators.shaping import stack
 from creditloom.session import run_concurrently
+from creditloom.sources.scratch import materialize
 
 MISSING = "MISSING"
 
@@ -26,6 +28,13 @@ class Categories(NamedTuple):
     codes: dict[str, dict[str, float]]
 
 
+class FeatureCounts(NamedTuple):
+    """The ``numeric_value_counts`` and the ``category_counts`` of the same rows."""
+
+    numbers: DataFrame
+    categories: DataFrame
+
+
 def numeric_value_counts(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """``(feature, value, n)`` for the numeric features; missing values are counted under null."""
     numeric = [name for name in features if name not in TEXT_FEATURES]
@@ -91,13 +100,41 @@ def fit_categories(groups: DataFrame) -> Categories:
     return fitted
 
 
+def count_features(
+    rows: DataFrame, outcome: Column, features: Sequence[str] = FEATURES
+) -> FeatureCounts:
+    """Count and store the values of all features."""
+    scans = [
+        lambda: numeric_value_counts(rows, features),
+        lambda: materialize(category_counts(rows, outcome)),
+    ]
+    return FeatureCounts(*run_concurrently(rows.sparkSession, operator.call, scans))
+
+
 def fit_preparation(
-    rows: DataFrame, outcome: Column, total_rows: int, features: Sequence[str] = FEATURES
+    rows: DataFrame,
+    outcome: Column,
+    total_rows: int,
+    features: Sequence[str] = FEATURES,
+    counts: FeatureCounts | None = None,
 ) -> Preparation:
-    """Learn the whole preparation from ``rows``, of which there are ``total_rows``."""
+    """Learn the whole preparation from ``rows``, of which there are ``total_rows``.
+
+    Given their ``counts``, the rows are not read again.
+    """
+    counts = counts or count_features(rows, outcome, features)
     fits = [
-        lambda: fit_fill_values(numeric_value_counts(rows, features), features),
-        lambda: fit_categories(group_rare_counts(category_counts(rows, outcome), total_rows)),
+        lambda: fit_fill_values(counts.numbers, features),
+        lambda: fit_categories(group_rare_counts(counts.categories, total_rows)),
     ]
     fill_values, categories = run_concurrently(rows.sparkSession, operator.call, fits)
     return Preparation(fill_values, *categories)
+
+
+def prepared_counts(counts: FeatureCounts, preparation: Preparation) -> DataFrame:
+    """``(feature, value, n)`` with each counted value as the model reads it; values may repeat."""
+    both = stack(counts.numbers, counts.categories.withColumnRenamed("n_rows", "n"))
+    columns = preparation.prepared_columns
+    raw = {name: F.col("category" if name in TEXT_FEATURES else "value") for name in columns}
+    value = F.coalesce(*(F.when(F.col("feature") == name, columns[name]) for name in columns))
+    return both.withColumns(raw).select("feature", value.alias("value"), "n")
