@@ -159,6 +159,22 @@ def test_with_an_interval_a_stream_keeps_taking_files(spark, site, tmp_path):
         query.stop()
 
 
+def test_a_small_state_reserves_no_disk(spark, site, tmp_path):
+    settings = spark.sparkContext._jsc.sc().conf()
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(settings))
+    site.deliver("bureau_responses", {"response_id": 1, "entity_id": 1, "store_id": "0001"})
+    folders = site.inbox("bureau_responses"), str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    earlier = set(local.glob("StateStoreId*"))
+    query = start_latest_risk_scores(spark, *folders, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        stores = set(local.glob("StateStoreId*")) - earlier
+        taken = [sum(512 * file.stat().st_blocks for file in store.rglob("*")) for store in stores]
+    finally:
+        query.stop()
+    assert 0 < max(taken) < 1 << 20
+
+
 def test_a_new_checkpoint_may_not_continue_an_old_output(spark, site):
     start = partial(start_latest_risk_scores, spark, site.inbox("bureau_responses"))
     site.deliver("bureau_responses", {"response_id": 1, "entity_id": 1, "store_id": "0001"})
