@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.lending import flag
 
-# Ever finer cells of scores, and how many of them make one score point.
-_CELLS_PER_POINT = {"_cell": 1e2, "_fine_cell": 1e8}
+# Ever wider cells of scores. A fine cell has room for under a million of a model's scores.
+_FINE_CELLS_PER_POINT = 1e7
+_FINE_CELLS_PER_CELL = 1e6
 
 
 def roc_auc(
@@ -17,12 +18,19 @@ def roc_auc(
     score: str = "score",
     label: str = "is_fpd",
     sums: Mapping[str, Column] | None = None,
+    dimensions: Sequence[str] = (),
+    pinned: bool = False,
 ) -> DataFrame:
     """Per group, the share of (bad, good) pairs in which the bad row has the lower score.
 
     Ties count half. Returns ``n_bad`` and ``n_good`` (scored rows labelled 1 and 0), ``roc_auc``,
     and the ``sums`` of further expressions over all rows, which come at no extra pass. Without
-    groups there is always exactly one row.
+    groups or dimensions there is always exactly one row.
+
+    Each column in ``dimensions`` splits the groups on its own, giving a row per ``dimension`` (its
+    name) and ``segment`` (its value). Rows are repeated for that only after two of the shuffles.
+    ``pinned`` keeps the sorts at the session's number of shuffle partitions. Use it for rows that
+    are repeated or compress very well, since adaptive execution merges tasks by shuffled bytes.
 
     Equal scores are counted together first, so copies weigh on no task. Pairs are then settled
     within each fine cell, between the fine cells of a cell, and between the cells. A saturated
@@ -34,21 +42,33 @@ def roc_auc(
         "n_good": flag(is_scored & (F.col(label) == 0)),
         **(sums or {}),
     }
-    n_good = F.col("n_good").cast("double")
-    cells = {name: F.floor(F.col("_score") * n) for name, n in _CELLS_PER_POINT.items()}
+    n_bad, n_good = F.col("n_bad").cast("double"), F.col("n_good").cast("double")
+    add_up = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in [*summed, "_lead"]]
+    n_tasks = [int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))] if pinned else []
+
+    def settle(totals: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+        """Add to ``_lead`` the pairs in the right order less those in the wrong. Ties cancel."""
+        so_far = Window.partitionBy(*within).orderBy(order)
+        lead = F.sum("n_bad").over(so_far) * n_good - F.sum("n_good").over(so_far) * n_bad
+        return totals.withColumn("_lead", F.col("_lead") + lead).groupBy(*within).agg(*add_up)
+
+    # Shuffling by a cell's expression, and naming it afterwards, keeps it out of the shuffled rows.
+    fine_cell = F.floor(F.col("_score") * _FINE_CELLS_PER_POINT)
+    cell = F.floor(F.col("_fine_cell") / _FINE_CELLS_PER_CELL)
     totals = (
-        rows.groupBy(*groups, F.col(score).cast("double").alias("_score"))
+        rows.groupBy(*groups, *dimensions, F.col(score).cast("double").alias("_score"))
         .agg(*(F.sum(value).alias(name) for name, value in summed.items()))
-        .withColumns(cells)
-        .withColumn("_wins", F.col("n_bad") * n_good / 2)
+        .repartition(*n_tasks, *groups, fine_cell)
+        .withColumns({"_fine_cell": fine_cell, "_lead": F.lit(0.0)})
     )
-    add_up = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in [*summed, "_wins"]]
-    levels = [*cells, "_score"]
-    for depth in reversed(range(len(levels))):
-        within = [*groups, *levels[:depth]]
-        lower = Window.partitionBy(*within).orderBy(levels[depth])
-        bad_below = F.sum("n_bad").over(lower) - F.col("n_bad")
-        totals = totals.withColumn("_wins", F.col("_wins") + bad_below * n_good)
-        totals = totals.groupBy(*within).agg(*add_up)
-    auc = F.try_divide("_wins", F.col("n_bad") * n_good)
-    return totals.withColumn("roc_auc", auc).drop("_wins")
+    if dimensions:
+        segments = F.array(*(F.struct(F.lit(n), F.col(n).alias("segment")) for n in dimensions))
+        totals = totals.select("*", F.inline(segments).alias("dimension", "segment"))
+        groups = [*groups, "dimension", "segment"]
+    totals = settle(totals, [*groups, "_fine_cell"], "_score")
+    totals = totals.repartition(*n_tasks, *groups, cell).withColumn("_cell", cell)
+    totals = settle(totals, [*groups, "_cell"], "_fine_cell")
+    totals = settle(totals, groups, "_cell")
+    n_pairs = n_bad * n_good
+    auc = F.try_divide((n_pairs + F.col("_lead")) / 2, n_pairs)
+    return totals.withColumn("roc_auc", auc).drop("_lead")

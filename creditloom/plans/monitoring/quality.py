@@ -110,14 +110,10 @@ def segment_model_quality(
         {"segments": segments, **preparation.prepared_columns}
     )
     results = ["is_fpd", "prob_default", "score", "predicted"]
-    by_segment = (
-        chosen.score_prepared(prepared)
-        .select(*results, "segments.*")
-        .unpivot(results, None, "dimension", "segment")
-    )
+    scored = chosen.score_prepared(prepared).select(*results, "segments.*")
     sums = {"expected": F.col("prob_default"), "right": flag(F.col("predicted") == F.col("is_fpd"))}
     n_rows = F.col("n_bad") + F.col("n_good")
-    return roc_auc(by_segment, ["dimension", "segment"], sums=sums).select(
+    return roc_auc(scored, sums=sums, dimensions=[*TEXT_FEATURES, "month"], pinned=True).select(
         "dimension",
         "segment",
         n_rows.alias("n_rows"),

@@ -161,6 +161,26 @@ def test_roc_auc_equals_counting_pairs(spark):
     assert_same_rows(result.select("name", "roc_auc"), expected)
 
 
+def test_roc_auc_by_dimensions_equals_counting_pairs_in_each_segment(spark):
+    chance = random.Random(9)
+    scores = [None, -1e20, -2.0, 0.0, 500.0, 500 + 1e-10, 500 + 1e-4, 900.0, 1e20]
+    columns = (["a", "b", "", None], ["a", "c"], [0, 0, 1, None, 2], scores)
+    rows = 2 * [tuple(map(chance.choice, columns)) for _ in range(200)] + [("d", "d", 1, 3.0)]
+    scored = literal_rows(spark, rows, "bank string, state string, is_fpd int, score double")
+    options = {"sums": {"n_rows": F.lit(1)}, "dimensions": ["bank", "state"], "pinned": True}
+    segments = defaultdict(list)
+    for bank, state, label, score in rows:
+        segments["bank", bank].append((label, score))
+        segments["state", state].append((label, score))
+    expected = [
+        (*segment, len(pairs), pairwise_auc(pair for pair in pairs if pair[1] is not None))
+        for segment, pairs in segments.items()
+    ]
+    result = roc_auc(scored, **options).select("dimension", "segment", "n_rows", "roc_auc")
+    assert_same_rows(result, expected)
+    assert roc_auc(scored.where("false"), **options).isEmpty()
+
+
 @pytest.mark.parametrize("edges_per_task", [60, 10_000])
 def test_components_of_a_chain_a_star_and_a_pair(spark, edges_per_task):
     chain = [(n, n + 1) for n in range(300)]

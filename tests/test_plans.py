@@ -56,6 +56,12 @@ def test_a_report_scores_each_row_once(spark, odd_warehouse, plan_of, job):
     assert plan_of(job(spark, odd_warehouse)).count("tree_margin(") == 1
 
 
+def test_rows_are_repeated_for_their_segments_after_two_shuffles(spark, odd_warehouse, plan_of):
+    tree = plan_of(segment_model_quality(spark, odd_warehouse)).split("\n\n")[0]
+    after, _, before = tree.partition("Generate")
+    assert "Expand" not in tree and before.count("Exchange") == after.count("Exchange") == 2
+
+
 def test_the_export_reads_no_reply_text(spark, odd_warehouse, plan_of, monkeypatch):
     stored, plans = Extract._stored, []
     monkeypatch.setattr(Extract, "_stored", lambda *on: plans.append(on[1]) or stored(*on))
