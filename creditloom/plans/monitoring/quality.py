Sum outage changes before the shuffle

Symptom: feature_outage_impact wrote and read 276 MB of shuffle for 406,000 applications (9 MB).
Evidence: Every distinct score, of unlabelled rows too, took its feature's name and three sums through three shuffles (100, 94 and 63 MB), though the sums are needed only per feature.
Fix: Only labelled scores and an outage number are sent to be ranked. The sums leave each task as one row per outage. The sorts keep the session's partition count, so that smaller rows do not make larger tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 534 -> 564 s, shuffle 1.02 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 1403 -> 1316 s, shuffle 2.32 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 69 -> 67 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 510 -> 544 s, shuffle 1.01 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -138,23 +138,29 @@ def feature_outage_impact(
             for name in FEATURES
         ),
     )
-    outages = margins.withColumn("none", F.col("ordinary")).unpivot(
-        ["is_fpd", "ordinary"], [*FEATURES, "none"], "feature", "changed"
-    )
+    # Outages go by number, and number 0 is none. Each gives one row to rank and one to sum. Rows
+    # to sum have no score, so a task adds them up before the shuffle instead of sending each.
+    outages = margins.select(
+        "is_fpd",
+        "ordinary",
+        F.posexplode(F.array("ordinary", *FEATURES)).alias("outage", "changed"),
+    ).withColumn("to_rank", F.explode(F.lit([True, False])))
     before, after = chance_of_default(F.col("ordinary")), chance_of_default(F.col("changed"))
+    to_rank = F.col("to_rank")
+    scored = outages.withColumn("score", F.when(to_rank & is_labelled(), score_of(after)))
     sums = {
-        "n_rows": F.lit(1),
-        "n_flipped": flag(predicts_default(before) != predicts_default(after)),
-        "change": F.abs(F.col("score") - score_of(before)),
+        "n_rows": flag(~to_rank),
+        "n_flipped": flag(~to_rank & (predicts_default(before) != predicts_default(after))),
+        "change": F.when(~to_rank, F.abs(score_of(after) - score_of(before))).otherwise(0),
     }
     # The window runs over the twelve result rows only.
-    full_auc = F.expr("max(if(feature = 'none', roc_auc, NULL)) OVER ()")
-    impact = roc_auc(outages.withColumn("score", score_of(after)), ["feature"], sums=sums).select(
-        "feature",
+    full_auc = F.expr("max(if(outage = 0, roc_auc, NULL)) OVER ()")
+    impact = roc_auc(scored, ["outage"], sums=sums, pinned=True).select(
+        "outage",
         "n_flipped",
         (F.col("change") / F.col("n_rows")).alias("mean_abs_change"),
         "roc_auc",
         full_auc.alias("full_roc_auc"),
     )
-    features = literal_rows(spark, zip(FEATURES), "feature string")
-    return features.join(impact, "feature", "left").fillna({"n_flipped": 0})
+    features = literal_rows(spark, enumerate(FEATURES, 1), "outage int, feature string")
+    return features.join(impact, "outage", "left").drop("outage").fillna({"n_flipped": 0})

@@ -7,6 +7,7 @@ from math import e, log, nan
 import pytest
 
 from creditloom.model.features import FEATURES, NUMERIC_FEATURES, REQUEST_KEYS, TEXT_FEATURES
+from creditloom.operators.ranking import roc_auc
 from creditloom.plans.monitoring.drift import request_feature_drift, score_drift_by_month
 from creditloom.plans.monitoring.feature_profiles import feature_information_value
 from creditloom.plans.monitoring.quality import feature_outage_impact
@@ -116,6 +117,29 @@ def test_only_the_outage_of_a_feature_that_trees_use_changes_scores(spark, wareh
     assert_same_rows(feature_outage_impact(spark, warehouse), expected)
 
 
+def test_outages_count_copies_and_blank_rows_but_rank_only_labelled_ones(spark, tmp_path):
+    inputs = [*2 * APPLICATIONS, {"input_id": 7}, {"input_id": 8, "pti": 0.9, "is_fpd": 2}]
+    data_dir = write_warehouse(tmp_path / "odd", registry=REGISTRY, model_inputs=inputs)
+    expected = [(name, 0, 0.0, 7 / 12, 7 / 12) for name in FEATURES if name != "pti"]
+    expected.append(("pti", 7, (SAFE - RISKY) / 2, 0.5, 7 / 12))
+    assert_same_rows(feature_outage_impact(spark, data_dir), expected)
+
+    empty = feature_outage_impact(spark, write_warehouse(tmp_path / "empty", registry=REGISTRY))
+    assert_same_rows(empty, [(name, 0, None, None, None) for name in FEATURES])
+
+
+def test_outage_sums_are_not_shuffled_with_each_score(spark, warehouse, monkeypatch):
+    ranked = []
+
+    def recording(rows, groups, sums, **options):
+        ranked.extend(rows.where("score IS NOT NULL").select(*sums.values()).collect())
+        return roc_auc(rows, groups, sums=sums, **options)
+
+    monkeypatch.setattr("creditloom.plans.monitoring.quality.roc_auc", recording)
+    feature_outage_impact(spark, warehouse)
+    assert ranked == [(0, 0, 0.0)] * 5 * (len(FEATURES) + 1)
+
+
 @pytest.mark.parametrize(
     ("safe_labels", "expected"),
     [
