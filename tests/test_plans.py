@@ -12,6 +12,7 @@ from creditloom.plans.extract.payments import loan_first_payments
 from creditloom.plans.monitoring.funded_loans import bureau_score_power
 from creditloom.plans.monitoring.quality import score_cutoff_table, segment_model_quality
 from creditloom.plans.scoring.explanations import decline_reasons
+from creditloom.plans.scoring.request_bodies import decode_requests
 from creditloom.plans.scoring.requests import validate_score_requests
 from creditloom.sources.warehouse import read_table
 from tests.support import assert_matches_twin
@@ -62,6 +63,13 @@ def test_rows_are_repeated_for_their_segments_after_two_shuffles(spark, odd_ware
     assert "Expand" not in tree and before.count("Exchange") == after.count("Exchange") == 2
 
 
+def test_requests_are_parsed_into_their_types_only_for_their_records(spark, odd_warehouse, plan_of):
+    typed_parse = "from_json(ArrayType(StructType(StructField(AgeOfCustomer,DoubleType"
+    decoded = decode_requests(read_table(spark, odd_warehouse, "service_inquiries"))
+    assert plan_of(decoded).count(typed_parse) == 1
+    assert typed_parse not in plan_of(decoded.select("verdict"))
+
+
 def test_the_export_reads_no_reply_text(spark, odd_warehouse, plan_of, monkeypatch):
     stored, plans = Extract._stored, []
     monkeypatch.setattr(Extract, "_stored", lambda *on: plans.append(on[1]) or stored(*on))

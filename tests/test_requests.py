@@ -5,6 +5,7 @@ import random
 
 from creditloom.functions.literals import literal_rows
 from creditloom.functions.strict_json import json_scalar
+from creditloom.plans.scoring.request_bodies import decode_requests
 from creditloom.plans.scoring.requests import score_requests, validate_score_requests
 from tests.odd_rows import RECORD, scoring_request
 from tests.support import assert_same_rows, stored, write_warehouse
@@ -89,6 +90,7 @@ BODIES = {
         [RECORD | {"PTI": "NaN"}],
         [RECORD | {"PTI": [0.1]}],
         [RECORD | {"AccLen": True}],
+        [RECORD, {}, {"State": 48}],
         with_repeated_key([RECORD | {"Salary": "REPEATED"}]),
         with_repeated_key([RECORD, RECORD | {"Salary": "REPEATED"}]),
         with_repeated_key([RECORD | {"State": {"deep": ["REPEATED"], "State": "TX"}}, RECORD]),
@@ -107,6 +109,26 @@ def test_every_body_gets_the_first_verdict_that_applies(spark, tmp_path):
         assert (row.verdict, row.n_records) == outcome, body
 
 
+def test_odd_values_are_read_alike_from_flat_nested_and_column_bodies(spark):
+    odd = {
+        "PTI": [None, "+.5", "1.", 1e-7, 10**30, 1e300, -1e300],
+        "Salary": [None, 2**53 + 1, 0.1 + 0.2, 1e300],
+        "BankName": [None, "", "53", '"quoted"', "Bänk\n漢"],
+    }
+    records = [RECORD | {key: value} for key, values in odd.items() for value in values] + [{}]
+    shapes = [records, [record | {"Extra": {}} for record in records], by_columns(*records)]
+    bodies = [json.dumps(shape).replace("e+300", "e999") for shape in shapes]
+    expected = [
+        tuple(
+            value if value is None or isinstance(RECORD[key], str) else float(value)
+            for key, value in (dict.fromkeys(RECORD) | record).items()
+        )
+        for record in json.loads(bodies[0])
+    ]
+    decoded = decode_requests(literal_rows(spark, zip([*bodies, None, ""]), "xml_in string"))
+    assert [row.records for row in decoded.collect()] == [expected] * 3 + [None] * 2
+
+
 def test_damaged_bodies_are_bad_json_exactly_if_python_rejects_them(spark, tmp_path):
     chance = random.Random(6)
     extended = RECORD | {"Extra": {"list": [1, "x", None]}}
